@@ -14,7 +14,10 @@ from dispensa.functions.numeric import percent, ratio, row_total
 from dispensa.operators import analytics, reshape
 from dispensa.schema import MEASURES
 
-_EVERY = Window.partitionBy()
+
+def _every():
+    """A window over all rows; used only on aggregates bounded by codes, months or weekdays."""
+    return Window.partitionBy()
 
 
 def category_bar_data(fact: DataFrame, dim: DataFrame) -> DataFrame:
@@ -35,7 +38,7 @@ def category_bar_data(fact: DataFrame, dim: DataFrame) -> DataFrame:
         "total_units",
         "pct_of_total",
         label.alias("label"),
-        F.max("total_units").over(_EVERY).alias("max_units"),
+        F.max("total_units").over(_every()).alias("max_units"),
     ).orderBy("total_units")
 
 
@@ -55,8 +58,8 @@ def trend_line_data(fact: DataFrame, window: int = 3, drop_partial: bool = True)
         "month",
         "units",
         "moving_avg_3m",
-        (F.col("month") == F.max("month").over(_EVERY)).alias("is_last"),
-        F.max("units").over(_EVERY).alias("max_units"),
+        (F.col("month") == F.max("month").over(_every())).alias("is_last"),
+        F.max("units").over(_every()).alias("max_units"),
     )
 
 
@@ -87,8 +90,8 @@ def weekday_profile(fact: DataFrame) -> DataFrame:
     per_weekday = per_day.groupBy(
         weekday_number(F.col("date")).alias("weekday"), weekday_name(F.col("date")).alias("weekday_name")
     ).agg(F.sum("units").alias("units"))
-    peak = F.max("units").over(_EVERY)
-    trough = F.min("units").over(_EVERY)
+    peak = F.max("units").over(_every())
+    trough = F.min("units").over(_every())
     return per_weekday.select(
         F.col("weekday").cast("int"),
         "weekday_name",
@@ -102,7 +105,7 @@ def seasonality_profile(fact: DataFrame) -> DataFrame:
     """Mean monthly total per month of the year, ranked, with lift over the lowest month."""
     monthly = fact.groupBy("year", "month").agg(F.sum("units").alias("units"))
     per_month = monthly.groupBy("month").agg(F.avg("units").alias("avg_units"))
-    trough = F.min("avg_units").over(_EVERY)
+    trough = F.min("avg_units").over(_every())
     return per_month.select(
         F.col("month").cast("int"),
         "avg_units",
