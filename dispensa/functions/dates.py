@@ -12,13 +12,13 @@ from pyspark.sql import functions as F
 
 from dispensa.schema import Grain
 
-# How each declared period pattern reads: a full-match regex and the group numbers of
-# year, month, day, hour and minute (0 = absent).  Month, day and hour take one or two
-# digits, the year four, the minute two.
+# How each declared period pattern reads: a regex the whole text must match, and the
+# pattern Spark parses the date part with once the text has passed it.  Month, day and
+# hour take one or two digits, the year four digits and the minute two.
 PERIOD_TEXT = {
-    "M/d/yyyy": (r"^(\d{1,2})/(\d{1,2})/(\d{4})$", 3, 1, 2, 0, 0),
-    "M/d/yyyy H:mm": (r"^(\d{1,2})/(\d{1,2})/(\d{4}) (\d{1,2}):(\d{2})$", 3, 1, 2, 4, 5),
-    "yyyy-MM-dd": (r"^(\d{4})-(\d{1,2})-(\d{1,2})$", 1, 2, 3, 0, 0),
+    "M/d/yyyy": (r"^\d{1,2}/\d{1,2}/\d{4}$", "M/d/yyyy"),
+    "M/d/yyyy H:mm": (r"^\d{1,2}/\d{1,2}/\d{4} \d{1,2}:\d{2}$", "M/d/yyyy"),
+    "yyyy-MM-dd": (r"^\d{4}-\d{1,2}-\d{1,2}$", "yyyy-M-d"),
 }
 
 
@@ -26,23 +26,22 @@ def parse_pattern(text: Column, pattern: str) -> Column:
     """The date or zone-less timestamp `text` names in `pattern`, NULL if it names none.
 
     The text must match the whole pattern; impossible dates (2/30/2018), hours past
-    23 and minutes past 59 are NULL.  Nothing depends on the session time zone.
+    23 and minutes past 59 are NULL.  One regular expression checks the shape, and
+    cheap string splits take the parts, so the parse stays light per row.  Nothing
+    depends on the session time zone: an hourly period is its date plus an interval.
     """
-    regex, y, m, d, h, mi = PERIOD_TEXT[pattern]
-
-    def part(group: int) -> Column:
-        return F.regexp_extract(text, regex, group)
-
-    iso = F.concat_ws("-", part(y), F.lpad(part(m), 2, "0"), F.lpad(part(d), 2, "0"))
-    day = F.when(text.rlike(regex), F.try_to_date(iso, "yyyy-MM-dd"))
-    if not h:
-        return day
-    hour = part(h).try_cast("int")
-    minute = part(mi).try_cast("int")
+    shape, date_pattern = PERIOD_TEXT[pattern]
+    fits = text.rlike(shape)
+    if " " not in pattern:
+        return F.when(fits, F.try_to_date(text, date_pattern))
+    day = F.try_to_date(F.substring_index(text, " ", 1), date_pattern)
+    clock = F.substring_index(text, " ", -1)
+    hour = F.substring_index(clock, ":", 1).try_cast("int")
+    minute = F.substring_index(clock, ":", -1).try_cast("int")
     stamp = day.cast("timestamp_ntz") + F.make_dt_interval(
         F.lit(0), hour, minute, F.lit(0).cast("decimal(18,6)")
     )
-    return F.when(day.isNotNull() & hour.between(0, 23) & minute.between(0, 59), stamp)
+    return F.when(fits & hour.between(0, 23) & minute.between(0, 59), stamp)
 
 
 def parse_period(text: Column, grain: Grain) -> Column:
