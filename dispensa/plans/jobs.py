@@ -8,6 +8,8 @@ the report does not need right at the Parquet scan.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,13 +18,14 @@ from dispensa.operators import (
     checks,
     cleaning,
     distribution,
+    forecast,
     measures,
     outlets,
     reports,
     reshape,
     star,
 )
-from dispensa.plans import publish
+from dispensa.plans import incremental, publish
 from dispensa.schema import GRAIN_ORDER, GRAINS
 from dispensa.session import output_folder
 from dispensa.sources.tables import Feed
@@ -375,3 +378,48 @@ def run_named_query(spark: SparkSession, folder: str, name: str = "top_categorie
 
 def csv_export_cleaned(spark: SparkSession, folder: str) -> DataFrame:
     return publish.csv_export_cleaned(feed(spark, folder), output_folder(spark, "csv"))
+
+
+# ------------------------------------------------------------------------ incremental
+
+
+def _run_folder(spark: SparkSession, kind: str) -> str:
+    return output_folder(spark, kind, uuid.uuid4().hex)
+
+
+def incremental_daily_ingest(spark: SparkSession, folder: str, batches: int = 4) -> DataFrame:
+    """Ingest the daily files in about `batches` arrival batches, stopping once and resuming.
+
+    The first run stops after two batches; a fresh ingest object over the same state
+    then resumes from the ledger and takes the rest.
+    """
+    f = feed(spark, folder)
+    raw, files = f.raw("daily"), f.export_files
+    root = _run_folder(spark, "incremental")
+    n_files = incremental.landed_files(raw, files).count()
+    per_batch = max(1, -(-n_files // batches))
+    incremental.DailyIngest(spark, root).run(raw, files, per_batch, max_batches=2)
+    resumed = incremental.DailyIngest(spark, root)
+    resumed.run(raw, files, per_batch)
+    return resumed.table()
+
+
+def merge_exports_into_fact(spark: SparkSession, folder: str) -> DataFrame:
+    """Build the fact from the first files in arrival order, merge the rest in two batches,
+    then merge the last batch's files again, which inserts nothing."""
+    f = feed(spark, folder)
+    raw, files = f.raw("daily"), f.export_files
+    root = _run_folder(spark, "merge")
+    n_files = incremental.landed_files(raw, files).count()
+    merge = incremental.FactMerge(spark, root)
+    merge.merge_batch(raw, files, max(1, (n_files * 2) // 5))
+    per_batch = max(1, -(-(n_files - (n_files * 2) // 5) // 2))
+    merge.merge(raw, files, per_batch)
+    ledger = merge.log.ledger()
+    last = ledger.agg(F.max("batch_id")).first()[0]
+    merge.merge_batch(raw, files, per_batch, only_files=ledger.where(F.col("batch_id") == last))
+    return merge.fact()
+
+
+def monthly_demand_forecast(spark: SparkSession, folder: str, horizon: int = 3) -> DataFrame:
+    return forecast.monthly_demand_forecast(fact(spark, folder), horizon)
