@@ -9,24 +9,29 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructType
 
 _CSV_OPTIONS = {
     "header": "true",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "nullValue": "",
-    "emptyValue": '""',
     "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss",
     "dateFormat": "yyyy-MM-dd",
 }
+# NULL is written as nothing and an empty string as a quoted "".  Spark's reader maps
+# both to NULL when its emptyValue equals its nullValue, so quoted empties are read as
+# a NUL-character marker first and turned back into empty strings after the scan.
+_EMPTY_MARK = "\u0000"
+_WRITE_OPTIONS = {**_CSV_OPTIONS, "emptyValue": '""'}
+_READ_OPTIONS = {**_CSV_OPTIONS, "emptyValue": _EMPTY_MARK}
 
 
 def write_csv(df: DataFrame, path: str) -> int:
     """Overwrite `path` with `df` as a folder of headed CSV parts; return rows written."""
     seen = Observation()
     observed = df.observe(seen, F.count(F.lit(1)).alias("rows"))
-    observed.write.mode("overwrite").options(**_CSV_OPTIONS).csv(path)
+    observed.write.mode("overwrite").options(**_WRITE_OPTIONS).csv(path)
     return int(seen.get["rows"])
 
 
@@ -35,10 +40,16 @@ def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
 
     Columns bind by header name, and a malformed value fails the read.
     """
-    return (
+    df = (
         spark.read.schema(schema)
-        .options(**_CSV_OPTIONS)
+        .options(**_READ_OPTIONS)
         .option("enforceSchema", "false")
         .option("mode", "FAILFAST")
         .csv(path)
     )
+    restored = {
+        f.name: F.when(F.col(f.name) == _EMPTY_MARK, F.lit("")).otherwise(F.col(f.name))
+        for f in schema.fields
+        if isinstance(f.dataType, StringType)
+    }
+    return df.withColumns(restored) if restored else df
