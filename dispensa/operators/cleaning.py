@@ -92,7 +92,7 @@ def _version_values(grain: Grain, measures) -> list[Column]:
 
 
 def ordered_lines(raw: DataFrame, files: DataFrame, grain: Grain, measures=MEASURES) -> DataFrame:
-    """Parseable lines with their arrival time and filled values, ready for first-wins."""
+    """Readable lines with their parsed period, arrival time and filled values."""
     return (
         parse_lines(raw, grain)
         .where(F.col("period").isNotNull())
@@ -109,7 +109,10 @@ def ordered_lines(raw: DataFrame, files: DataFrame, grain: Grain, measures=MEASU
 
 
 def first_lines(lines: DataFrame) -> DataFrame:
-    """Keep the first line in file order per (outlet_id, period)."""
+    """Keep the first line in file order per (outlet_id, period).
+
+    `_n == 1` lets Spark keep one row per key in each map task before the shuffle.
+    """
     first = Window.partitionBy("outlet_id", "period").orderBy(*file_order())
     return lines.withColumn("_n", F.row_number().over(first)).where(F.col("_n") == 1).drop("_n")
 
