@@ -10,6 +10,7 @@ import pytest
 from dispensa.operators.reference_sql import oracle_queries
 from dispensa.plans import jobs
 from tests.compare import assert_same_rows
+from tests.conftest import data_root
 
 TABLES = ("raw_hourly", "raw_daily", "raw_weekly", "raw_monthly", "export_files", "outlets", "atc_categories")
 
@@ -28,17 +29,38 @@ ROUNDED = {
 }
 
 
-@pytest.fixture(scope="module")
-def duck(sf001):
+def _duck(folder: str):
     con = duckdb.connect()
     for t in TABLES:
-        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{Path(sf001) / (t + '.parquet')}')")
+        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{Path(folder) / (t + '.parquet')}')")
+    return con
+
+
+@pytest.fixture(scope="module")
+def duck(sf001):
+    con = _duck(sf001)
     yield con
     con.close()
 
 
+@pytest.fixture(scope="module")
+def odd_duck():
+    folder = str(data_root() / "odd")
+    con = _duck(folder)
+    yield folder, con
+    con.close()
+
+
 @pytest.mark.parametrize("name", sorted(oracle_queries()))
 def test_query_matches_reference_sql(spark, sf001, duck, name):
     expected = duck.execute(oracle_queries()[name]).fetchdf()
     actual = getattr(jobs, name)(spark, sf001).toPandas()
     assert_same_rows(actual, expected, ROUNDED.get(name))
+
+
+@pytest.mark.parametrize("name", sorted(oracle_queries()))
+def test_query_matches_reference_sql_on_odd_tables(spark, odd_duck, name):
+    folder, con = odd_duck
+    expected = con.execute(oracle_queries()[name]).fetchdf()
+    actual = getattr(jobs, name)(spark, folder).toPandas()
+    assert_same_rows(actual, expected, ROUNDED.get(name))
