@@ -230,3 +230,19 @@ def decline_streaks(fact: DataFrame, dim: DataFrame, through_month: int = 10) ->
         F.min("yoy_pct").alias("min_pct"),
         F.max("yoy_pct").alias("max_pct"),
     )
+
+
+def returns_by_category(fact: DataFrame) -> DataFrame:
+    """Returns apart from sales, per category and month.
+
+    Negative daily values are returns.  returned_units is their size (positive),
+    return_days the outlet-days with a return, sold_units the positive units, and
+    return_rate returned / sold (NULL without sales).
+    """
+    units = F.col("units")
+    per_month = fact.groupBy("atc_code", month_start(F.col("date")).alias("month")).agg(
+        F.sum(F.when(units < 0, -units).otherwise(F.lit(0.0))).alias("returned_units"),
+        F.count_if(units < 0).cast("bigint").alias("return_days"),
+        F.sum(F.when(units > 0, units).otherwise(F.lit(0.0))).alias("sold_units"),
+    )
+    return per_month.withColumn("return_rate", F.try_divide(F.col("returned_units"), F.col("sold_units")))

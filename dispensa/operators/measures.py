@@ -143,3 +143,18 @@ def overview_kpis(fact: DataFrame, dim: DataFrame) -> DataFrame:
         F.coalesce(F.sum("rows"), F.lit(0)).cast("bigint").alias("fact_rows"),
         F.count_distinct("year").cast("bigint").alias("n_years"),
     )
+
+
+def yoy_matrix(fact: DataFrame, dim: DataFrame, calendar: DataFrame, names: list[str]) -> DataFrame:
+    """The year-over-year measure with years as rows and one column per category name.
+
+    `names` fixes the columns (one per category of the lookup), so the pivot needs no
+    extra job to find them; a category without a value in a year shows NULL.
+    """
+    yoy = year_over_year(fact, dim, calendar)
+    return (
+        yoy.groupBy("year")
+        .pivot("drug_name", names)
+        .agg(F.first("yoy"))
+        .select("year", *[F.col(f"`{n}`") for n in names])
+    )

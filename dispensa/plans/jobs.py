@@ -423,3 +423,15 @@ def merge_exports_into_fact(spark: SparkSession, folder: str) -> DataFrame:
 
 def monthly_demand_forecast(spark: SparkSession, folder: str, horizon: int = 3) -> DataFrame:
     return forecast.monthly_demand_forecast(fact(spark, folder), horizon)
+
+
+def yoy_matrix(spark: SparkSession, folder: str) -> DataFrame:
+    """Year-over-year change per category, a row per year and a column per category name."""
+    f = fact(spark, folder)
+    dim = dimension(spark, folder)
+    names = sorted({r["drug_name"] for r in dim.select("drug_name").distinct().collect()})
+    return measures.yoy_matrix(f, dim, star.date_dimension(f), names)
+
+
+def returns_by_category(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.returns_by_category(fact(spark, folder))

@@ -85,3 +85,16 @@ def test_week_and_month_labels(spark):
     assert weeks == [(dt.date(2014, 1, 5), 1.0), (dt.date(2014, 1, 12), 2.0)]
     months = [(r["date"], r["A02BC"]) for r in reshape.daily_to_monthly(daily, ("A02BC",)).collect()]
     assert months == [(dt.date(2014, 1, 31), 3.0)]
+
+
+def test_yoy_matrix_is_the_transposed_measure(spark):
+    fact = b.fact(spark, [(1, "2014-05-05", "A", 10), (1, "2015-05-05", "A", 15), (1, "2015-05-05", "B", 3)])
+    cal = star.date_dimension(fact)
+    grid = {r["year"]: r for r in measures.yoy_matrix(fact, b.dim(spark, DIM), cal, ["Alpha", "Beta"]).collect()}
+    assert grid[2015]["Alpha"] == pytest.approx(0.5) and grid[2015]["Beta"] is None
+    assert grid[2014]["Alpha"] is None and set(grid) == {2014, 2015}
+
+
+def test_category_dimension_from_mapping(spark):
+    dim = star.category_dimension(spark, {"A": ("Alpha", "G1"), "B": ("Beta", "G2")})
+    assert sorted(tuple(r) for r in star.checked_dimension(dim).collect()) == [("A", "Alpha", "G1"), ("B", "Beta", "G2")]
