@@ -12,36 +12,52 @@ from pyspark.sql import functions as F
 
 from dispensa.schema import Grain
 
-# How each declared period pattern reads: a regex the whole text must match, and the
-# pattern Spark parses the date part with once the text has passed it.  Month, day and
-# hour take one or two digits, the year four digits and the minute two.
+# How each declared period pattern reads: a regex the whole text must match, the
+# separator of its date part, and the order of year (y), month (m) and day (d) in it.
+# Month, day and hour take one or two digits, the year four digits and the minute two.
 PERIOD_TEXT = {
-    "M/d/yyyy": (r"^\d{1,2}/\d{1,2}/\d{4}$", "M/d/yyyy"),
-    "M/d/yyyy H:mm": (r"^\d{1,2}/\d{1,2}/\d{4} \d{1,2}:\d{2}$", "M/d/yyyy"),
-    "yyyy-MM-dd": (r"^\d{4}-\d{1,2}-\d{1,2}$", "yyyy-M-d"),
+    "M/d/yyyy": (r"^\d{1,2}/\d{1,2}/\d{4}$", "/", "mdy"),
+    "M/d/yyyy H:mm": (r"^\d{1,2}/\d{1,2}/\d{4} \d{1,2}:\d{2}$", "/", "mdy"),
+    "yyyy-MM-dd": (r"^\d{4}-\d{1,2}-\d{1,2}$", "-", "ymd"),
 }
 
 
+def _number(text: Column) -> Column:
+    return text.try_cast("int")
+
+
 def parse_pattern(text: Column, pattern: str) -> Column:
     """The date or zone-less timestamp `text` names in `pattern`, NULL if it names none.
 
     The text must match the whole pattern; impossible dates (2/30/2018), hours past
-    23 and minutes past 59 are NULL.  One regular expression checks the shape, and
-    cheap string splits take the parts, so the parse stays light per row.  Nothing
-    depends on the session time zone: an hourly period is its date plus an interval.
+    23 and minutes past 59 are NULL.  One regular expression checks the shape; the
+    numbers are then cut out with plain string splits and assembled with
+    try_make_timestamp_ntz, which returns NULL for any impossible date or time.
+    Nothing depends on the session time zone.
     """
-    shape, date_pattern = PERIOD_TEXT[pattern]
-    fits = text.rlike(shape)
-    if " " not in pattern:
-        return F.when(fits, F.try_to_date(text, date_pattern))
-    day = F.try_to_date(F.substring_index(text, " ", 1), date_pattern)
-    clock = F.substring_index(text, " ", -1)
-    hour = F.substring_index(clock, ":", 1).try_cast("int")
-    minute = F.substring_index(clock, ":", -1).try_cast("int")
-    stamp = day.cast("timestamp_ntz") + F.make_dt_interval(
-        F.lit(0), hour, minute, F.lit(0).cast("decimal(18,6)")
+    shape, sep, order = PERIOD_TEXT[pattern]
+    timed = " " in pattern
+    date_text = F.substring_index(text, " ", 1) if timed else text
+    fields = dict(
+        zip(
+            order,
+            (
+                F.substring_index(date_text, sep, 1),
+                F.substring_index(F.substring_index(date_text, sep, 2), sep, -1),
+                F.substring_index(date_text, sep, -1),
+            ),
+        )
+    )
+    if timed:
+        clock = F.substring_index(text, " ", -1)
+        hour, minute = F.substring_index(clock, ":", 1), F.substring_index(clock, ":", -1)
+    else:
+        hour, minute = F.lit("0"), F.lit("0")
+    stamp = F.try_make_timestamp_ntz(
+        _number(fields["y"]), _number(fields["m"]), _number(fields["d"]), _number(hour), _number(minute), F.lit(0)
     )
-    return F.when(fits & hour.between(0, 23) & minute.between(0, 59), stamp)
+    value = stamp if timed else stamp.cast("date")
+    return F.when(text.rlike(shape), value)
 
 
 def parse_period(text: Column, grain: Grain) -> Column:

@@ -40,16 +40,6 @@ def file_order(prefix: str = "") -> list[Column]:
     ]
 
 
-def file_order_struct() -> Column:
-    """File order as one comparable value, for min() over groups of lines."""
-    return F.struct(
-        F.col("received_at").isNull().alias("unreceived"),
-        F.col("received_at"),
-        F.col("source_file"),
-        F.col("line_no"),
-    )
-
-
 def filled(measure: str) -> Column:
     """A measure with NULL and NaN read as 0."""
     return F.coalesce(F.nanvl(F.col(measure), F.lit(0.0)), F.lit(0.0))
@@ -139,36 +129,54 @@ def clean_exports(raw: DataFrame, files: DataFrame, grain: Grain | str, measures
     )
 
 
-def versions(raw: DataFrame, files: DataFrame, grain: Grain, measures=MEASURES) -> DataFrame:
-    """Per (outlet_id, period): distinct versions, lines, first line; quarantined lines as period NULL.
+def file_order_struct() -> Column:
+    """File order as one comparable value, for min() over groups of lines."""
+    return F.struct(
+        F.col("received_at").isNull().alias("unreceived"),
+        F.col("received_at"),
+        F.col("source_file"),
+        F.col("line_no"),
+    )
+
+
+def versions(raw: DataFrame, grain: Grain, measures=MEASURES, files: DataFrame | None = None) -> DataFrame:
+    """Per (outlet_id, period): distinct versions, lines and filled cells.
 
-    Lines are first reduced to distinct versions (partial aggregation collapses
-    repeated copies before the shuffle), then versions are counted per key.
+    Unreadable lines are kept as period NULL.  Lines are first reduced to distinct
+    versions (partial aggregation collapses repeated copies before the shuffle), then
+    versions are counted per key.  Without `files` only counts are kept and both
+    steps are hash aggregations; with it, each key also carries its first line in
+    file order (`first`), found in the same pass.
     """
-    values = _version_values(grain, measures)
-    parsed = parse_lines(raw, grain).join(arrivals(files), "source_file", "left")
-    lines = parsed.select(
+    lines = parse_lines(raw, grain)
+    extra = []
+    if files is not None:
+        lines = lines.join(arrivals(files), "source_file", "left")
+        extra = [file_order_struct().alias("_order")]
+    lines = lines.select(
         "outlet_id",
         "period",
-        *values,
+        *_version_values(grain, measures),
         missing_cells(measures).alias("_missing"),
-        file_order_struct().alias("_order"),
+        *extra,
     )
     value_names = list(measures)
     if grain.keeps_hour:
         value_names.append("Hour")
     if grain.keeps_weekday:
         value_names.append("weekday")
+    first = [F.min("_order").alias("first")] if files is not None else []
     per_version = lines.groupBy("outlet_id", "period", *value_names).agg(
         F.count(F.lit(1)).alias("lines"),
         F.sum("_missing").alias("missing"),
-        F.min("_order").alias("first"),
+        *first,
     )
+    first = [F.min("first").alias("first")] if files is not None else []
     return per_version.groupBy("outlet_id", "period").agg(
         F.count(F.lit(1)).alias("n_versions"),
         F.sum("lines").alias("n_lines"),
         F.sum("missing").alias("missing"),
-        F.min("first").alias("first"),
+        *first,
     )
 
 
@@ -178,7 +186,7 @@ def cleaning_report(raw: DataFrame, files: DataFrame, grain: Grain | str, measur
     rows_in = rows_out + rows_quarantined + dupe_rows + dupe_dates always holds.
     """
     grain = GRAINS[grain] if isinstance(grain, str) else grain
-    per_key = versions(raw, files, grain, measures)
+    per_key = versions(raw, grain, measures)
     readable = F.col("period").isNotNull()
     return per_key.agg(
         F.coalesce(F.sum("n_lines"), F.lit(0)).cast("bigint").alias("rows_in"),
@@ -193,10 +201,11 @@ def cleaning_report(raw: DataFrame, files: DataFrame, grain: Grain | str, measur
 
 
 def conflicting_versions(raw: DataFrame, files: DataFrame, grain: Grain | str, measures=MEASURES) -> DataFrame:
-    """(outlet_id, period) keys that arrived with two or more different versions."""
+    """(outlet_id, period) keys that arrived with two or more different versions,
+    with the line cleaning kept (the first in file order)."""
     grain = GRAINS[grain] if isinstance(grain, str) else grain
     return (
-        versions(raw, files, grain, measures)
+        versions(raw, grain, measures, files)
         .where(F.col("period").isNotNull() & (F.col("n_versions") >= 2))
         .select(
             F.lit(grain.name).alias("grain"),
