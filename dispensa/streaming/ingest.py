@@ -25,7 +25,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from dispensa.operators import cleaning, reshape
-from dispensa.plans.incremental import read_or_none
+from dispensa.plans.incremental import held_keys, read_or_none
 from dispensa.schema import GRAINS, MEASURES, cleaned_columns
 
 Follower = Callable[[DataFrame, int], None]
@@ -62,6 +62,7 @@ class StreamingCleaner:
         df = read_or_none(self.spark, self.table_path)
         if df is None:
             return None
+        df = df.withColumns({"year": F.col("year").cast("int"), "month": F.col("month").cast("int")})
         return df.select(*cleaned_columns(self.grain, self.measures))
 
     def _process(self, lines: DataFrame, batch_id: int) -> None:
@@ -69,13 +70,16 @@ class StreamingCleaner:
         cleaning.quarantine(lines, self.grain).write.mode("overwrite").parquet(
             f"{self.root}/quarantine/batch_id={batch_id}"
         )
-        fresh = cleaning.clean_exports(lines, files, self.grain, self.measures)
+        cleaned = cleaning.clean_exports(lines, files, self.grain, self.measures).cache()
+        fresh = cleaned
         held = read_or_none(self.spark, self.table_path)
         if held is not None:
-            others = held.where(F.col("batch_id") != batch_id).select("outlet_id", "date")
-            fresh = fresh.join(others, ["outlet_id", "date"], "left_anti")
+            others = held.where(F.col("batch_id") != batch_id)
+            keys = held_keys(others, cleaned, ["outlet_id", "date"], ("year", "month"))
+            fresh = cleaned.join(keys, ["outlet_id", "date"], "left_anti")
         path = f"{self.table_path}/batch_id={batch_id}"
-        fresh.write.mode("overwrite").parquet(path)
+        fresh.write.mode("overwrite").partitionBy("year", "month").parquet(path)
+        cleaned.unpersist()
         inserted = self.spark.read.parquet(path)
         for follow in self.followers:
             follow(inserted, batch_id)
