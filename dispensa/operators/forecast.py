@@ -17,8 +17,11 @@ from pyspark.sql import functions as F
 from dispensa.functions.numeric import ratio
 
 
-def monthly_category_history(fact: DataFrame) -> DataFrame:
-    """Per code and complete month: units and the month's age (0 = last complete month)."""
+def monthly_category_history(fact: DataFrame, as_of=None) -> DataFrame:
+    """Per code and complete month: units and the month's age (0 = last complete month).
+
+    `as_of` (a date) cuts the history at that month instead, for backtests.
+    """
     monthly = fact.groupBy("atc_code", F.trunc("date", "month").alias("month")).agg(
         F.sum("units").alias("units"), F.max("date").alias("_seen")
     )
@@ -26,13 +29,19 @@ def monthly_category_history(fact: DataFrame) -> DataFrame:
     cut = F.when(latest < F.last_day(latest), F.add_months(F.trunc(latest, "month"), -1)).otherwise(
         F.trunc(latest, "month")
     )
+    if as_of is not None:
+        cut = F.trunc(F.lit(as_of).cast("date"), "month")
     history = monthly.withColumn("cutoff", cut).where(F.col("month") <= F.col("cutoff"))
     return history.withColumn("age", F.months_between("cutoff", "month").cast("int")).drop("_seen")
 
 
-def monthly_demand_forecast(fact: DataFrame, horizon: int = 3, season: int = 12) -> DataFrame:
-    """atc_code, month (first day), forecast_units and the method used, for `horizon` months."""
-    history = monthly_category_history(fact)
+def monthly_demand_forecast(fact: DataFrame, horizon: int = 3, season: int = 12, as_of=None) -> DataFrame:
+    """atc_code, month (first day), forecast_units and the method used, for `horizon` months.
+
+    With `as_of`, the history ends at that month, so the forecast can be scored
+    against months that were held out.
+    """
+    history = monthly_category_history(fact, as_of)
     stats = history.groupBy("atc_code").agg(
         F.first("cutoff").alias("cutoff"),
         F.sum(F.when(F.col("age") < season, F.col("units"))).alias("_last"),
