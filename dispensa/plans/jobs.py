@@ -96,14 +96,25 @@ def decline_streaks(spark: SparkSession, folder: str) -> DataFrame:
     return analytics.decline_streaks(fact(spark, folder), dimension(spark, folder))
 
 
-def _years_after_first(df: DataFrame) -> list[int]:
-    """Calendar years of the fact after its first, for year-per-column grids."""
-    lo, hi = df.agg(F.min("year"), F.max("year")).first()
+def _fact_year_span(spark: SparkSession, folder: str) -> tuple[int | None, int | None]:
+    """First and last calendar year of the long fact.
+
+    The fact holds every readable daily line's period, so the span comes from the
+    period text alone: one column scanned and parsed, no dedup or melt.
+    """
+    raw = feed(spark, folder).raw("daily")
+    years = cleaning.parse_lines(raw.select("datum"), GRAINS["daily"]).select(F.year("period").alias("y"))
+    return tuple(years.agg(F.min("y"), F.max("y")).first())
+
+
+def _years_after_first(spark: SparkSession, folder: str) -> list[int]:
+    """Years that can have a prior year, for year-per-column growth grids."""
+    lo, hi = _fact_year_span(spark, folder)
     return [] if lo is None else list(range(lo + 1, hi + 1))
 
 
-def _fact_years(df: DataFrame) -> list[int]:
-    lo, hi = df.agg(F.min("year"), F.max("year")).first()
+def _fact_years(spark: SparkSession, folder: str) -> list[int]:
+    lo, hi = _fact_year_span(spark, folder)
     return [] if lo is None else list(range(lo, hi + 1))
 
 
@@ -119,13 +130,11 @@ def trend_line_data(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def yoy_heatmap_data(spark: SparkSession, folder: str) -> DataFrame:
-    f = fact(spark, folder)
-    return reports.yoy_heatmap_data(f, dimension(spark, folder), _years_after_first(f))
+    return reports.yoy_heatmap_data(fact(spark, folder), dimension(spark, folder), _years_after_first(spark, folder))
 
 
 def category_year_grid(spark: SparkSession, folder: str) -> DataFrame:
-    f = fact(spark, folder)
-    return reports.category_year_grid(f, _fact_years(f))
+    return reports.category_year_grid(fact(spark, folder), _fact_years(spark, folder))
 
 
 def weekday_profile(spark: SparkSession, folder: str) -> DataFrame:
