@@ -8,6 +8,7 @@ the raw lines) and survive the loss of the executors that computed it.
 from __future__ import annotations
 
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -43,6 +44,17 @@ def write_fact(fact: DataFrame, path: str) -> DataFrame:
     return write_parquet(laid_out, path, ("year",)).select(*fact.columns)
 
 
+def run_together(tasks: dict[str, Callable[[], DataFrame]]) -> dict[str, DataFrame]:
+    """Run independent writes as concurrent Spark jobs and return their results by name.
+
+    Spark schedules jobs submitted from several threads side by side, so a write
+    whose scan cannot fill the cluster leaves room for the others.
+    """
+    with ThreadPoolExecutor(max_workers=max(1, len(tasks))) as pool:
+        futures = {name: pool.submit(task) for name, task in tasks.items()}
+        return {name: future.result() for name, future in futures.items()}
+
+
 def counts_frame(spark: SparkSession, counts: list[tuple[str, int]]) -> DataFrame:
     """A small (table_name, rows) result from what a writer reported."""
     return spark.createDataFrame(counts, WRITE_COUNTS)
@@ -62,10 +74,14 @@ def clean_and_write(feed: Feed, grain: str, root: str) -> DataFrame:
     """Clean one grain: write its table, its quarantined lines and its report; return the table."""
     plans = clean_grain_tables(feed, grain)
     table = GRAINS[grain].cleaned_table
-    write_parquet(plans["quarantine"], f"{root}/quarantine_{grain}")
-    write_parquet(plans["report"], f"{root}/cleaning_report_{grain}")
-    ordered = plans["cleaned"].sortWithinPartitions("outlet_id", "date")
-    return write_parquet(ordered, f"{root}/{table}")
+    written = run_together({
+        "quarantine": lambda: write_parquet(plans["quarantine"], f"{root}/quarantine_{grain}"),
+        "report": lambda: write_parquet(plans["report"], f"{root}/cleaning_report_{grain}"),
+        "cleaned": lambda: write_parquet(
+            plans["cleaned"].sortWithinPartitions("outlet_id", "date"), f"{root}/{table}"
+        ),
+    })
+    return written["cleaned"]
 
 
 def build_sales_long(daily: DataFrame, root: str) -> DataFrame:
@@ -86,12 +102,11 @@ def publish_tables(feed: Feed, root: str) -> DataFrame:
 
     Returns one row per table with its row count, counted on the written table.
     """
-    spark = feed.spark
-    tables: dict[str, DataFrame] = {}
-    for grain in GRAIN_ORDER:
-        tables[GRAINS[grain].cleaned_table] = clean_and_write(feed, grain, root)
+    tasks = {GRAINS[g].cleaned_table: (lambda g=g: clean_and_write(feed, g, root)) for g in GRAIN_ORDER}
+    tasks["dim_drug"] = lambda: publish_category_dimension(feed.categories, root)
+    tables = run_together(tasks)
     tables["sales_long"] = build_sales_long(tables["sales_daily"], root)
-    tables["dim_drug"] = publish_category_dimension(feed.categories, root)
+    tables = {name: tables[name] for name in PUBLISHED}
     for name, df in tables.items():
         df.createOrReplaceTempView(name)
     counted = [df.select(F.lit(name).alias("table_name"), F.count(F.lit(1)).alias("rows"))
