@@ -110,7 +110,8 @@ def monthly_change(fact: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
     return period_change(monthly_totals(fact, by), "month", by)
 
 
-def _rounded_trend(df: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
+def rounded_trend(df: DataFrame, by: tuple[str, ...] = (), extra: tuple[str, ...] = ()) -> DataFrame:
+    """The trend columns rounded once, with the month as its 'yyyy-MM' key."""
     return df.select(
         *by,
         month_label(F.col("month")).alias("month"),
@@ -118,12 +119,13 @@ def _rounded_trend(df: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
         round_half_up(F.col("prev"), 1).alias("prev_month"),
         round_half_up(F.col("change"), 1).alias("change"),
         round_half_up(F.col("pct"), 1).alias("pct_change"),
+        *extra,
     )
 
 
 def monthly_trend(fact: DataFrame) -> DataFrame:
     """Units per 'yyyy-MM' with the change from the previous reported month."""
-    return _rounded_trend(monthly_change(fact))
+    return rounded_trend(monthly_change(fact))
 
 
 def last_months(fact: DataFrame, n: int = 12) -> DataFrame:
@@ -134,11 +136,8 @@ def last_months(fact: DataFrame, n: int = 12) -> DataFrame:
     tagged = change.withColumns(
         {"_pos": F.row_number().over(latest), "total_months": F.count(F.lit(1)).over(every)}
     )
-    kept = tagged.where(F.col("_pos") <= n)
-    return _rounded_trend(kept).join(
-        kept.select(month_label(F.col("month")).alias("month"), F.col("total_months").cast("bigint")),
-        "month",
-    )
+    kept = tagged.where(F.col("_pos") <= n).withColumn("total_months", F.col("total_months").cast("bigint"))
+    return rounded_trend(kept, extra=("total_months",))
 
 
 def moving_average_unrounded(fact: DataFrame, window: int = 3) -> DataFrame:
@@ -185,10 +184,11 @@ def yoy_unrounded(
 
 def yoy_growth(fact: DataFrame, dim: DataFrame, through_month: int = 10) -> DataFrame:
     """January-to-October growth per category against its previous year with data."""
-    return _rounded_yoy(yoy_unrounded(fact, dim, through_month))
+    return rounded_yoy(yoy_unrounded(fact, dim, through_month))
 
 
-def _rounded_yoy(df: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
+def rounded_yoy(df: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
+    """The growth columns rounded once."""
     return df.select(
         *by,
         "drug_name",

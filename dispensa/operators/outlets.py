@@ -9,7 +9,7 @@ execution broadcasts it only when its measured size is under the threshold).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from dispensa.functions.numeric import percent, round_half_up, row_total
@@ -38,13 +38,13 @@ def outlet_top_categories(fact: DataFrame, dim: DataFrame) -> DataFrame:
 def outlet_monthly_trend(fact: DataFrame) -> DataFrame:
     """Month-over-month change of each outlet's units, against its previous reported month."""
     change = analytics.monthly_change(fact, by=("outlet_id",))
-    return analytics._rounded_trend(change, by=("outlet_id",))
+    return analytics.rounded_trend(change, by=("outlet_id",))
 
 
 def outlet_yoy_growth(fact: DataFrame, dim: DataFrame, through_month: int = 10) -> DataFrame:
     """January-to-October growth per outlet and category against its previous year with data."""
     yoy = analytics.yoy_unrounded(fact, dim, through_month, by=("outlet_id",))
-    return analytics._rounded_yoy(yoy, by=("outlet_id",))
+    return analytics.rounded_yoy(yoy, by=("outlet_id",))
 
 
 def _register(outlets: DataFrame, *cols: str) -> DataFrame:
@@ -64,14 +64,30 @@ def chain_monthly_totals(fact: DataFrame, outlets: DataFrame) -> DataFrame:
         F.sum("units").alias("units")
     )
     tagged = per_outlet.join(_register(outlets, "chain_code"), "outlet_id", "left")
-    chain = (
+    return tagged.groupBy(_chain_label().alias("chain"), "month").agg(
+        F.sum("units").alias("units"), F.count(F.lit(1)).cast("bigint").alias("outlets")
+    )
+
+
+def _chain_label() -> Column:
+    return (
         F.when(F.col("_registered").isNull(), F.lit("unregistered"))
         .when(F.col("chain_code").isNull(), F.lit("independent"))
         .otherwise(F.col("chain_code"))
     )
-    return tagged.groupBy(chain.alias("chain"), "month").agg(
-        F.sum("units").alias("units"), F.count(F.lit(1)).cast("bigint").alias("outlets")
-    )
+
+
+def chain_yoy_growth(fact: DataFrame, outlets: DataFrame, dim: DataFrame, through_month: int = 10) -> DataFrame:
+    """January-to-October growth per chain and category against the chain's previous year.
+
+    Facts are summed per (outlet, code, year, month) before the register join, so
+    the join sees monthly rows; independents and unregistered outlets are their own
+    groups, as in chain_monthly_totals.
+    """
+    monthly = fact.groupBy("outlet_id", "atc_code", "year", "month").agg(F.sum("units").alias("units"))
+    tagged = monthly.join(_register(outlets, "chain_code"), "outlet_id", "left").withColumn("chain", _chain_label())
+    yoy = analytics.yoy_unrounded(tagged, dim, through_month, by=("chain",))
+    return analytics.rounded_yoy(yoy, by=("chain",))
 
 
 def region_group_share(fact: DataFrame, outlets: DataFrame, dim: DataFrame) -> DataFrame:

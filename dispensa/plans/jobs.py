@@ -444,3 +444,7 @@ def yoy_matrix(spark: SparkSession, folder: str) -> DataFrame:
 
 def returns_by_category(spark: SparkSession, folder: str) -> DataFrame:
     return analytics.returns_by_category(fact(spark, folder))
+
+
+def chain_yoy_growth(spark: SparkSession, folder: str) -> DataFrame:
+    return outlets.chain_yoy_growth(fact(spark, folder), feed(spark, folder).outlets, dimension(spark, folder))

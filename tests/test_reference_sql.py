@@ -25,6 +25,7 @@ ROUNDED = {
     "moving_average": {"units": ONE, "moving_avg_3m": ONE, "vs_trend": ONE},
     "yoy_growth": {"ytd_units": ONE, "prev_ytd_units": ONE, "yoy_pct": ONE},
     "outlet_yoy_growth": {"ytd_units": ONE, "prev_ytd_units": ONE, "yoy_pct": ONE},
+    "chain_yoy_growth": {"ytd_units": ONE, "prev_ytd_units": ONE, "yoy_pct": ONE},
     "outlet_top_categories": {"total_units": ONE, "pct_of_outlet": TWO},
     "category_bar_data": {"total_units": ONE, "pct_of_total": TWO, "max_units": ONE},
     "trend_line_data": {"units": ONE, "moving_avg_3m": ONE, "max_units": ONE},
