@@ -64,13 +64,21 @@ def category_ranking(fact: DataFrame, dim: DataFrame) -> DataFrame:
 
 
 def top_categories(fact: DataFrame, dim: DataFrame) -> DataFrame:
-    """All categories by volume with share of all units and rank (ties share a rank)."""
-    return category_ranking(fact, dim).select(
-        "drug_name",
-        "drug_group",
-        round_half_up(F.col("units"), 1).alias("total_units"),
-        round_half_up(F.col("pct"), 2).alias("pct_of_total"),
-        F.col("sales_rank").cast("int").alias("sales_rank"),
+    """All categories by volume with share of all units and rank (ties share a rank).
+
+    Rows come largest first; the rank window already gathered these few rows into
+    one partition, so the ordering is a local sort.
+    """
+    return (
+        category_ranking(fact, dim)
+        .orderBy(F.desc("units"), F.asc("drug_name"))
+        .select(
+            "drug_name",
+            "drug_group",
+            round_half_up(F.col("units"), 1).alias("total_units"),
+            round_half_up(F.col("pct"), 2).alias("pct_of_total"),
+            F.col("sales_rank").cast("int").alias("sales_rank"),
+        )
     )
 
 
@@ -124,8 +132,8 @@ def rounded_trend(df: DataFrame, by: tuple[str, ...] = (), extra: tuple[str, ...
 
 
 def monthly_trend(fact: DataFrame) -> DataFrame:
-    """Units per 'yyyy-MM' with the change from the previous reported month."""
-    return rounded_trend(monthly_change(fact))
+    """Units per 'yyyy-MM' with the change from the previous reported month, in month order."""
+    return rounded_trend(monthly_change(fact)).orderBy("month")
 
 
 def last_months(fact: DataFrame, n: int = 12) -> DataFrame:
@@ -137,7 +145,7 @@ def last_months(fact: DataFrame, n: int = 12) -> DataFrame:
         {"_pos": F.row_number().over(latest), "total_months": F.count(F.lit(1)).over(every)}
     )
     kept = tagged.where(F.col("_pos") <= n).withColumn("total_months", F.col("total_months").cast("bigint"))
-    return rounded_trend(kept, extra=("total_months",))
+    return rounded_trend(kept, extra=("total_months",)).orderBy("month")
 
 
 def moving_average_unrounded(fact: DataFrame, window: int = 3) -> DataFrame:
@@ -154,7 +162,7 @@ def moving_average(fact: DataFrame, window: int = 3) -> DataFrame:
         round_half_up(F.col("units"), 1).alias("units"),
         round_half_up(F.col("moving_avg"), 1).alias("moving_avg_3m"),
         round_half_up(F.col("units") - F.col("moving_avg"), 1).alias("vs_trend"),
-    )
+    ).orderBy("month")
 
 
 # --------------------------------------------------------------------------- growth
@@ -183,8 +191,9 @@ def yoy_unrounded(
 
 
 def yoy_growth(fact: DataFrame, dim: DataFrame, through_month: int = 10) -> DataFrame:
-    """January-to-October growth per category against its previous year with data."""
-    return rounded_yoy(yoy_unrounded(fact, dim, through_month))
+    """January-to-October growth per category against its previous year with data,
+    ordered by category name and year."""
+    return rounded_yoy(yoy_unrounded(fact, dim, through_month)).orderBy("drug_name", "year")
 
 
 def rounded_yoy(df: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
