@@ -32,16 +32,33 @@ def _text_schema(grain: str, measures) -> StructType:
     return StructType([StructField(n, StringType()) for n in names])
 
 
+def _relative(file_path, anchor: str):
+    """The part of a file URI from `anchor` on; the whole path when it has no anchor."""
+    at = F.instr(file_path, anchor)
+    return F.when(at > 0, file_path.substr(at, F.length(file_path))).otherwise(file_path)
+
+
 def _number(column: str, cast: str):
     text = F.trim(F.col(column))
     return F.when(text.isin(*MISSING_TOKENS), F.lit(None)).otherwise(text).try_cast(cast)
 
 
-def read_export_csv(spark: SparkSession, path: str, grain: str, sender: str | None = None, measures=MEASURES) -> DataFrame:
-    """Raw lines of every export CSV under `path`: source_file, line_no, sender, datum, measures...
+def read_export_csv(
+    spark: SparkSession,
+    path: str,
+    grain: str,
+    sender: str | None = None,
+    manifest: DataFrame | None = None,
+    anchor: str = "landing/",
+    measures=MEASURES,
+) -> DataFrame:
+    """Raw lines of every export CSV under `path`: source_file, line_no, sender, outlet_id, datum, measures...
 
-    Columns bind by header name.  `sender` labels the feed the files came from; the
-    outlet is not in the file body and is left to the manifest (outlet_id NULL here).
+    Columns bind by header name.  `source_file` is the file's path from `anchor` on
+    (e.g. `landing/daily/2019/03/PH000-12345_d201903.csv`), the form the landing
+    manifest uses.  The outlet is not in the file body: with a `manifest`, each line
+    takes its file's outlet_id from it (NULL for unlisted files).  `sender` labels
+    the feed the files came from.
     """
     df = (
         spark.read.schema(_text_schema(grain, measures))
@@ -51,7 +68,7 @@ def read_export_csv(spark: SparkSession, path: str, grain: str, sender: str | No
         .csv(path)
         .select(
             "*",
-            F.col("_metadata.file_path").alias("source_file"),
+            _relative(F.col("_metadata.file_path"), anchor).alias("source_file"),
             F.col("_metadata.file_block_start").alias("_block"),
             F.monotonically_increasing_id().alias("_pos"),
         )
@@ -64,11 +81,16 @@ def read_export_csv(spark: SparkSession, path: str, grain: str, sender: str | No
         "source_file", "_block", F.coalesce(F.sum("_rows").over(earlier), F.lit(0)).alias("_offset")
     )
     df = df.join(offsets, ["source_file", "_block"])
+    if manifest is not None:
+        owners = manifest.groupBy("source_file").agg(F.first("outlet_id", ignorenulls=True).alias("_owner"))
+        df = df.join(owners, "source_file", "left")
+    else:
+        df = df.withColumn("_owner", F.lit(None).cast("bigint"))
     cols = [
         "source_file",
         (F.col("_offset") + F.col("_in_split")).cast("int").alias("line_no"),
         F.lit(sender).cast("string").alias("sender"),
-        F.lit(None).cast("bigint").alias("outlet_id"),
+        F.col("_owner").cast("bigint").alias("outlet_id"),
         F.col("datum"),
         *[_number(m, "double").alias(m) for m in measures],
     ]

@@ -10,8 +10,8 @@ from tests import builders as b
 
 
 def test_line_numbers_survive_split_reads(spark, scratch):
-    folder = Path(scratch) / "landing"
-    folder.mkdir()
+    folder = Path(scratch) / "landing" / "daily"
+    folder.mkdir(parents=True)
     # Made-up daily export with junk tokens and a bad date.
     header = "datum,A02BC,A10BA,C07AB,C09AA,C10AA,J01CA,N02BB,N06AB,R05CB,D07AC,Year,Month,Hour,Weekday Name\n"
     lines = [f"{1 + i % 12}/{1 + i % 28}/2019,{i},NA,,1,1,1,1,1,1,1,2019,1,250,Friday\n" for i in range(3000)]
@@ -20,7 +20,8 @@ def test_line_numbers_survive_split_reads(spark, scratch):
     (folder / "b.csv").write_text(header + "".join(lines[:10]))
     spark.conf.set("spark.sql.files.maxPartitionBytes", "16384")
     try:
-        raw = read_export_csv(spark, str(folder), "daily", sender="CH01")
+        manifest = b.files(spark, [("landing/daily/a.csv", 7, "daily", "M/d/yyyy", "2019-02-01 10:00")])
+        raw = read_export_csv(spark, str(folder), "daily", sender="CH01", manifest=manifest)
         rows = {(Path(r["source_file"]).name, r["line_no"]): r for r in raw.collect()}
     finally:
         spark.conf.unset("spark.sql.files.maxPartitionBytes")
@@ -29,6 +30,8 @@ def test_line_numbers_survive_split_reads(spark, scratch):
     assert rows[("a.csv", 1000)]["A02BC"] == 999.0
     assert rows[("a.csv", 1000)]["A10BA"] is None and rows[("a.csv", 1000)]["C07AB"] is None
     assert rows[("a.csv", 6)]["datum"] == "2/30/2019" and rows[("a.csv", 6)]["sent_hour"] == 250
+    assert rows[("a.csv", 6)]["source_file"] == "landing/daily/a.csv" and rows[("a.csv", 6)]["outlet_id"] == 7
+    assert rows[("b.csv", 1)]["outlet_id"] is None
     files = b.files(spark, [])
     assert cleaning.quarantine(raw, cleaning.GRAINS["daily"]).count() == 2
     assert cleaning.clean_exports(raw, files, "daily").count() > 0
