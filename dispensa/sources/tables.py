@@ -6,7 +6,7 @@ columns and pushes filters into the Parquet scan.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -20,22 +20,34 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 @dataclass
 class Feed:
-    """The landed export feed: raw lines of four grains, the manifest and the registers."""
+    """The landed export feed: raw lines of four grains, the manifest and the registers.
+
+    Tables are read from `folder` by name, unless `frames` supplies a DataFrame for a
+    name (for instance raw lines read from landed CSV files).
+    """
 
     spark: SparkSession
-    folder: str
+    folder: str | None = None
+    frames: dict[str, DataFrame] = field(default_factory=dict)
+
+    def table(self, name: str) -> DataFrame:
+        if name in self.frames:
+            return self.frames[name]
+        if self.folder is None:
+            raise KeyError(f"feed has no table {name!r}")
+        return read_table(self.spark, self.folder, name)
 
     def raw(self, grain: str) -> DataFrame:
-        return read_table(self.spark, self.folder, GRAINS[grain].raw_table)
+        return self.table(GRAINS[grain].raw_table)
 
     @property
     def export_files(self) -> DataFrame:
-        return read_table(self.spark, self.folder, "export_files")
+        return self.table("export_files")
 
     @property
     def outlets(self) -> DataFrame:
-        return read_table(self.spark, self.folder, "outlets")
+        return self.table("outlets")
 
     @property
     def categories(self) -> DataFrame:
-        return read_table(self.spark, self.folder, "atc_categories")
+        return self.table("atc_categories")

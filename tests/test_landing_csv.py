@@ -35,3 +35,41 @@ def test_line_numbers_survive_split_reads(spark, scratch):
     files = b.files(spark, [])
     assert cleaning.quarantine(raw, cleaning.GRAINS["daily"]).count() == 2
     assert cleaning.clean_exports(raw, files, "daily").count() > 0
+
+
+def test_landed_csv_to_published_tables_to_ranking(spark, scratch):
+    from dispensa.plans import publish
+    from dispensa.sources.tables import Feed
+
+    root = Path(scratch)
+    header = "datum,A02BC,A10BA,C07AB,C09AA,C10AA,J01CA,N02BB,N06AB,R05CB,D07AC"
+    extra = ",Year,Month,Hour,Weekday Name"
+    # Made-up exports of one outlet: two days, two hours, one week and one month.
+    texts = {
+        "daily": (header + extra, ["1/6/2014,3,1,0,0,0,0,0,0,0,0,2014,1,250,Monday",
+                                   "1/7/2014,2,0,0,0,0,0,0,0,0,5,2014,1,250,Tuesday",
+                                   "1/6/2014,9,9,9,9,9,9,9,9,9,9,2014,1,250,Monday"]),
+        "hourly": (header + extra, ["1/6/2014 9:00,1,0,0,0,0,0,0,0,0,0,2014,1,9,Monday",
+                                    "1/6/2014 10:00,2,1,0,0,0,0,0,0,0,0,2014,1,10,Monday"]),
+        "weekly": (header, ["1/12/2014,5,1,0,0,0,0,0,0,0,5"]),
+        "monthly": (header, ["2014-01-31,5,1,0,0,0,0,0,0,0,5"]),
+    }
+    frames, manifest_rows = {}, []
+    for grain, (head, lines) in texts.items():
+        folder = root / "landing" / grain
+        folder.mkdir(parents=True)
+        (folder / f"PH1_{grain}.csv").write_text(head + "\n" + "\n".join(lines) + "\n")
+        pattern = {"hourly": "M/d/yyyy H:mm", "monthly": "yyyy-MM-dd"}.get(grain, "M/d/yyyy")
+        manifest_rows.append((f"landing/{grain}/PH1_{grain}.csv", 1, grain, pattern, "2014-02-01 10:00"))
+    manifest = b.files(spark, manifest_rows)
+    for grain in texts:
+        frames[f"raw_{grain}"] = read_export_csv(spark, str(root / "landing" / grain), grain, "PH1", manifest)
+    frames["export_files"] = manifest
+    frames["atc_categories"] = b.dim(spark, [("A02BC", "Acid", "G1"), ("A10BA", "Sugar", "G1")])
+    counts = {r["table_name"]: r["rows"] for r in publish.publish_tables(Feed(spark, frames=frames), f"{scratch}/out").collect()}
+    assert counts == {"sales_hourly": 2, "sales_daily": 2, "sales_weekly": 1, "sales_monthly": 1,
+                      "sales_long": 20, "dim_drug": 2}
+    tables = publish.read_published(spark, f"{scratch}/out")
+    top = [(r["drug_name"], r["total_units"], r["sales_rank"]) for r in publish.run_named_query(tables, "top_categories").collect()]
+    assert top == [("Acid", 5.0, 1), ("Sugar", 1.0, 2)]
+    assert spark.sql("SELECT count(*) AS n FROM sales_long").first()["n"] == 20
