@@ -60,6 +60,8 @@ def spread(df: DataFrame, row_key: str, column_key: str, value: str, values: lis
     fails the query instead of being summed.  The column list is passed in, so the
     pivot needs no extra job to discover it.
     """
+    if not values:
+        return df.select(row_key).distinct()
     cell = F.when(
         F.count(F.lit(1)) > 1,
         F.raise_error(F.lit(f"spread: repeated ({row_key}, {column_key}) cell")),

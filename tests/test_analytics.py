@@ -130,3 +130,15 @@ def test_profiles(spark):
     assert season[1]["pct_above_trough"] == pytest.approx(500.0)
     names = [(r["month_number"], r["month_name"]) for r in reports.month_name_order(fact).collect()]
     assert names == [(1, "January"), (7, "July")]
+
+
+def test_spread_refuses_to_sum_repeated_cells(spark):
+    from dispensa.operators import reshape
+
+    df = spark.createDataFrame([("A", 2014, 1.0), ("A", 2015, 2.0), ("B", 2014, 3.0)], "k string, y int, v double")
+    grid = {r["k"]: (r["2014"], r["2015"]) for r in reshape.spread(df, "k", "y", "v", [2014, 2015]).collect()}
+    assert grid == {"A": (1.0, 2.0), "B": (3.0, None)}
+    repeated = df.union(spark.createDataFrame([("A", 2014, 5.0)], df.schema))
+    with pytest.raises(Exception):
+        reshape.spread(repeated, "k", "y", "v", [2014, 2015]).collect()
+    assert reshape.spread(df, "k", "y", "v", []).count() == 2
