@@ -166,3 +166,31 @@ def outlet_coverage_gaps(daily: DataFrame) -> DataFrame:
         F.date_sub("date", 1).alias("gap_end"),
         (F.datediff("date", "_prev") - 1).cast("int").alias("days"),
     )
+
+
+def _seasonal_index(monthly: DataFrame, by: tuple[str, ...]) -> DataFrame:
+    """Per `by` and month of year: mean monthly total over the mean of those means."""
+    per_month = monthly.groupBy(*by, "month").agg(F.avg("units").alias("_avg"))
+    level = F.avg("_avg").over(Window.partitionBy(*by))
+    return per_month.withColumn("index", F.try_divide(F.col("_avg"), level)).drop("_avg")
+
+
+def outlet_seasonality(fact: DataFrame) -> DataFrame:
+    """Each outlet's month-of-year profile against the whole network's.
+
+    An index is a month's mean monthly total over the mean of the twelve (or fewer)
+    monthly means, so 1.2 means 20% above the outlet's usual month.  deviation is
+    the outlet's index minus the network's for the same month.  Windows run per
+    outlet over at most twelve rows.
+    """
+    monthly = fact.groupBy("outlet_id", "year", "month").agg(F.sum("units").alias("units"))
+    network_monthly = monthly.groupBy("year", "month").agg(F.sum("units").alias("units"))
+    outlet_idx = _seasonal_index(monthly, ("outlet_id",)).withColumnRenamed("index", "outlet_index")
+    network_idx = _seasonal_index(network_monthly, ()).withColumnRenamed("index", "network_index")
+    return outlet_idx.join(F.broadcast(network_idx), "month").select(
+        "outlet_id",
+        F.col("month").cast("int"),
+        "outlet_index",
+        "network_index",
+        (F.col("outlet_index") - F.col("network_index")).alias("deviation"),
+    )

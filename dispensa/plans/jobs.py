@@ -448,3 +448,7 @@ def returns_by_category(spark: SparkSession, folder: str) -> DataFrame:
 
 def chain_yoy_growth(spark: SparkSession, folder: str) -> DataFrame:
     return outlets.chain_yoy_growth(fact(spark, folder), feed(spark, folder).outlets, dimension(spark, folder))
+
+
+def outlet_seasonality(spark: SparkSession, folder: str) -> DataFrame:
+    return outlets.outlet_seasonality(fact(spark, folder))

@@ -111,3 +111,12 @@ def test_distinct_selling_outlets_count_only_sales(spark):
                           (3, "2014-05-07", "A", -1), (4, "2014-06-07", "A", 5)])
     got = {(r["atc_code"], r["month"]): r["outlets"] for r in distribution.distinct_selling_outlets(fact).collect()}
     assert got == {("A", dt.date(2014, 5, 1)): 1, ("A", dt.date(2014, 6, 1)): 1}
+
+
+def test_outlet_seasonality_index(spark):
+    fact = b.fact(spark, [(1, "2014-01-05", "A", 30), (1, "2014-02-05", "A", 10),
+                          (2, "2014-01-05", "A", 10), (2, "2014-02-05", "A", 10)])
+    got = {(r["outlet_id"], r["month"]): r for r in outlets.outlet_seasonality(fact).collect()}
+    assert got[(1, 1)]["outlet_index"] == pytest.approx(1.5) and got[(2, 1)]["outlet_index"] == pytest.approx(1.0)
+    assert got[(1, 1)]["network_index"] == pytest.approx(40 / 30)
+    assert got[(2, 2)]["deviation"] == pytest.approx(1.0 - 20 / 30)
