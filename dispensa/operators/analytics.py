@@ -176,7 +176,11 @@ def yoy_unrounded(
     Only codes with a dimension row count.  The prior is the code's previous year
     that has a row, however many years lie between; a code's first year has no row.
     """
-    totals = category_year_totals(fact, through_month, by)
+    return yoy_from_totals(category_year_totals(fact, through_month, by), dim, by)
+
+
+def yoy_from_totals(totals: DataFrame, dim: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
+    """Growth rows from per (by..., atc_code, year) unrounded `units` totals."""
     named = totals.join(F.broadcast(dim.select("atc_code", "drug_name")), "atc_code")
     window = Window.partitionBy(*by, "atc_code").orderBy("year")
     with_prev = named.withColumn("prev", F.lag("units").over(window))

@@ -67,10 +67,21 @@ def yoy_heatmap_data(fact: DataFrame, dim: DataFrame, years: list[int], through_
     """yoy_growth as a category x year grid in sales-rank order; values are not clipped.
 
     Every ranked category has a row, so one sold in a single year shows all NULLs.
+    The fact is read once, into per (code, year, in-year-to-date) totals that feed
+    both the ranking and the growth; those totals are checkpointed to the cluster's
+    checkpoint folder, so the report does not re-run the cleaning per branch.
     """
-    yoy = analytics.yoy_growth(fact, dim, through_month)
+    # The shared totals are a few rows per code and year; checkpointing them runs the
+    # fact pipeline once and both branches read the saved rows.
+    per = (
+        fact.groupBy("atc_code", "year", (F.col("month") <= through_month).alias("_ytd"))
+        .agg(F.sum("units").alias("units"))
+        .checkpoint()
+    )
+    ytd = per.where("_ytd").groupBy("atc_code", "year").agg(F.sum("units").alias("units"))
+    yoy = analytics.rounded_yoy(analytics.yoy_from_totals(ytd, dim))
     grid = reshape.spread(yoy, "drug_name", "year", "yoy_pct", years)
-    ranking = analytics.top_categories(fact, dim).select("drug_name", "sales_rank")
+    ranking = analytics.top_categories(per, dim).select("drug_name", "sales_rank")
     return (
         ranking.join(grid, "drug_name", "left")
         .select("drug_name", "sales_rank", *[F.col(str(y)) for y in years])
