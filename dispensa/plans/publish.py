@@ -34,13 +34,12 @@ def write_parquet(df: DataFrame, path: str, partition_by: tuple[str, ...] = ())
 def write_fact(fact: DataFrame, path: str) -> DataFrame:
     """Write the long fact partitioned by year, each file sorted by date and code.
 
-    Range partitioning on (year, date, atc_code, outlet_id) spreads a busy year or
-    day over many tasks; sorted files let Parquet row-group statistics skip by date
-    and code.
+    A REBALANCE by year lets adaptive execution cut the data into evenly sized
+    tasks (a busy year is split, small ones are merged) without the sampling pass
+    a range partitioning needs; each task writes one year's files, sorted so that
+    Parquet row-group statistics skip by date and code.
     """
-    laid_out = fact.repartitionByRange("year", "date", "atc_code", "outlet_id").sortWithinPartitions(
-        "date", "atc_code", "outlet_id"
-    )
+    laid_out = fact.hint("rebalance", "year").sortWithinPartitions("year", "date", "atc_code", "outlet_id")
     return write_parquet(laid_out, path, ("year",)).select(*fact.columns)
 
 
