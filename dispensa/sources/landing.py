@@ -43,36 +43,34 @@ def _number(column: str, cast: str):
     return F.when(text.isin(*MISSING_TOKENS), F.lit(None)).otherwise(text).try_cast(cast)
 
 
-def read_export_csv(
-    spark: SparkSession,
-    path: str,
+def export_csv_reader(reader, grain: str, measures=MEASURES):
+    """A batch or stream reader set up for the exports: text columns, header binding."""
+    return (
+        reader.schema(_text_schema(grain, measures))
+        .option("header", "true")
+        .option("enforceSchema", "false")
+        .option("mode", "PERMISSIVE")
+    )
+
+
+def with_file_position(df: DataFrame, anchor: str = "landing/") -> DataFrame:
+    """Keep each line's file (from `anchor` on) and split start, read from the file metadata."""
+    return df.select(
+        "*",
+        _relative(F.col("_metadata.file_path"), anchor).alias("source_file"),
+        F.col("_metadata.file_block_start").alias("_block"),
+    )
+
+
+def to_raw_lines(
+    df: DataFrame,
     grain: str,
     sender: str | None = None,
     manifest: DataFrame | None = None,
-    anchor: str = "landing/",
     measures=MEASURES,
 ) -> DataFrame:
-    """Raw lines of every export CSV under `path`: source_file, line_no, sender, outlet_id, datum, measures...
-
-    Columns bind by header name.  `source_file` is the file's path from `anchor` on
-    (e.g. `landing/daily/2019/03/PH000-12345_d201903.csv`), the form the landing
-    manifest uses.  The outlet is not in the file body: with a `manifest`, each line
-    takes its file's outlet_id from it (NULL for unlisted files).  `sender` labels
-    the feed the files came from.
-    """
-    df = (
-        spark.read.schema(_text_schema(grain, measures))
-        .option("header", "true")
-        .option("enforceSchema", "false")
-        .option("mode", "PERMISSIVE")
-        .csv(path)
-        .select(
-            "*",
-            _relative(F.col("_metadata.file_path"), anchor).alias("source_file"),
-            F.col("_metadata.file_block_start").alias("_block"),
-            F.monotonically_increasing_id().alias("_pos"),
-        )
-    )
+    """Raw lines from export text rows carrying their file and split start."""
+    df = df.withColumn("_pos", F.monotonically_increasing_id())
     in_split = Window.partitionBy("source_file", "_block").orderBy("_pos")
     df = df.withColumn("_in_split", F.row_number().over(in_split))
     splits = df.groupBy("source_file", "_block").agg(F.count(F.lit(1)).alias("_rows"))
@@ -102,3 +100,24 @@ def read_export_csv(
             F.col("Weekday Name").alias("weekday_name"),
         ]
     return df.select(*cols)
+
+
+def read_export_csv(
+    spark: SparkSession,
+    path: str,
+    grain: str,
+    sender: str | None = None,
+    manifest: DataFrame | None = None,
+    anchor: str = "landing/",
+    measures=MEASURES,
+) -> DataFrame:
+    """Raw lines of every export CSV under `path`: source_file, line_no, sender, outlet_id, datum, measures...
+
+    Columns bind by header name.  `source_file` is the file's path from `anchor` on
+    (e.g. `landing/daily/2019/03/PH000-12345_d201903.csv`), the form the landing
+    manifest uses.  The outlet is not in the file body: with a `manifest`, each line
+    takes its file's outlet_id from it (NULL for unlisted files).  `sender` labels
+    the feed the files came from.
+    """
+    text = with_file_position(export_csv_reader(spark.read, grain, measures).csv(path), anchor)
+    return to_raw_lines(text, grain, sender, manifest, measures)

@@ -27,6 +27,7 @@ from pyspark.sql.types import StructType
 from dispensa.operators import cleaning, reshape
 from dispensa.plans.incremental import held_keys, read_or_none
 from dispensa.schema import GRAINS, MEASURES, cleaned_columns
+from dispensa.sources import landing
 
 Follower = Callable[[DataFrame, int], None]
 
@@ -49,6 +50,7 @@ class StreamingCleaner:
         self.root = root.rstrip("/")
         self.measures = tuple(measures)
         self.followers = list(followers or [])
+        self.csv_sender: str | None = None
 
     @property
     def table_path(self) -> str:
@@ -67,6 +69,8 @@ class StreamingCleaner:
 
     def _process(self, lines: DataFrame, batch_id: int) -> None:
         files = self.manifest()
+        if self.csv_sender is not None:
+            lines = landing.to_raw_lines(lines, self.grain.name, self.csv_sender or None, files, self.measures)
         cleaning.quarantine(lines, self.grain).write.mode("overwrite").parquet(
             f"{self.root}/quarantine/batch_id={batch_id}"
         )
@@ -86,16 +90,30 @@ class StreamingCleaner:
 
     def start(
         self,
-        landing: str,
-        schema: StructType,
+        landing_path: str,
+        schema: StructType | None = None,
         max_files_per_trigger: int | None = None,
         available_now: bool = True,
+        csv_sender: str | None = None,
     ) -> StreamingQuery:
-        """Start the stream; with `available_now` it stops once every landed file is processed."""
-        reader = self.spark.readStream.schema(schema)
+        """Start the stream; with `available_now` it stops once every landed file is processed.
+
+        The landing holds Parquet files of raw lines (with `schema`) or, when
+        `csv_sender` is given (use "" for no sender label), the exports' headed CSV
+        files, whose lines are numbered per file inside each micro-batch; a file is
+        always read whole by one micro-batch.
+        """
+        self.csv_sender = csv_sender
+        if csv_sender is not None:
+            reader = landing.export_csv_reader(self.spark.readStream, self.grain.name, self.measures)
+        else:
+            reader = self.spark.readStream.schema(schema)
         if max_files_per_trigger:
             reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-        stream = reader.parquet(landing)
+        if csv_sender is not None:
+            stream = landing.with_file_position(reader.csv(landing_path))
+        else:
+            stream = reader.parquet(landing_path)
         writer = stream.writeStream.foreachBatch(self._process).option("checkpointLocation", self.checkpoint_path)
         writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
         return writer.start()
