@@ -19,10 +19,18 @@ def _groups(dim: DataFrame) -> DataFrame:
     return F.broadcast(dim.select("atc_code", "drug_name", "drug_group"))
 
 
-def total_units(fact: DataFrame, dim: DataFrame, by=("year", "drug_group")) -> DataFrame:
-    """Unrounded units per `by`; codes without a dimension row fall in the NULL group."""
+def total_units(fact: DataFrame, dim: DataFrame, by=("year", "drug_group"), years=None, groups=None) -> DataFrame:
+    """Unrounded units per `by` under optional year and group slicers.
+
+    Codes without a dimension row fall in the NULL group (and drop out under a
+    group slicer, as they belong to no group).
+    """
     per_code = fact.groupBy("year", "month", "atc_code").agg(F.sum("units").alias("units"))
+    if years is not None:
+        per_code = per_code.where(F.col("year").isin(list(years)))
     named = per_code.join(_groups(dim), "atc_code", "left")
+    if groups is not None:
+        named = named.where(F.col("drug_group").isin(list(groups)))
     return named.groupBy(*by).agg(F.sum("units").alias("units"))
 
 

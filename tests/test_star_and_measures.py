@@ -98,3 +98,11 @@ def test_yoy_matrix_is_the_transposed_measure(spark):
 def test_category_dimension_from_mapping(spark):
     dim = star.category_dimension(spark, {"A": ("Alpha", "G1"), "B": ("Beta", "G2")})
     assert sorted(tuple(r) for r in star.checked_dimension(dim).collect()) == [("A", "Alpha", "G1"), ("B", "Beta", "G2")]
+
+
+def test_total_units_under_slicers(spark):
+    fact = b.fact(spark, [(1, "2014-05-05", "A", 10), (1, "2015-05-05", "A", 5), (1, "2015-05-05", "B", 1),
+                          (1, "2015-06-05", "X", 7)])
+    got = {r["drug_group"]: r["units"] for r in measures.total_units(fact, b.dim(spark, DIM), ("drug_group",),
+                                                                      years=(2015,), groups=("G1",)).collect()}
+    assert got == {"G1": 5.0}
