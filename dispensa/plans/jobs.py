@@ -242,9 +242,13 @@ def date_dimension(spark: SparkSession, folder: str) -> DataFrame:
     return star.date_dimension(fact(spark, folder))
 
 
+def _calendar(spark: SparkSession, folder: str) -> DataFrame:
+    """The fact's calendar, with its year span read from the period text alone."""
+    return star.calendar_for_years(spark, *_fact_year_span(spark, folder))
+
+
 def star_join(spark: SparkSession, folder: str) -> DataFrame:
-    f = fact(spark, folder)
-    return star.star_join(f, star.date_dimension(f), dimension(spark, folder))
+    return star.star_join(fact(spark, folder), _calendar(spark, folder), dimension(spark, folder))
 
 
 def slice_star(spark: SparkSession, folder: str) -> DataFrame:
@@ -269,13 +273,11 @@ def measure_share(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def measure_prior_year(spark: SparkSession, folder: str) -> DataFrame:
-    f = fact(spark, folder)
-    return measures.prior_year_units(f, star.date_dimension(f), years=(2020,))
+    return measures.prior_year_units(fact(spark, folder), _calendar(spark, folder), years=(2020,))
 
 
 def measure_yoy(spark: SparkSession, folder: str) -> DataFrame:
-    f = fact(spark, folder)
-    return measures.year_over_year(f, dimension(spark, folder), star.date_dimension(f))
+    return measures.year_over_year(fact(spark, folder), dimension(spark, folder), _calendar(spark, folder))
 
 
 def measure_moving_avg(spark: SparkSession, folder: str) -> DataFrame:
@@ -436,10 +438,9 @@ def monthly_demand_forecast(spark: SparkSession, folder: str, horizon: int = 3)
 
 def yoy_matrix(spark: SparkSession, folder: str) -> DataFrame:
     """Year-over-year change per category, a row per year and a column per category name."""
-    f = fact(spark, folder)
     dim = dimension(spark, folder)
     names = sorted({r["drug_name"] for r in dim.select("drug_name").distinct().collect()})
-    return measures.yoy_matrix(f, dim, star.date_dimension(f), names)
+    return measures.yoy_matrix(fact(spark, folder), dim, _calendar(spark, folder), names)
 
 
 def returns_by_category(spark: SparkSession, folder: str) -> DataFrame:
