@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from dispensa.functions.numeric import ratio
+from dispensa.session import materialize
 
 
 def monthly_category_history(fact: DataFrame, as_of=None) -> DataFrame:
@@ -41,7 +42,7 @@ def monthly_demand_forecast(fact: DataFrame, horizon: int = 3, season: int = 12,
     With `as_of`, the history ends at that month, so the forecast can be scored
     against months that were held out.
     """
-    history = monthly_category_history(fact, as_of)
+    history = materialize(monthly_category_history(fact, as_of))
     stats = history.groupBy("atc_code").agg(
         F.first("cutoff").alias("cutoff"),
         F.sum(F.when(F.col("age") < season, F.col("units"))).alias("_last"),

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from dispensa.functions.numeric import ratio
+from dispensa.session import materialize
 
 
 def _groups(dim: DataFrame) -> DataFrame:
@@ -40,7 +41,7 @@ def share_of_period(fact: DataFrame, dim: DataFrame, groups=None, period: str =
     The group slicer picks the rows shown, never the denominator: every code counts
     there, other groups and unknown codes included.
     """
-    per_code = fact.groupBy(period, "atc_code").agg(F.sum("units").alias("units"))
+    per_code = materialize(fact.groupBy(period, "atc_code").agg(F.sum("units").alias("units")))
     period_total = per_code.groupBy(period).agg(F.sum("units").alias("_total"))
     shown = dim if groups is None else dim.where(F.col("drug_group").isin(list(groups)))
     named = per_code.join(_groups(shown), "atc_code").groupBy(period, "drug_name").agg(
@@ -56,7 +57,7 @@ def prior_year_units(fact: DataFrame, calendar: DataFrame, years=None) -> DataFr
 
     Months are shifted as whole periods, so 29 February counts in its own month only.
     """
-    monthly = fact.groupBy("year", "month").agg(F.sum("units").alias("units"))
+    monthly = materialize(fact.groupBy("year", "month").agg(F.sum("units").alias("units")))
     months = calendar.select(F.col("Year").alias("year"), F.col("Month").alias("month")).distinct()
     if years is not None:
         months = months.where(F.col("year").isin(list(years)))
@@ -79,8 +80,10 @@ def year_over_year(fact: DataFrame, dim: DataFrame, calendar: DataFrame) -> Data
     year before; a year without sales counts 0, so a category that stops selling
     shows -1.
     """
-    per_year = (
-        fact.join(_groups(dim).select("atc_code", "drug_name"), "atc_code")
+    per_year = materialize(
+        fact.groupBy("year", "atc_code")
+        .agg(F.sum("units").alias("units"))
+        .join(_groups(dim).select("atc_code", "drug_name"), "atc_code")
         .groupBy("year", "drug_name")
         .agg(F.sum("units").alias("units"))
     )
@@ -110,7 +113,7 @@ def moving_avg_calendar(fact: DataFrame, window: int = 3) -> DataFrame:
     sales at all is NULL.  Every calendar month between the first and last month
     with facts has a row.
     """
-    monthly = fact.groupBy("year", "month").agg(F.sum("units").alias("units"))
+    monthly = materialize(fact.groupBy("year", "month").agg(F.sum("units").alias("units")))
     index = F.col("year") * 12 + F.col("month") - 1
     bounds = monthly.agg(F.min(index).alias("lo"), F.max(index).alias("hi")).where(F.col("lo").isNotNull())
     spine = bounds.select(F.explode(F.sequence("lo", "hi")).alias("_idx"))

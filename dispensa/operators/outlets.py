@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from dispensa.functions.numeric import percent, round_half_up, row_total
 from dispensa.operators import analytics
 from dispensa.schema import MEASURES
+from dispensa.session import materialize
 
 
 def outlet_top_categories(fact: DataFrame, dim: DataFrame) -> DataFrame:
@@ -113,7 +114,7 @@ def top_outlets(fact: DataFrame, outlets: DataFrame, n: int = 20) -> DataFrame:
     value; outlets tied with it are added by an equality join, and only this short
     list is ranked, so no single task ever sees every outlet.
     """
-    per_outlet = fact.groupBy("outlet_id").agg(F.sum("units").alias("units"))
+    per_outlet = materialize(fact.groupBy("outlet_id").agg(F.sum("units").alias("units")))
     best = per_outlet.orderBy(F.desc("units"), F.asc("outlet_id")).limit(n)
     cutoff = best.agg(F.min("units").alias("units"))
     tied = per_outlet.join(F.broadcast(cutoff), "units", "left_semi")

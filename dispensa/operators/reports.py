@@ -13,6 +13,7 @@ from dispensa.functions.dates import month_full_name, weekday_name, weekday_numb
 from dispensa.functions.numeric import percent, ratio, row_total
 from dispensa.operators import analytics, reshape
 from dispensa.schema import MEASURES
+from dispensa.session import materialize
 
 
 def _every():
@@ -46,20 +47,23 @@ def trend_line_data(fact: DataFrame, window: int = 3, drop_partial: bool = True)
     """moving_average without a partial last month, months as dates, last point marked.
 
     The last month is partial when the latest fact date falls before its last day.
+    Monthly totals carry their latest date, so one pass over the fact answers both.
     """
-    avg = analytics.moving_average(fact, window).withColumn("month", F.to_date("month", "yyyy-MM"))
+    monthly = fact.groupBy(F.trunc("date", "month").alias("month")).agg(
+        F.sum("units").alias("units"), F.max("date").alias("_seen")
+    )
+    trailing = Window.orderBy("month").rowsBetween(-(window - 1), 0)
+    latest = F.max("_seen").over(_every())
+    avg = monthly.withColumns({"_avg": F.avg("units").over(trailing), "_latest": latest})
     if drop_partial:
-        latest = fact.agg(F.max("date").alias("_latest"))
-        complete = latest.select(
-            F.when(F.col("_latest") < F.last_day("_latest"), F.trunc("_latest", "month")).alias("_partial")
-        )
-        avg = avg.join(complete, F.col("month") == F.col("_partial"), "left_anti")
+        partial = (F.col("month") == F.trunc("_latest", "month")) & (F.col("_latest") < F.last_day("_latest"))
+        avg = avg.where(~partial)
     return avg.select(
         "month",
-        "units",
-        "moving_avg_3m",
+        F.round("units", 1).alias("units"),
+        F.round("_avg", 1).alias("moving_avg_3m"),
         (F.col("month") == F.max("month").over(_every())).alias("is_last"),
-        F.max("units").over(_every()).alias("max_units"),
+        F.max(F.round("units", 1)).over(_every()).alias("max_units"),
     )
 
 
@@ -73,10 +77,9 @@ def yoy_heatmap_data(fact: DataFrame, dim: DataFrame, years: list[int], through_
     """
     # The shared totals are a few rows per code and year; checkpointing them runs the
     # fact pipeline once and both branches read the saved rows.
-    per = (
+    per = materialize(
         fact.groupBy("atc_code", "year", (F.col("month") <= through_month).alias("_ytd"))
         .agg(F.sum("units").alias("units"))
-        .checkpoint()
     )
     ytd = per.where("_ytd").groupBy("atc_code", "year").agg(F.sum("units").alias("units"))
     yoy = analytics.rounded_yoy(analytics.yoy_from_totals(ytd, dim))
