@@ -52,13 +52,23 @@ def share_of_period(fact: DataFrame, dim: DataFrame, groups=None, period: str =
     )
 
 
-def prior_year_units(fact: DataFrame, calendar: DataFrame, years=None) -> DataFrame:
+def _calendar_years(per_year: DataFrame) -> DataFrame:
+    """Every year from the first to the last year present in `per_year` (a small aggregate)."""
+    bounds = per_year.agg(F.min("year").alias("lo"), F.max("year").alias("hi")).where(F.col("lo").isNotNull())
+    return bounds.select(F.explode(F.sequence("lo", "hi")).alias("year"))
+
+
+def prior_year_units(fact: DataFrame, calendar: DataFrame | None = None, years=None) -> DataFrame:
     """Units per calendar month and the same month a year earlier, whatever the year slicer.
 
     Months are shifted as whole periods, so 29 February counts in its own month only.
+    Without a `calendar`, the calendar is every month of the years the fact covers.
     """
     monthly = materialize(fact.groupBy("year", "month").agg(F.sum("units").alias("units")))
-    months = calendar.select(F.col("Year").alias("year"), F.col("Month").alias("month")).distinct()
+    if calendar is None:
+        months = _calendar_years(monthly).select("year", F.explode(F.sequence(F.lit(1), F.lit(12))).alias("month"))
+    else:
+        months = calendar.select(F.col("Year").alias("year"), F.col("Month").alias("month")).distinct()
     if years is not None:
         months = months.where(F.col("year").isin(list(years)))
     prior = monthly.select(
@@ -73,21 +83,23 @@ def prior_year_units(fact: DataFrame, calendar: DataFrame, years=None) -> DataFr
     )
 
 
-def year_over_year(fact: DataFrame, dim: DataFrame, calendar: DataFrame) -> DataFrame:
+def year_over_year(fact: DataFrame, dim: DataFrame, calendar: DataFrame | None = None) -> DataFrame:
     """Whole-year change per category as a fraction of the prior year.
 
     A row exists for each calendar year and category with sales in that year or the
     year before; a year without sales counts 0, so a category that stops selling
-    shows -1.
+    shows -1.  Without a `calendar`, its years are those the fact covers.
     """
-    per_year = materialize(
-        fact.groupBy("year", "atc_code")
-        .agg(F.sum("units").alias("units"))
-        .join(_groups(dim).select("atc_code", "drug_name"), "atc_code")
+    per_code = materialize(fact.groupBy("year", "atc_code").agg(F.sum("units").alias("units")))
+    per_year = (
+        per_code.join(_groups(dim).select("atc_code", "drug_name"), "atc_code")
         .groupBy("year", "drug_name")
         .agg(F.sum("units").alias("units"))
     )
-    years = calendar.select(F.col("Year").alias("year")).distinct()
+    if calendar is None:
+        years = _calendar_years(per_code)
+    else:
+        years = calendar.select(F.col("Year").alias("year")).distinct()
     candidates = (
         per_year.select("year", "drug_name")
         .union(per_year.select((F.col("year") + 1).alias("year"), "drug_name"))
@@ -156,7 +168,7 @@ def overview_kpis(fact: DataFrame, dim: DataFrame) -> DataFrame:
     )
 
 
-def yoy_matrix(fact: DataFrame, dim: DataFrame, calendar: DataFrame, names: list[str]) -> DataFrame:
+def yoy_matrix(fact: DataFrame, dim: DataFrame, calendar: DataFrame | None, names: list[str]) -> DataFrame:
     """The year-over-year measure with years as rows and one column per category name.
 
     `names` fixes the columns (one per category of the lookup), so the pivot needs no

@@ -273,11 +273,11 @@ def measure_share(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def measure_prior_year(spark: SparkSession, folder: str) -> DataFrame:
-    return measures.prior_year_units(fact(spark, folder), _calendar(spark, folder), years=(2020,))
+    return measures.prior_year_units(fact(spark, folder), years=(2020,))
 
 
 def measure_yoy(spark: SparkSession, folder: str) -> DataFrame:
-    return measures.year_over_year(fact(spark, folder), dimension(spark, folder), _calendar(spark, folder))
+    return measures.year_over_year(fact(spark, folder), dimension(spark, folder))
 
 
 def measure_moving_avg(spark: SparkSession, folder: str) -> DataFrame:
@@ -440,7 +440,7 @@ def yoy_matrix(spark: SparkSession, folder: str) -> DataFrame:
     """Year-over-year change per category, a row per year and a column per category name."""
     dim = dimension(spark, folder)
     names = sorted({r["drug_name"] for r in dim.select("drug_name").distinct().collect()})
-    return measures.yoy_matrix(fact(spark, folder), dim, _calendar(spark, folder), names)
+    return measures.yoy_matrix(fact(spark, folder), dim, None, names)
 
 
 def returns_by_category(spark: SparkSession, folder: str) -> DataFrame:
