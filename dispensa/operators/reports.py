@@ -170,3 +170,18 @@ def hourly_category_peak(hourly: DataFrame, measures=MEASURES) -> DataFrame:
         F.col("units").alias("peak_units"),
         ratio(F.col("units"), F.col("_total")).alias("peak_share"),
     )
+
+
+def category_weekday_profile(fact: DataFrame, dim: DataFrame) -> DataFrame:
+    """Units per category and weekday, and each weekday's share of the category's units.
+
+    Shows which categories carry the weekend peak.  Facts are summed per (code,
+    date) first, then per weekday; only codes the lookup knows get a row.
+    """
+    per_day = fact.groupBy("atc_code", "date").agg(F.sum("units").alias("units"))
+    per_weekday = per_day.groupBy("atc_code", weekday_number(F.col("date")).cast("int").alias("weekday")).agg(
+        F.sum("units").alias("units")
+    )
+    named = per_weekday.join(F.broadcast(dim.select("atc_code", "drug_name")), "atc_code")
+    week = F.sum("units").over(Window.partitionBy("atc_code"))
+    return named.select("drug_name", "weekday", "units", ratio(F.col("units"), week).alias("share_of_week"))

@@ -453,3 +453,7 @@ def chain_yoy_growth(spark: SparkSession, folder: str) -> DataFrame:
 
 def outlet_seasonality(spark: SparkSession, folder: str) -> DataFrame:
     return outlets.outlet_seasonality(fact(spark, folder))
+
+
+def category_weekday_profile(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.category_weekday_profile(fact(spark, folder), dimension(spark, folder))
