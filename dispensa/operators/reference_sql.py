@@ -24,7 +24,12 @@ def _strip_comments(text: str) -> str:
 
 def compose(query: str, prefix: str = "sales_long_ctes") -> str:
     """Full SQL text of `query` with the shared CTEs in front."""
-    body = _strip_comments(_read(query))
+    return compose_text(_read(query), prefix)
+
+
+def compose_text(body: str, prefix: str = "sales_long_ctes") -> str:
+    """Full SQL text of a query body (extra CTEs, then SELECT) with the shared CTEs in front."""
+    body = _strip_comments(body)
     ctes = _strip_comments(_read(prefix))
     joiner = " " if body.upper().startswith("SELECT") else ",\n"
     return f"WITH {ctes}{joiner}{body}"
