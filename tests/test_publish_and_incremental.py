@@ -71,3 +71,14 @@ def test_fact_merge_equals_full_fact_and_rerun_changes_nothing(spark, sf0001, sc
     merge.merge_batch(raw, files, 0, only_files=merge.log.ledger())
     _same(merge.fact(), expected)
     assert merge.fact().groupBy("outlet_id", "date", "atc_code").count().where("count > 1").count() == 0
+
+
+def test_named_queries_over_published_tables_match_the_jobs(spark, sf0001, scratch):
+    from dispensa.plans import jobs
+
+    publish.publish_tables(Feed(spark, sf0001), f"{scratch}/pub")
+    tables = publish.read_published(spark, f"{scratch}/pub")
+    for name in publish.NAMED_QUERIES:
+        _same(publish.run_named_query(tables, name), getattr(jobs, name)(spark, sf0001))
+    with pytest.raises(KeyError):
+        publish.run_named_query(tables, "no_such_query")
