@@ -30,3 +30,22 @@ def test_dimension_is_broadcast_after_aggregation(spark, sf001):
 def test_dedup_limits_each_key_before_the_shuffle(spark, sf001):
     plan = _plan(jobs.cleaned(spark, sf001, "daily"))
     assert "WindowGroupLimit" in plan
+
+
+WRITERS = {
+    "clean_hourly_exports", "clean_daily_exports", "clean_weekly_exports", "clean_monthly_exports",
+    "publish_tables", "publish_category_dimension", "build_sales_long", "csv_export_cleaned",
+    "star_schema_export", "incremental_daily_ingest", "merge_exports_into_fact", "quarantine_bad_dates",
+    "table_profile", "run_named_query",
+}
+
+
+def test_no_cross_joins_or_python_rows_in_any_analysis(spark, sf0001):
+    from dispensa.__main__ import job_names
+
+    for name in job_names():
+        if name in WRITERS:
+            continue
+        plan = _plan(getattr(jobs, name)(spark, sf0001))
+        for banned in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython", "ArrowEvalPython"):
+            assert banned not in plan, (name, banned)
