@@ -52,8 +52,8 @@ def _in_long_runs(held: np.ndarray, words: np.ndarray, min_words: int) -> np.nda
 def repeated_passages(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", min_words: int = MIN_WORDS, filter_bits: int = FILTER_BITS) -> DataFrame:
     """Passages that a document of a smaller id holds too: (doc_id, start, end, n_words, first_id).
 
-    `start` and `end` are places in the UTF-8 text; `first_id` is the smallest id among the
-    documents that hold parts of the passage first.  A passage counts with its whole chunks
+    `start` and `end` are places in the UTF-8 text; `first_id` is the first
+    document that holds the passage's longest chunk.  A passage counts with its whole chunks
     only, so it is found if about `min_words` words and two chunks agree.  Empty and null
     texts and rows without an id have no passages; rows that repeat an id are one document.
     """
@@ -76,7 +76,7 @@ def repeated_passages(docs: DataFrame, id_column: str = "doc_id", text_column: s
     repeated = suspected.join(first, "digest").where("doc_id <> first_id").dropDuplicates(["doc_id", "chunk"])
     run = F.col("chunk") - F.row_number().over(Window.partitionBy("doc_id").orderBy("chunk"))
     passages = repeated.withColumn("run", run).groupBy("doc_id", "run")
-    found = passages.agg(F.min("place").alias("start"), F.max(F.col("place") + F.col("size")).alias("end"), F.sum("n_words").alias("n_words"), F.min("first_id").alias("first_id"))
+    found = passages.agg(F.min("place").alias("start"), F.max(F.col("place") + F.col("size")).alias("end"), F.sum("n_words").alias("n_words"), F.max_by("first_id", F.struct("n_words", "chunk")).alias("first_id"))
     return found.where(F.col("n_words") >= min_words).drop("run")
 
 

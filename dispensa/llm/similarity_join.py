@@ -71,8 +71,8 @@ def shared_counts(sets: list[np.ndarray]) -> np.ndarray:
     return shared
 
 
-def _linked(bucket: int, blocks: np.ndarray, buckets: list[np.ndarray], grams: list[np.ndarray], similarity: float) -> np.ndarray:
-    """Which members of a bucket are similar, for pairs of different blocks or within the only one.
+def _linked(bucket: int, blocks: np.ndarray | None, buckets: list[np.ndarray], grams: list[np.ndarray], similarity: float) -> np.ndarray:
+    """Which members of a bucket are similar; with `blocks`, only pairs of different blocks count.
 
     A pair that also meets in a bucket of a smaller number is left to that one.
     """
@@ -80,7 +80,7 @@ def _linked(bucket: int, blocks: np.ndarray, buckets: list[np.ndarray], grams: l
     shared = shared_counts(grams)
     linked = shared >= similarity * (sizes[:, None] + sizes - shared) - 1e-3
     linked &= shared_counts([b[b < bucket] for b in buckets]) == 0
-    if blocks.min() != blocks.max():
+    if blocks is not None:
         linked &= blocks[:, None] != blocks
     np.fill_diagonal(linked, False)
     return linked
@@ -157,11 +157,12 @@ def _links(texts: DataFrame, similarity: float) -> DataFrame:
 
     def compare(batches):
         def rows():
-            for (bucket, *_), group in sorted_groups(batches, 3):
+            for (bucket, i, j), group in sorted_groups(batches, 3):
                 _, _, _, ids, blocks, copies, buckets, grams = zip(*group)
-                linked = _linked(bucket, np.array(blocks), [np.array(b) for b in buckets], [np.frombuffer(g, np.uint64) for g in grams], similarity)
-                for k, n, low in zip(np.flatnonzero(linked.any(1)), (linked @ np.array(copies))[linked.any(1)], _lowest(linked)[linked.any(1)]):
-                    yield ids[k], int(n), ids[low]
+                linked = _linked(bucket, np.array(blocks) if i < j else None, [np.array(b) for b in buckets], [np.frombuffer(g, np.uint64) for g in grams], similarity)
+                n_links, lowest = linked @ np.array(copies), _lowest(linked)
+                for k in np.flatnonzero(n_links):
+                    yield ids[k], int(n_links[k]), ids[lowest[k]]
 
         yield from batches_of(rows(), pa.schema([("first_id", pa.int64()), ("n_links", pa.int64()), ("lowest_id", pa.int64())]))
 
