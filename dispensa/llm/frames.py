@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterable, Iterator, Sequence
 from itertools import groupby
 from operator import itemgetter
@@ -9,6 +10,8 @@ from operator import itemgetter
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from dispensa.session import output_folder
+
 
 def unused_name(frame: DataFrame, wanted: str) -> str:
     """A column name that `frame` doesn't have yet, as close to `wanted` as possible."""
@@ -18,6 +21,18 @@ def unused_name(frame: DataFrame, wanted: str) -> str:
     return wanted
 
 
+def stored(frame: DataFrame) -> DataFrame:
+    """The rows of `frame`, written to the shared folder and read again.
+
+    For large intermediate tables: they are compressed, and a lost executor costs no work
+    done before.  The table stays under the cluster's checkpoint folder until that is cleared.
+    """
+    spark = frame.sparkSession
+    path = output_folder(spark, "corpus", uuid.uuid4().hex)
+    frame.write.parquet(path)
+    return spark.read.schema(frame.schema).parquet(path)
+
+
 def rows_of(batch: pa.RecordBatch) -> Iterator[tuple]:
     """The rows of an Arrow batch as tuples of Python values."""
     return zip(*(column.to_pylist() for column in batch.columns))

@@ -62,7 +62,7 @@ def repeated_lines(docs: DataFrame, id_column: str = "doc_id", text_column: str
 
     suspected = materialize(texts.mapInArrow(suspects, "doc_id long, digest binary"))
     first = suspected.groupBy("digest").agg(F.min("doc_id").alias("first_id"), F.max("doc_id").alias("last_id")).where("first_id < last_id")
-    lost = suspected.join(first, "digest").where("doc_id <> first_id")
+    lost = suspected.join(materialize(first), "digest").where("doc_id <> first_id")
     return lost.groupBy("doc_id").agg(F.collect_set("digest").alias("digests"))
 
 

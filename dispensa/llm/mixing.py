@@ -118,7 +118,7 @@ def mix(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", s
     slices = placed.where("n_extra > 0").groupBy("source_no", "size", "slice").agg(F.count("*").alias("n_slice"))
     earlier = Window.partitionBy("source_no", "size").orderBy("slice").rowsBetween(Window.unboundedPreceding, -1)
     slices = slices.withColumn("n_before", F.coalesce(F.sum("n_slice").over(earlier), F.lit(0))).drop("n_slice")
-    ranked = placed.join(slices, ["source_no", "size", "slice"], "left")
+    ranked = placed.join(slices, ["source_no", "size", "slice"], "left").repartition("source_no", "size", "slice")
     within = F.row_number().over(Window.partitionBy("source_no", "size", "slice").orderBy("turn", "doc_id"))
     extra = (F.col("n_before") + within <= F.col("n_extra")).cast("int")
     repeats = F.when(F.col("size") > 0, F.col("passes") + F.coalesce(extra, F.lit(0))).otherwise(0)

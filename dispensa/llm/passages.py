@@ -2,8 +2,9 @@
 
 Texts are cut into chunks of a few words where a gear rolling hash of the last words says
 so.  The cuts depend on the content alone, so a shared passage falls into the same
-chunks in every document, whatever was inserted before it.  Chunks are compared by digest,
-and neighbouring repeats form a passage.
+chunks in every document, whatever was inserted before it.  Three chunks in a row have one
+digest, about twelve words, since shorter word sequences recur by chance in a large corpus.
+Digests that repeat, one after the other, form a passage.
 """
 
 from __future__ import annotations
@@ -14,13 +15,18 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from dispensa.llm.frames import rows_of, unused_name
+from dispensa.llm.frames import rows_of, stored, unused_name
 from dispensa.llm.repeats import BitFilter, seen_filters
-from dispensa.llm.words import BLANK, bytes_of, polynomial_hashes, word_hashes, word_starts
-from dispensa.session import materialize
-
-#: A passage of 50 words or more has whole chunks of this many words in all but a few cases in a thousand.
-MIN_WORDS = 26
+from dispensa.llm.words import BLANK, bytes_of, ngram_hashes, polynomial_hashes, word_hashes, word_starts
+
+#: Words that a passage has at least.
+MIN_WORDS = 50
+#: Words of it that whole chunks cover at least; all but about one passage of 50 words in a thousand have more.
+MIN_COVERED = 20
+#: Words in a chunk at most.
+MAX_CHUNK = 16
+#: Chunks in one digest.
+SPAN = 3
 FILTER_BITS = 1 << 28
 CUT_MASK = np.uint64(3)
 
@@ -30,7 +36,8 @@ def chunks(text: str | None) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.nda
 
     The gear hash doubles with each word and adds the word's own hash.  A chunk ends where
     the last two bits are zero, after four words on average; these bits depend on two words
-    alone, so the cuts are the same again soon after any change.
+    alone, so the cuts are the same again soon after any change.  A chunk also ends after
+    `MAX_CHUNK` words, which matters where the same few words go on and on.
     """
     data = bytes_of(text)
     starts, words = word_starts(data), word_hashes(text)
@@ -38,53 +45,90 @@ def chunks(text: str | None) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.nda
         return starts, starts, starts, words
     gear = words + (np.r_[np.uint64(0), words[:-1]] << np.uint64(1))
     first = np.flatnonzero(np.r_[True, (gear[:-1] & CUT_MASK) == 0])
+    pieces = -(-np.diff(first, append=len(starts)) // MAX_CHUNK)
+    first = np.repeat(first, pieces) + MAX_CHUNK * (np.arange(pieces.sum()) - np.repeat(np.cumsum(pieces) - pieces, pieces))
     ends = np.flatnonzero(~BLANK[data] & np.r_[BLANK[data[1:]], True]) + 1
     after = np.r_[first[1:], len(starts)]
     return starts[first], ends[after - 1], after - first, polynomial_hashes(words, first)
 
 
-def _in_long_runs(held: np.ndarray, words: np.ndarray, min_words: int) -> np.ndarray:
-    """The places of `held` chunks whose unbroken run has at least `min_words` words."""
-    run = np.cumsum(np.r_[False, held[1:] != held[:-1]])
-    return np.flatnonzero(held & (np.bincount(run, words)[run] >= min_words)) if len(held) else np.zeros(0, np.int64)
+def spans(text: str | None) -> dict[str, np.ndarray]:
+    """Every `SPAN` chunks in a row: where they start and end, the places of the first and last word, and the digest.
+
+    `before` and `after` are the words by which a passage may go on in the next chunks
+    without covering them; at either end of the text there are none.
+    """
+    starts, ends, words, digests = chunks(text)
+    n = max(0, len(starts) - SPAN + 1)
+    past = np.cumsum(words)
+    rest = np.concatenate(([0], words - 1, [0]))
+    return {
+        "start": starts[:n],
+        "end": ends[len(ends) - n :],
+        "word": (past - words)[:n],
+        "last_word": past[len(past) - n :],
+        "before": rest[:n],
+        "after": rest[len(rest) - n :],
+        "digest": ngram_hashes(digests, SPAN) if n else digests[:0],
+    }
+
+
+def _in_long_runs(held: np.ndarray, found: dict[str, np.ndarray], min_covered: int) -> np.ndarray:
+    """The places of `held` spans whose unbroken run covers at least `min_covered` words."""
+    at = np.flatnonzero(held)
+    if not len(at):
+        return at
+    first = np.flatnonzero(np.diff(at, prepend=-2) > 1)
+    last = np.append(first[1:], len(at)) - 1
+    covered = found["last_word"][at[last]] - found["word"][at[first]]
+    return at[np.repeat(covered >= min_covered, last - first + 1)]
 
 
 def repeated_passages(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", min_words: int = MIN_WORDS, filter_bits: int = FILTER_BITS) -> DataFrame:
     """Passages that a document of a smaller id holds too: (doc_id, start, end, n_words, first_id).
 
-    `start` and `end` are places in the UTF-8 text; `first_id` is the first
-    document that holds the passage's longest chunk.  A passage counts with its whole chunks
-    only, so it is found if about `min_words` words and two chunks agree.  Empty and null
-    texts and rows without an id have no passages; rows that repeat an id are one document.
+    `start` and `end` are places in the UTF-8 text.  A passage is reported as far as whole
+    chunks cover it, so a few words at either end may be missing, and `n_words` counts the
+    covered ones.  Shared passages of `min_words` words or more are found; those that can't
+    be that long, given the chunks around them, are not reported.  `first_id` is the first
+    document that holds the passage's beginning.  Empty and null texts and rows without an id
+    have no passages; rows that repeat an id are one document.
     """
     texts = docs.where(F.col(id_column).isNotNull()).select(F.col(id_column).alias("doc_id"), F.col(text_column).alias("text"))
-    _, twice = seen_filters(texts.select("text"), lambda text: np.unique(chunks(text)[3]), filter_bits)
-    schema = pa.schema([("doc_id", pa.int64()), ("chunk", pa.int32()), ("place", pa.int32()), ("size", pa.int32()), ("n_words", pa.int32()), ("digest", pa.int64())])
+    _, twice = seen_filters(texts.select("text"), lambda text: np.unique(spans(text)["digest"]), filter_bits)
+    places = ("start", "end", "word", "last_word", "before", "after")
+    schema = pa.schema([("doc_id", pa.int64()), ("span", pa.int32()), *((name, pa.int32()) for name in places), ("digest", pa.int64())])
 
     def suspects(batches):
         seen = BitFilter(filter_bits, twice.value)
         for batch in batches:
             for doc_id, text in rows_of(batch):
-                starts, ends, words, digests = chunks(text)
-                at = _in_long_runs(seen.holds(digests), words, min_words)
+                found = spans(text)
+                at = _in_long_runs(seen.holds(found["digest"]), found, MIN_COVERED)
                 if len(at):
-                    columns = (np.full(len(at), doc_id), at, starts[at], ends[at] - starts[at], words[at], digests[at].view(np.int64))
+                    columns = (np.full(len(at), doc_id), at, *(found[name][at] for name in places), found["digest"][at].view(np.int64))
                     yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(columns, schema)], schema=schema)
 
-    suspected = materialize(texts.mapInArrow(suspects, "doc_id long, chunk int, place int, size int, n_words int, digest long"))
-    first = suspected.groupBy("digest").agg(F.min("doc_id").alias("first_id"), F.max("doc_id").alias("last_id")).where("first_id < last_id").drop("last_id")
-    repeated = suspected.join(first, "digest").where("doc_id <> first_id").dropDuplicates(["doc_id", "chunk"])
-    run = F.col("chunk") - F.row_number().over(Window.partitionBy("doc_id").orderBy("chunk"))
-    passages = repeated.withColumn("run", run).groupBy("doc_id", "run")
-    found = passages.agg(F.min("place").alias("start"), F.max(F.col("place") + F.col("size")).alias("end"), F.sum("n_words").alias("n_words"), F.max_by("first_id", F.struct("n_words", "chunk")).alias("first_id"))
-    return found.where(F.col("n_words") >= min_words).drop("run")
+    suspected = stored(texts.mapInArrow(suspects, "doc_id long, span int, " + ", ".join(f"{name} int" for name in places) + ", digest long"))
+    first = suspected.groupBy("digest").agg(F.min("doc_id").alias("first_id"), F.max("doc_id").alias("last_id")).where("first_id < last_id")
+    repeated = suspected.join(stored(first.drop("last_id")), "digest").where("doc_id <> first_id").dropDuplicates(["doc_id", "span"])
+    run = F.col("span") - F.row_number().over(Window.partitionBy("doc_id").orderBy("span"))
+    passages = repeated.withColumn("run", run).groupBy("doc_id", "run").agg(
+        F.min("start").alias("start"),
+        F.max("end").alias("end"),
+        (F.max("last_word") - F.min("word")).alias("n_words"),
+        (F.min_by("before", "span") + F.max_by("after", "span")).alias("around"),
+        F.min_by("first_id", "span").alias("first_id"),
+    )
+    long_enough = (F.col("n_words") >= MIN_COVERED) & (F.col("n_words") + F.col("around") >= min_words)
+    return passages.where(long_enough).select("doc_id", "start", "end", "n_words", "first_id")
 
 
 def dedup_passages(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", min_words: int = MIN_WORDS, filter_bits: int = FILTER_BITS) -> DataFrame:
     """All documents with the repeated passages cut out of their texts; other columns stay."""
     spans_name, cut_id = unused_name(docs, "cut_spans"), unused_name(docs, "cut_id")
-    spans = repeated_passages(docs, id_column, text_column, min_words, filter_bits)
-    spans = spans.groupBy(F.col("doc_id").alias(cut_id)).agg(F.sort_array(F.collect_list(F.array("start", "end"))).alias(spans_name))
+    found = repeated_passages(docs, id_column, text_column, min_words, filter_bits)
+    found = found.groupBy(F.col("doc_id").alias(cut_id)).agg(F.sort_array(F.collect_list(F.array("start", "end"))).alias(spans_name))
 
     @F.pandas_udf("string")
     def cut(texts: pd.Series, spans: pd.Series) -> pd.Series:
@@ -99,7 +143,7 @@ def dedup_passages(docs: DataFrame, id_column: str = "doc_id", text_column: str
 
         return pd.Series([rest(*row) for row in zip(texts, spans)], dtype=object)
 
-    joined = docs.join(spans, docs[id_column] == spans[cut_id], "left")
+    joined = docs.join(found, docs[id_column] == found[cut_id], "left")
     return joined.withColumn(text_column, cut(F.col(text_column), F.col(spans_name))).select(*docs.columns)
 
 
