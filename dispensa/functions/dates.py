@@ -16,9 +16,9 @@ from dispensa.schema import Grain
 # separator of its date part, and the order of year (y), month (m) and day (d) in it.
 # Month, day and hour take one or two digits, the year four digits and the minute two.
 PERIOD_TEXT = {
-    "M/d/yyyy": (r"^\d{1,2}/\d{1,2}/\d{4}$", "/", "mdy"),
-    "M/d/yyyy H:mm": (r"^\d{1,2}/\d{1,2}/\d{4} \d{1,2}:\d{2}$", "/", "mdy"),
-    "yyyy-MM-dd": (r"^\d{4}-\d{1,2}-\d{1,2}$", "-", "ymd"),
+    "M/d/yyyy": (r"^\d{1,2}/\d{1,2}/\d{4}\z", "/", "mdy"),
+    "M/d/yyyy H:mm": (r"^\d{1,2}/\d{1,2}/\d{4} \d{1,2}:\d{2}\z", "/", "mdy"),
+    "yyyy-MM-dd": (r"^\d{4}-\d{1,2}-\d{1,2}\z", "-", "ymd"),
 }
 
 

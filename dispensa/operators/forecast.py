@@ -40,27 +40,30 @@ def monthly_demand_forecast(fact: DataFrame, horizon: int = 3, season: int = 12,
     """atc_code, month (first day), forecast_units and the method used, for `horizon` months.
 
     With `as_of`, the history ends at that month, so the forecast can be scored
-    against months that were held out.
+    against months that were held out.  Growth is that of the last `season` months on the
+    `season` before, and needs every month of both; it applies once for each year ahead.
     """
     history = materialize(monthly_category_history(fact, as_of))
     stats = history.groupBy("atc_code").agg(
         F.first("cutoff").alias("cutoff"),
         F.sum(F.when(F.col("age") < season, F.col("units"))).alias("_last"),
         F.sum(F.when((F.col("age") >= season) & (F.col("age") < 2 * season), F.col("units"))).alias("_prior"),
-        F.count_if(F.col("age") >= season).alias("_older"),
+        F.count_if(F.col("age") < season).alias("_n_last"),
+        F.count_if((F.col("age") >= season) & (F.col("age") < 2 * season)).alias("_n_prior"),
         F.avg(F.when(F.col("age") < 3, F.col("units"))).alias("recent_mean"),
     )
     stats = stats.withColumn(
-        "growth", F.when(F.col("_older") >= season, ratio(F.col("_last"), F.col("_prior")))
+        "growth", F.when((F.col("_n_last") == season) & (F.col("_n_prior") == season), ratio(F.col("_last"), F.col("_prior")))
     )
     steps = stats.select(
         "atc_code", "cutoff", "growth", "recent_mean", F.explode(F.sequence(F.lit(1), F.lit(horizon))).alias("step")
     )
     bases = history.select(
-        "atc_code", (F.lit(season) - F.col("age")).alias("step"), F.col("units").alias("base")
-    ).where(F.col("step").between(1, horizon))
-    joined = steps.join(bases, ["atc_code", "step"], "left")
-    seasonal = F.col("base") * F.col("growth")
+        "atc_code", (F.lit(season) - F.col("age")).alias("_month"), F.col("units").alias("base")
+    ).where(F.col("_month").between(1, season))
+    steps = steps.withColumn("_month", (F.col("step") - 1) % season + 1)
+    joined = steps.join(bases, ["atc_code", "_month"], "left")
+    seasonal = F.col("base") * F.pow("growth", F.ceil(F.col("step") / season))
     return joined.select(
         "atc_code",
         F.add_months("cutoff", F.col("step")).alias("month"),

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from dispensa.functions.numeric import percent, round_half_up, row_total
+from dispensa.functions.numeric import percent, ratio, round_half_up, row_total
 from dispensa.operators import analytics
 from dispensa.schema import MEASURES
 from dispensa.session import materialize
@@ -195,3 +195,25 @@ def outlet_seasonality(fact: DataFrame) -> DataFrame:
         "network_index",
         (F.col("outlet_index") - F.col("network_index")).alias("deviation"),
     )
+
+
+def returns_rate(fact: DataFrame) -> DataFrame:
+    """Per outlet and code: sold and returned units, their ratio, and that ratio against the category's.
+
+    A negative daily value is a return.  `category_rate` is the ratio of all outlets' units
+    together; a rate is NULL where nothing was sold.  The categories are summed from the
+    outlets' totals, which are saved so that the fact is read once.
+    """
+    units = F.col("units")
+    per_outlet = materialize(
+        fact.groupBy("outlet_id", "atc_code").agg(
+            F.sum(F.when(units > 0, units).otherwise(0.0)).alias("sold_units"),
+            F.sum(F.when(units < 0, -units).otherwise(0.0)).alias("returned_units"),
+            F.count_if(units < 0).alias("return_days"),
+        )
+    )
+    per_category = per_outlet.groupBy("atc_code").agg(ratio(F.sum("returned_units"), F.sum("sold_units")).alias("category_rate"))
+    rated = per_outlet.withColumn("return_rate", ratio(F.col("returned_units"), F.col("sold_units")))
+    rated = rated.join(per_category, "atc_code").withColumn("times_category", ratio(F.col("return_rate"), F.col("category_rate")))
+    columns = "outlet_id", "atc_code", "sold_units", "returned_units", "return_days", "return_rate", "category_rate", "times_category"
+    return rated.select(*columns)

@@ -58,7 +58,7 @@ def spread(df: DataFrame, row_key: str, column_key: str, value: str, values: lis
 
     Every (row, column) cell must come from at most one input row; a repeated cell
     fails the query instead of being summed.  The column list is passed in, so the
-    pivot needs no extra job to discover it.
+    pivot needs no extra job to discover it; a value outside it fails the query too.
     """
     if not values:
         return df.select(row_key).distinct()
@@ -66,5 +66,7 @@ def spread(df: DataFrame, row_key: str, column_key: str, value: str, values: lis
         F.count(F.lit(1)) > 1,
         F.raise_error(F.lit(f"spread: repeated ({row_key}, {column_key}) cell")),
     ).otherwise(F.max(value))
-    out = df.groupBy(row_key).pivot(column_key, values).agg(cell.cast("double"))
+    missing = F.raise_error(F.concat(F.lit(f"spread: no column for {column_key} "), F.coalesce(F.col(column_key).cast("string"), F.lit("NULL"))))
+    known = F.when(F.col(column_key).isin(values), F.col(column_key)).otherwise(missing.cast(df.schema[column_key].dataType))
+    out = df.withColumn(column_key, known).groupBy(row_key).pivot(column_key, values).agg(cell.cast("double"))
     return out.select(row_key, *[F.col(str(v)) for v in values])

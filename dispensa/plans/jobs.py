@@ -9,6 +9,7 @@ the report does not need right at the Parquet scan.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -107,15 +108,8 @@ def _fact_year_span(spark: SparkSession, folder: str) -> tuple[int | None, int |
     return tuple(years.agg(F.min("y"), F.max("y")).first())
 
 
-def _years_after_first(spark: SparkSession, folder: str) -> list[int]:
-    """Years that can have a prior year, for year-per-column growth grids."""
-    lo, hi = _fact_year_span(spark, folder)
-    return [] if lo is None else list(range(lo + 1, hi + 1))
-
-
-def _fact_years(spark: SparkSession, folder: str) -> list[int]:
-    lo, hi = _fact_year_span(spark, folder)
-    return [] if lo is None else list(range(lo, hi + 1))
+#: The years that the grids have columns for; a figure of any other year fails the query.
+GRID_YEARS = tuple(range(2016, 2022))
 
 
 # ------------------------------------------------------------------ chart datasets
@@ -129,12 +123,12 @@ def trend_line_data(spark: SparkSession, folder: str) -> DataFrame:
     return reports.trend_line_data(fact(spark, folder))
 
 
-def yoy_heatmap_data(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.yoy_heatmap_data(fact(spark, folder), dimension(spark, folder), _years_after_first(spark, folder))
+def yoy_heatmap_data(spark: SparkSession, folder: str, years: Sequence[int] = GRID_YEARS) -> DataFrame:
+    return reports.yoy_heatmap_data(fact(spark, folder), dimension(spark, folder), list(years[1:]))
 
 
-def category_year_grid(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.category_year_grid(fact(spark, folder), _fact_years(spark, folder))
+def category_year_grid(spark: SparkSession, folder: str, years: Sequence[int] = GRID_YEARS) -> DataFrame:
+    return reports.category_year_grid(fact(spark, folder), list(years))
 
 
 def weekday_profile(spark: SparkSession, folder: str) -> DataFrame:
@@ -239,7 +233,7 @@ def dimension_extract(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def date_dimension(spark: SparkSession, folder: str) -> DataFrame:
-    return star.date_dimension(fact(spark, folder))
+    return _calendar(spark, folder)
 
 
 def _calendar(spark: SparkSession, folder: str) -> DataFrame:
@@ -457,3 +451,23 @@ def outlet_seasonality(spark: SparkSession, folder: str) -> DataFrame:
 
 def category_weekday_profile(spark: SparkSession, folder: str) -> DataFrame:
     return reports.category_weekday_profile(fact(spark, folder), dimension(spark, folder))
+
+
+def outlet_returns_rate(spark: SparkSession, folder: str) -> DataFrame:
+    """Returned against sold units per outlet and category, beside the category's usual rate."""
+    return outlets.returns_rate(fact(spark, folder))
+
+
+#: How many outlets sold each category in each year, and how much.
+REACH_BY_YEAR = """
+SELECT d.drug_name, s.year, COUNT(DISTINCT s.outlet_id) AS outlets, SUM(s.units) AS units
+FROM sales_long s JOIN dim_drug d ON d.atc_code = s.atc_code
+WHERE s.units > 0 GROUP BY d.drug_name, s.year
+"""
+
+
+def query_published_tables(spark: SparkSession, folder: str, question: str = REACH_BY_YEAR) -> DataFrame:
+    """Publish the tables once, then answer SQL text or a named analysis from where they lie."""
+    root = _run_folder(spark, "published")
+    publish.publish_tables(feed(spark, folder), root)
+    return publish.ask(spark, root, question)

@@ -125,13 +125,6 @@ def read_published(spark: SparkSession, root: str) -> dict[str, DataFrame]:
     return out
 
 
-# Column counts of the published tables' layouts.
-PUBLISHED_COLUMNS = {
-    "sales_hourly": 18, "sales_daily": 17, "sales_weekly": 16, "sales_monthly": 16,
-    "sales_long": 6, "dim_drug": 3,
-}
-
-
 def table_profile(tables: dict[str, DataFrame]) -> DataFrame:
     """Rows, columns and date range of each published table (hourly dates cut to the day)."""
     parts = []
@@ -146,7 +139,7 @@ def table_profile(tables: dict[str, DataFrame]) -> DataFrame:
             ).select(
                 F.lit(name).alias("table_name"),
                 "row_count",
-                F.lit(PUBLISHED_COLUMNS.get(name, len(df.columns))).cast("int").alias("column_count"),
+                F.lit(len(df.columns)).cast("int").alias("column_count"),
                 "first_date",
                 "last_date",
             )
@@ -194,9 +187,30 @@ NAMED_QUERIES: dict[str, Callable[[dict[str, DataFrame]], DataFrame]] = {
     "moving_average": lambda t: analytics.moving_average(t["sales_long"]),
     "category_bar_data": lambda t: reports.category_bar_data(*_fact_and_dim(t)),
     "trend_line_data": lambda t: reports.trend_line_data(t["sales_long"]),
+    "yoy_heatmap_data": lambda t: reports.yoy_heatmap_data(*_fact_and_dim(t), _years_after_first(t["sales_long"])),
 }
 
 
+def _years_after_first(fact: DataFrame) -> list[int]:
+    """The years that can have a year before; read from the table's year partitions."""
+    first, last = fact.agg(F.min("year"), F.max("year")).first()
+    return [] if first is None else list(range(first + 1, last + 1))
+
+
+def ask(spark: SparkSession, root: str, question: str) -> DataFrame:
+    """Answer a named analysis, or any SQL text over the table names, from published tables.
+
+    Only the tables under `root` are read, so a session that knows nothing but this folder
+    can ask.  They become temporary views of the session.
+    """
+    tables = read_published(spark, root)
+    if question in NAMED_QUERIES:
+        return run_named_query(tables, question)
+    for name, table in tables.items():
+        table.createOrReplaceTempView(name)
+    return spark.sql(question)
+
+
 def run_named_query(tables: dict[str, DataFrame], name: str) -> DataFrame:
     """Run one named analysis over the published tables."""
     try:

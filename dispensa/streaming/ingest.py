@@ -82,9 +82,10 @@ class StreamingCleaner:
             keys = held_keys(others, cleaned, ["outlet_id", "date"], ("year", "month"))
             fresh = cleaned.join(keys, ["outlet_id", "date"], "left_anti")
         path = f"{self.table_path}/batch_id={batch_id}"
-        fresh.write.mode("overwrite").partitionBy("year", "month").parquet(path)
+        fresh.hint("rebalance", "year", "month").write.mode("overwrite").partitionBy("year", "month").parquet(path)
         cleaned.unpersist()
-        inserted = self.spark.read.parquet(path)
+        # A batch that adds no row leaves no file to infer a schema from.
+        inserted = self.spark.read.schema(fresh.schema).parquet(path)
         for follow in self.followers:
             follow(inserted, batch_id)
 

@@ -64,3 +64,19 @@ def test_backtest_beats_last_value_on_held_out_months(spark):
     actual.unpersist()
     assert len(ours) >= 150
     assert sum(ours) / len(ours) < sum(naive) / len(naive)
+
+
+def test_a_gap_in_the_history_is_no_growth(spark):
+    # Made-up: a flat 100 a month for three years, with eight months of the middle year missing.
+    rows = [(1, _month_end(2014, 1 + i).isoformat(), "A", 100) for i in range(36) if not 14 <= i < 22]
+    out = forecast.monthly_demand_forecast(b.fact(spark, rows), 3).collect()
+    assert {(r["forecast_units"], r["method"]) for r in out} == {(100.0, "recent_mean")}
+
+
+def test_later_years_repeat_the_season(spark):
+    # Made-up: 100 times the month's number in the first year, twice that in the second.
+    rows = [(1, _month_end(2014, 1 + i).isoformat(), "A", 100 * (i % 12 + 1) * (1 + i // 12)) for i in range(24)]
+    out = {r["month"]: r for r in forecast.monthly_demand_forecast(b.fact(spark, rows), 14).collect()}
+    assert len(out) == 14 and {r["method"] for r in out.values()} == {"seasonal_trend"}
+    assert out[_month(2016, 2)]["forecast_units"] == pytest.approx(800)
+    assert out[_month(2017, 2)]["forecast_units"] == pytest.approx(1600)

@@ -54,3 +54,22 @@ def test_csv_landing_stream_equals_batch_cleaning(spark, scratch):
     units = {r["atc_code"]: (r["units"], r["days"]) for r in totals.current().collect()}
     assert units["A02BC"] == (3 + 2 + 0 + 1, 4) and units["D07AC"] == (5, 4)
     assert cleaning.quarantine(read_export_csv(spark, str(folder), "daily"), cleaning.GRAINS["daily"]).count() == 1
+
+
+def test_batches_that_add_no_row_do_not_stop_the_stream(spark, scratch):
+    folder = Path(scratch) / "landing" / "daily"
+    folder.mkdir(parents=True)
+    now = time.time() - 100
+    # Made-up daily exports: unreadable dates only, a known day only, and each again after a restart.
+    day, unreadable = "1/6/2014,3,1,0,0,0,0,0,0,0,0,2014,1,250,Monday", "2/30/2014,1,1,1,1,1,1,1,1,1,1,2014,2,250,Sunday"
+    landed = [("a", unreadable), ("b", day), ("c", day), ("d", unreadable), ("e", day), ("f", day.replace("1/6", "1/7"))]
+    manifest = b.files(spark, [(f"landing/daily/{n}.csv", 1, "daily", "M/d/yyyy", f"2014-02-0{k} 10:00") for k, (n, _) in enumerate(landed, 1)])
+    for part in (landed[:1], landed[1:4], landed[4:]):
+        for name, line in part:
+            now += 5
+            _land(folder, f"{name}.csv", [line], now)
+        totals = CategoryTotals(spark, f"{scratch}/state")
+        cleaner = StreamingCleaner(spark, "daily", lambda: manifest, f"{scratch}/state", followers=[totals])
+        cleaner.start(str(folder), max_files_per_trigger=1, csv_sender="PH1").awaitTermination()
+    assert cleaner.table().count() == 2
+    assert {r["atc_code"]: (r["units"], r["days"]) for r in totals.current().collect()}["A02BC"] == (6, 2)
