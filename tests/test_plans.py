@@ -36,7 +36,7 @@ WRITERS = {
     "clean_hourly_exports", "clean_daily_exports", "clean_weekly_exports", "clean_monthly_exports",
     "publish_tables", "publish_category_dimension", "build_sales_long", "csv_export_cleaned",
     "star_schema_export", "incremental_daily_ingest", "merge_exports_into_fact", "quarantine_bad_dates",
-    "table_profile", "run_named_query",
+    "table_profile", "run_named_query", "query_published_tables",
 }
 
 
