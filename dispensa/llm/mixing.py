@@ -112,13 +112,13 @@ def mix(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", s
     plan = open_lengths.select("source_no", "size", "n_docs", "budget").groupBy("source_no").applyInPandas(_fit_source, "source_no int, size long, n_extra long")
 
     placed = sized.join(renamed, F.col("source").eqNullSafe(F.col("of_source"))).drop("of_source")
-    placed = placed.join(plan, ["source_no", "size"], "left").fillna(0, ["n_extra"])
-    order = F.xxhash64(F.lit(seed), F.col("doc_id"))
-    placed = placed.withColumn("turn", order).withColumn("slice", F.pmod(F.shiftrightunsigned("turn", 40), F.lit(SLICES)))
-    slices = placed.where("n_extra > 0").groupBy("source_no", "size", "slice").agg(F.count("*").alias("n_slice"))
+    placed = placed.withColumn("turn", F.xxhash64(F.lit(seed), F.col("doc_id"))).withColumn("slice", F.pmod(F.shiftrightunsigned("turn", 40), F.lit(SLICES)))
+    # Documents meet the plan slice by slice: only the counts of slices are gathered by length.
+    slices = placed.groupBy("source_no", "size", "slice").agg(F.count("*").alias("n_slice"))
     earlier = Window.partitionBy("source_no", "size").orderBy("slice").rowsBetween(Window.unboundedPreceding, -1)
     slices = slices.withColumn("n_before", F.coalesce(F.sum("n_slice").over(earlier), F.lit(0))).drop("n_slice")
-    ranked = placed.join(slices, ["source_no", "size", "slice"], "left").repartition("source_no", "size", "slice")
+    slices = slices.join(plan.where("n_extra > 0"), ["source_no", "size"])
+    ranked = placed.join(slices, ["source_no", "size", "slice"], "left")
     within = F.row_number().over(Window.partitionBy("source_no", "size", "slice").orderBy("turn", "doc_id"))
     extra = (F.col("n_before") + within <= F.col("n_extra")).cast("int")
     repeats = F.when(F.col("size") > 0, F.col("passes") + F.coalesce(extra, F.lit(0))).otherwise(0)
