@@ -10,18 +10,22 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dispensa.operators import (
     analytics,
+    change_drivers,
     checks,
     cleaning,
     distribution,
+    feed_checks,
     forecast,
     measures,
     outlets,
+    reorder,
     reports,
     reshape,
     star,
@@ -471,3 +475,36 @@ def query_published_tables(spark: SparkSession, folder: str, question: str = REA
     root = _run_folder(spark, "published")
     publish.publish_tables(feed(spark, folder), root)
     return publish.ask(spark, root, question)
+
+
+def publish_landed_exports(spark: SparkSession, folder: str) -> DataFrame:
+    """Publish all tables from the CSV exports in `landing/<grain>` of the folder, beside its manifest and lookup."""
+    f = feed(spark, folder)
+    return publish.publish_landed_csv(f"{folder}/landing", f.export_files, f.categories, _run_folder(spark, "published"))
+
+
+def publish_corrected_fact(spark: SparkSession, folder: str) -> DataFrame:
+    """Publish a second fact that follows corrected resends, and list every figure that they change."""
+    f = feed(spark, folder)
+    return publish.publish_corrected_fact(f.raw("daily"), f.export_files, _run_folder(spark, "corrected"))
+
+
+def refresh_checks(spark: SparkSession, folder: str, limit: float = 0.05) -> DataFrame:
+    """Share of missing cells per grain, sender and measure, to be checked before publishing."""
+    f = feed(spark, folder)
+    return reduce(DataFrame.unionByName, (feed_checks.missing_rates(f.raw(grain), grain, limit) for grain in GRAIN_ORDER))
+
+
+def seasonal_reorder_levels(spark: SparkSession, folder: str, coverage: float = 0.95) -> DataFrame:
+    """Stock that covers a week's demand, per outlet, category and month of year."""
+    return reorder.seasonal_reorder_levels(cleaned(spark, folder, "daily"), coverage)
+
+
+def yoy_change_drivers(spark: SparkSession, folder: str) -> DataFrame:
+    """Each category's yearly change, split into demand of the same outlet days and other outlet days."""
+    return change_drivers.yoy_change_drivers(cleaned(spark, folder, "daily"))
+
+
+def forecast_backtest(spark: SparkSession, folder: str, months: int = 6) -> DataFrame:
+    """The forecast of the latest known months, made without them, beside their sales."""
+    return forecast.backtest(fact(spark, folder), months)

@@ -9,14 +9,16 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
-from dispensa.operators import analytics, cleaning, reports, reshape, star
-from dispensa.schema import GRAIN_ORDER, GRAINS
+from dispensa.operators import analytics, cleaning, corrections, reports, reshape, star
+from dispensa.schema import GRAIN_ORDER, GRAINS, MEASURES
 from dispensa.sources.csv import write_csv
+from dispensa.sources.landing import read_collected_csv
 from dispensa.sources.tables import Feed
 
 WRITE_COUNTS = StructType([StructField("table_name", StringType()), StructField("rows", LongType())])
@@ -125,6 +127,38 @@ def read_published(spark: SparkSession, root: str) -> dict[str, DataFrame]:
     return out
 
 
+def grain_totals(tables: dict[str, DataFrame], measures=MEASURES) -> DataFrame:
+    """Rows, first and last day and units of every published grain, a row per measure."""
+    parts = []
+    for grain in GRAIN_ORDER:
+        day = F.to_date("date")
+        totals = tables[GRAINS[grain].cleaned_table].agg(
+            F.count("*").alias("cleaned_rows"), F.min(day).alias("first_date"), F.max(day).alias("last_date"), *(F.sum(m).alias(m) for m in measures)
+        )
+        spans = ["cleaned_rows", "first_date", "last_date"]
+        melted = totals.unpivot(spans, list(measures), "atc_code", "units")
+        parts.append(melted.select(F.lit(grain).alias("grain"), "atc_code", *spans, "units"))
+    return reduce(DataFrame.unionByName, parts)
+
+
+def publish_landed_csv(landing: str, files: DataFrame, categories: DataFrame, root: str) -> DataFrame:
+    """Publish all tables from the CSV exports in `landing`, a folder per grain, and total what they hold."""
+    spark = files.sparkSession
+    frames = {GRAINS[g].raw_table: read_collected_csv(spark, f"{landing}/{g}", g) for g in GRAIN_ORDER}
+    publish_tables(Feed(spark, frames={**frames, "export_files": files, "atc_categories": categories}), root)
+    return grain_totals(read_published(spark, root))
+
+
+def publish_corrected_fact(raw: DataFrame, files: DataFrame, root: str) -> DataFrame:
+    """Write `sales_long_corrected`, in which later files replace earlier figures; return what they change.
+
+    The published `sales_long` stays as it is.
+    """
+    corrected = write_parquet(corrections.latest_lines(raw, files), f"{root}/corrected_days")
+    write_fact(reshape.wide_to_long(corrected), f"{root}/sales_long_corrected")
+    return corrections.changed_figures(cleaning.clean_exports(raw, files, "daily"), corrected)
+
+
 def table_profile(tables: dict[str, DataFrame]) -> DataFrame:
     """Rows, columns and date range of each published table (hourly dates cut to the day)."""
     parts = []

@@ -52,3 +52,12 @@ def cleaned_columns(grain: Grain, measures: tuple[str, ...] = MEASURES) -> list[
     if grain.keeps_weekday:
         cols.append("weekday")
     return cols + list(DATE_PARTS)
+
+
+def raw_types(grain: Grain, measures: tuple[str, ...] = MEASURES) -> dict[str, str]:
+    """Columns of a raw table and their Spark types."""
+    types = {"source_file": "string", "line_no": "int", "sender": "string", "outlet_id": "bigint", "datum": "string"}
+    types |= dict.fromkeys(measures, "double")
+    if grain.keeps_weekday:
+        types |= {"sent_year": "int", "sent_month": "int", "sent_hour": "int", "weekday_name": "string"}
+    return types

@@ -16,6 +16,7 @@ _CSV_OPTIONS = {
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "nullValue": "",
+    "escape": '"',
     "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss",
     "dateFormat": "yyyy-MM-dd",
 }
@@ -24,7 +25,8 @@ _CSV_OPTIONS = {
 # a NUL-character marker first and turned back into empty strings after the scan.
 _EMPTY_MARK = "\u0000"
 _WRITE_OPTIONS = {**_CSV_OPTIONS, "emptyValue": '""'}
-_READ_OPTIONS = {**_CSV_OPTIONS, "emptyValue": _EMPTY_MARK}
+# Quoted text may hold line breaks, so a file is read by one task; writers keep files small.
+_READ_OPTIONS = {**_CSV_OPTIONS, "emptyValue": _EMPTY_MARK, "multiLine": "true"}
 
 
 def write_csv(df: DataFrame, path: str) -> int:

@@ -16,7 +16,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from dispensa.schema import GRAINS, MEASURES
+from dispensa.schema import GRAINS, MEASURES, raw_types
+from dispensa.sources.csv import read_csv
 
 # Text that exporters write for a missing number.
 MISSING_TOKENS = ("", "NA", "N/A", "NaN", "nan", "null", "NULL")
@@ -121,3 +122,18 @@ def read_export_csv(
     """
     text = with_file_position(export_csv_reader(spark.read, grain, measures).csv(path), anchor)
     return to_raw_lines(text, grain, sender, manifest, measures)
+
+
+def read_collected_csv(spark: SparkSession, path: str, grain: str, measures=MEASURES) -> DataFrame:
+    """Raw lines from headed CSV that names each line's file, number and outlet.
+
+    Such files come from a collector that joins many small exports into larger ones, so lines
+    may lie in any order.  Their columns are source_file, line_no, outlet_id, datum, the
+    measures and, for hourly and daily lines, Year, Month, Hour and Weekday Name.  A file
+    without one of them fails the read.
+    """
+    sent_as = {raw: sent for sent, raw in EXTRA_COLUMNS.items()}
+    types = {name: kind for name, kind in raw_types(GRAINS[grain], measures).items() if name != "sender"}
+    schema = ", ".join(f"`{sent_as.get(name, name)}` {kind}" for name, kind in types.items())
+    lines = read_csv(spark, path, StructType.fromDDL(schema))
+    return lines.withColumnsRenamed(EXTRA_COLUMNS)
