@@ -256,7 +256,7 @@ def slice_star(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def star_schema_export(spark: SparkSession, folder: str) -> DataFrame:
-    return publish.star_schema_export(fact(spark, folder), dimension(spark, folder), output_folder(spark, "extract"))
+    return publish.star_schema_export(fact(spark, folder), dimension(spark, folder), output_folder(spark, "extract"), _calendar(spark, folder))
 
 
 # ----------------------------------------------------------------------- measures

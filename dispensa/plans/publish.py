@@ -17,7 +17,7 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from dispensa.operators import analytics, cleaning, corrections, reports, reshape, star
 from dispensa.schema import GRAIN_ORDER, GRAINS, MEASURES
-from dispensa.sources.csv import write_csv
+from dispensa.sources.csv import read_csv, write_csv
 from dispensa.sources.landing import read_collected_csv
 from dispensa.sources.tables import Feed
 
@@ -189,22 +189,25 @@ def csv_export_cleaned(feed: Feed, root: str) -> DataFrame:
     counts = []
     daily = None
     for grain in GRAIN_ORDER:
-        cleaned = cleaning.clean_exports(feed.raw(grain), feed.export_files, grain)
+        cleaned, path = cleaning.clean_exports(feed.raw(grain), feed.export_files, grain), f"{root}/{GRAINS[grain].cleaned_table}"
+        counts.append((GRAINS[grain].cleaned_table, write_csv(cleaned, path)))
         if grain == "daily":
-            daily = cleaned
-        counts.append((GRAINS[grain].cleaned_table, write_csv(cleaned, f"{root}/{GRAINS[grain].cleaned_table}")))
+            daily = read_csv(feed.spark, path, cleaned.schema)
     counts.append(("sales_long", write_csv(reshape.wide_to_long(daily), f"{root}/sales_long")))
     counts.append(("drug_categories", write_csv(star.checked_dimension(feed.categories), f"{root}/drug_categories")))
     return counts_frame(feed.spark, counts)
 
 
-def star_schema_export(fact: DataFrame, dim: DataFrame, root: str) -> DataFrame:
-    """Write the dashboard's fact, category and calendar extracts as headed CSV."""
+def star_schema_export(fact: DataFrame, dim: DataFrame, root: str, calendar: DataFrame | None = None) -> DataFrame:
+    """Write the dashboard's fact, category and calendar extracts as headed CSV.
+
+    Without a `calendar` of the fact's years, its bounds are read from the fact once more.
+    """
     spark = fact.sparkSession
     counts = [
         ("fact_sales", write_csv(star.fact_extract(fact), f"{root}/fact_sales")),
         ("dim_drug", write_csv(star.dimension_extract(dim), f"{root}/dim_drug")),
-        ("dim_date", write_csv(star.date_dimension(fact), f"{root}/dim_date")),
+        ("dim_date", write_csv(star.date_dimension(fact) if calendar is None else calendar, f"{root}/dim_date")),
     ]
     return counts_frame(spark, counts)
 
