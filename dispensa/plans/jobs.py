@@ -30,7 +30,7 @@ from dispensa.operators import (
     reshape,
     star,
 )
-from dispensa.plans import incremental, publish
+from dispensa.plans import incremental, publish, refresh
 from dispensa.schema import GRAIN_ORDER, GRAINS
 from dispensa.session import output_folder
 from dispensa.sources.tables import Feed
@@ -396,15 +396,16 @@ def _run_folder(spark: SparkSession, kind: str) -> str:
     return output_folder(spark, kind, uuid.uuid4().hex)
 
 
-def incremental_daily_ingest(spark: SparkSession, folder: str, batches: int = 4) -> DataFrame:
+def incremental_daily_ingest(spark: SparkSession, folder: str, batches: int = 4, state: str | None = None) -> DataFrame:
     """Ingest the daily files in about `batches` arrival batches, stopping once and resuming.
 
     The first run stops after two batches; a fresh ingest object over the same state
-    then resumes from the ledger and takes the rest.
+    then resumes from the ledger and takes the rest.  With the `state` folder of an earlier
+    call only files that came since are taken.
     """
     f = feed(spark, folder)
     raw, files = f.raw("daily"), f.export_files
-    root = _run_folder(spark, "incremental")
+    root = state or _run_folder(spark, "incremental")
     n_files = incremental.landed_files(raw, files).count()
     per_batch = max(1, -(-n_files // batches))
     incremental.DailyIngest(spark, root).run(raw, files, per_batch, max_batches=2)
@@ -430,6 +431,17 @@ def merge_exports_into_fact(spark: SparkSession, folder: str) -> DataFrame:
     return merge.fact()
 
 
+def scheduled_refresh(spark: SparkSession, folder: str, state: str | None = None) -> DataFrame:
+    """Bring the tables published in `state` up to date, a run per year in which files came in; list what all runs added.
+
+    Without `state` the tables start anew in a folder of their own.
+    """
+    state = state or _run_folder(spark, "refreshed")
+    while refresh.PublishedFeed(spark, state).refresh(feed(spark, folder)):
+        pass
+    return refresh.PublishedFeed(spark, state).history()
+
+
 def monthly_demand_forecast(spark: SparkSession, folder: str, horizon: int = 3) -> DataFrame:
     return forecast.monthly_demand_forecast(fact(spark, folder), horizon)
 

@@ -22,9 +22,10 @@ def test_scan_reads_only_needed_columns(spark, sf001):
     assert "sent_year" not in plan and "weekday_name" not in plan and "sender" not in plan
 
 
-def test_dimension_is_broadcast_after_aggregation(spark, sf001):
+def test_dimension_joins_totals_and_not_the_fact(spark, sf001):
     plan = _plan(jobs.top_categories(spark, sf001))
-    assert "BroadcastHashJoin" in plan or "BroadcastExchange" in plan
+    places = [plan.index(part) for part in ("BroadcastHashJoin [atc_code", "HashAggregate(keys=[atc_code", "Expand")]
+    assert places == sorted(places)
 
 
 def test_dedup_limits_each_key_before_the_shuffle(spark, sf001):
@@ -36,7 +37,7 @@ WRITERS = {
     "clean_hourly_exports", "clean_daily_exports", "clean_weekly_exports", "clean_monthly_exports",
     "publish_tables", "publish_category_dimension", "build_sales_long", "csv_export_cleaned",
     "star_schema_export", "incremental_daily_ingest", "merge_exports_into_fact", "quarantine_bad_dates",
-    "table_profile", "run_named_query", "query_published_tables",
+    "table_profile", "run_named_query", "query_published_tables", "scheduled_refresh",
 }
 
 
