@@ -27,9 +27,15 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def keep_one_of_each_class(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each group of near duplicates: the one with the smallest id."""
+    """One document of each group of near duplicates: the one with the smallest id.
+
+    Documents without words, such as copies that lost all their lines, are one group too.
+    """
     extra = unused_name(docs, "extra_id")
-    extras = similarity_join.similar_texts(docs).where("doc_id <> class_id").select(F.col("doc_id").alias(extra))
+    blank = docs.where(~F.coalesce(F.col("text").rlike(r"[^ \t-\r]"), F.lit(False))).select("doc_id")
+    first_blank = blank.agg(F.min("doc_id")).first()[0]
+    near = similarity_join.similar_texts(docs).where("doc_id <> class_id").select("doc_id")
+    extras = near.union(blank.where(F.col("doc_id") > F.lit(first_blank))).select(F.col("doc_id").alias(extra))
     return docs.join(extras, docs["doc_id"] == extras[extra], "left_anti")
 
 

@@ -103,3 +103,11 @@ def test_pipeline_keeps_clean_documents(spark):
         assert left <= kept and len(left) > len(kept) / 2, name
         assert docs.columns[: len(columns)] == columns
         kept = left
+
+
+def test_one_of_the_documents_without_words_stays(spark):
+    rows = [(3, None), (5, ""), (2, " \n\t"), (7, " "), (8, "One"), (None, "")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    assert {r["doc_id"] for r in corpus_pipeline.keep_one_of_each_class(spark, docs, "").collect()} == {2, 7, 8, None}
+    worded = docs.where("doc_id > 6")
+    assert corpus_pipeline.keep_one_of_each_class(spark, worded, "").count() == 2
