@@ -3,17 +3,24 @@
 Texts are turned into templates: numbers, names and units become typed placeholders.  An
 item's windows of five template words are joined with those of the documents by hash.  A
 document that holds most of an item's windows is a leak if its values fill the item's slots
-consistently, that is, if one value of the item always stands as the same value there.
+consistently, that is, if one value of the item always stands as the same value there.  Each
+copy of an item is judged on its own, since a document may hold several with other values.
 """
 
 from __future__ import annotations
 
+import zlib
+from collections import Counter
+from collections.abc import Iterable, Iterator
+from itertools import groupby
+from operator import itemgetter
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dispensa.llm.frames import batches_of, rows_of, unused_name
+from dispensa.llm.frames import batches_of, rows_of, sorted_groups, unused_name
 from dispensa.llm.repeats import BitFilter, seen_filters
 from dispensa.llm.words import BLANK, BYTE_VALUES, NGRAM, bytes_of, ngram_hashes, polynomial_hashes, word_starts
 from dispensa.session import materialize
@@ -95,8 +102,11 @@ def _slots(data: bytes, places: np.ndarray, hashes: np.ndarray, at: int) -> tupl
 
 
 def _windows(texts: DataFrame, id_name: str, known=None) -> DataFrame:
-    """(id, window, slots) for each different window of the texts, or only for those in a filter."""
-    schema = pa.schema([(id_name, pa.int64()), ("window", pa.int64()), ("slots", pa.list_(pa.string()))])
+    """(id, window, place, slots) for each window of the texts, or only for those in a filter.
+
+    Places grow by one from word to word; texts that share an id have places far apart.
+    """
+    schema = pa.schema([(id_name, pa.int64()), ("window", pa.int64()), ("place", pa.int64()), ("slots", pa.list_(pa.string()))])
 
     def find(batches):
         wanted = BitFilter(FILTER_BITS, known.value) if known else None
@@ -110,21 +120,72 @@ def _windows(texts: DataFrame, id_name: str, known=None) -> DataFrame:
                     windows = ngram_hashes(hashes)
                     hits = np.flatnonzero(wanted.holds(windows)) if wanted else np.arange(len(windows))
                     data = text.encode() if len(hits) else b""
-                    yield from {(key, int(windows[k].view(np.int64)), _slots(data, places, hashes, k)) for k in hits}
+                    base = zlib.crc32(data) >> 1 << 32
+                    yield from ((key, int(windows[k].view(np.int64)), base + int(k), _slots(data, places, hashes, k)) for k in hits)
 
         yield from batches_of(rows(), schema)
 
-    return texts.mapInArrow(find, f"{id_name} long, window long, slots array<string>")
+    return texts.mapInArrow(find, f"{id_name} long, window long, place long, slots array<string>")
+
+
+def _agreement(held: Iterable[tuple]) -> float:
+    """The part of the slot values that stand for the item's values consistently; 1 without slots."""
+    votes = Counter(pair for _, theirs, ours in held for pair in zip(theirs, ours))
+    most: dict[str, int] = {}
+    for (value, _), n in votes.items():
+        most[value] = max(n, most.get(value, 0))
+    return sum(most.values()) / votes.total() if votes else 1.0
+
+
+def _copies(hits: Iterable[tuple[int, dict[int, tuple]]]) -> Iterator[list[tuple]]:
+    """Splits a document's hits, in the order of their places, where the item starts over.
+
+    A hit has the places of the item that it may stand for.  The one that goes on from the
+    last hit word by word comes first, then the next one ahead, as after words put in or left out.
+    """
+    copy: list[tuple] = []
+    at = last = 0
+    for place, choices in hits:
+        following = last + place - at
+        if not copy or following not in choices:
+            following = min((k for k in choices if k > last), default=-1) if copy else -1
+        if following < 0:
+            if copy:
+                yield copy
+            copy, following = [], min(choices)
+        copy.append(choices[following])
+        at, last = place, following
+    if copy:
+        yield copy
+
+
+def _best_copy(hits: Iterable[tuple[int, dict[int, tuple]]], n_windows: int, min_share: float) -> tuple[float, float] | None:
+    """(share, agreement) of the copy that fits best, or of all hits together, as where sentences changed places."""
+    together: set[tuple] = set()
+
+    def seen():
+        for place, choices in hits:
+            together.update(choices.values())
+            yield place, choices
+
+    def fits():
+        for held in (*_copies(seen()), together):
+            share = len({window for window, _, _ in held}) / n_windows
+            if share >= min_share and (agreement := _agreement(held)) >= min_share:
+                yield agreement, share
+
+    agreement, share = max(fits(), default=(0.0, 0.0))
+    return (share, agreement) if share else None
 
 
 def leaked_items(docs: DataFrame, items: DataFrame, id_column: str = "doc_id", text_column: str = "text", item_column: str = "item_id", item_text_column: str = "text", min_share: float = MIN_SHARE) -> DataFrame:
     """Benchmark items found in documents: (doc_id, item_id, share, agreement).
 
-    `share` is the part of the item's windows that the document holds and `agreement` the
-    part of its slot values that stand for the item's values consistently (1 without slots);
-    both are at least `min_share`.  Items of fewer than five words have no window and are not
-    searched.  Null texts and rows without an id take no part; of items or documents that
-    repeat an id, the windows count together.
+    `share` is the part of the item's windows that one copy in the document holds and
+    `agreement` the part of its slot values that stand for the item's values consistently (1
+    without slots); both are at least `min_share`.  The best copy counts.  Items of fewer than
+    five words have no window and are not searched.  Null texts and rows without an id take no
+    part; of items or documents that repeat an id, the windows count together.
     """
     questions = items.where(F.col(item_column).isNotNull()).select(F.col(item_column).cast("long").alias("item_id"), F.col(item_text_column).alias("text"))
     known, _ = seen_filters(questions.select("text"), template_windows, FILTER_BITS)
@@ -135,15 +196,26 @@ def leaked_items(docs: DataFrame, items: DataFrame, id_column: str = "doc_id", t
     sizes = wanted.groupBy("item_id").agg(F.countDistinct("window").alias("n_windows"))
     held = hits.select("doc_id", "window").distinct().join(wanted.select("item_id", "window").distinct(), "window")
     held = held.groupBy("doc_id", "item_id").agg(F.count("*").alias("n_held")).join(sizes, "item_id")
-    found = materialize(held.withColumn("share", F.col("n_held") / F.col("n_windows")).where(F.col("share") >= min_share).select("doc_id", "item_id", "share"))
-
-    theirs = wanted.where("size(slots) > 0").withColumnRenamed("slots", "item_slots")
-    filled = hits.where("size(slots) > 0").join(found, "doc_id").join(theirs, ["item_id", "window"])
-    filled = filled.select("doc_id", "item_id", F.explode(F.arrays_zip("item_slots", "slots")).alias("slot"))
-    votes = filled.groupBy("doc_id", "item_id", "slot.item_slots", "slot.slots").count()
-    best = votes.groupBy("doc_id", "item_id", "item_slots").agg(F.max("count").alias("most"), F.sum("count").alias("all"))
-    agreed = best.groupBy("doc_id", "item_id").agg((F.sum("most") / F.sum("all")).alias("agreement"))
-    return found.join(agreed, ["doc_id", "item_id"], "left").fillna(1.0, ["agreement"]).where(F.col("agreement") >= min_share)
+    found = materialize(held.where(F.col("n_held") / F.col("n_windows") >= min_share).select("doc_id", "item_id", "n_windows"))
+
+    theirs = wanted.groupBy("item_id", "window").agg(F.collect_list(F.struct("place", "slots")).alias("choices"))
+    filled = hits.join(found, "doc_id").join(theirs, ["item_id", "window"]).select("doc_id", "item_id", "n_windows", "place", "window", "slots", "choices")
+    schema = pa.schema([("doc_id", pa.int64()), ("item_id", pa.int64()), ("share", pa.float64()), ("agreement", pa.float64())])
+
+    def judge(batches):
+        def choices(rows):
+            for place, same in groupby(rows, itemgetter(3)):
+                yield place, {c["place"]: (window, tuple(c["slots"]), tuple(slots)) for *_, window, slots, options in same for c in options}
+
+        def rows():
+            for (doc_id, item_id, n_windows), group in sorted_groups(batches, 3):
+                if best := _best_copy(choices(group), n_windows, min_share):
+                    yield doc_id, item_id, *best
+
+        yield from batches_of(rows(), schema)
+
+    keys = ["doc_id", "item_id"]
+    return filled.repartition(*keys).sortWithinPartitions(*keys, "place").mapInArrow(judge, "doc_id long, item_id long, share double, agreement double")
 
 
 def without_leaks(docs: DataFrame, items: DataFrame, id_column: str = "doc_id") -> DataFrame:

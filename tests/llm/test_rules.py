@@ -30,6 +30,14 @@ def test_changed_questions_are_found_if_consistent(spark):
     assert {r["doc_id"] for r in kept.collect()} == {3, 4, 5, 6, 7, None} and kept.columns == ["doc_id", "text", "leaking_id"]
 
 
+def test_each_copy_of_a_question_is_judged_alone(spark):
+    longer = CHANGED.replace("every day", "every single day")
+    docs = spark.createDataFrame([(1, f"{QUESTION} {CHANGED}"), (2, f"{longer} {QUESTION}"), (3, f"{MIXED_UP} {MIXED_UP}"), (4, f"{MIXED_UP} {longer}"), (5, QUESTION), (5, CHANGED)], "doc_id long, text string")
+    items = spark.createDataFrame([(10, QUESTION), (11, CHANGED)], "item_id long, text string")
+    found = {(r["doc_id"], r["item_id"]) for r in decontamination.leaked_items(docs, items).collect()}
+    assert {(1, 10), (1, 11), (2, 10), (4, 10), (5, 10), (5, 11)} <= found and (3, 10) not in found
+
+
 def test_licences_come_from_the_file_or_the_nearest_directory(spark):
     files = [
         (1, "a/LICENSE", "Licensed under the Apache License, Version 2.0."),
