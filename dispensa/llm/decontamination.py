@@ -3,7 +3,9 @@
 Texts are turned into templates: numbers, names and units become typed placeholders.  An
 item's windows of five template words are joined with those of the documents by hash.  A
 document that holds most of an item's windows is a leak if its values fill the item's slots
-consistently, that is, if one value of the item always stands as the same value there.  Each
+consistently, that is, if one value of the item always stands as the same value there.  Names
+are told by capitals, which depend on case and on the words before; so windows are also
+compared with their names as plain words, and one of the two forms is enough.  Each
 copy of an item is judged on its own, since a document may hold several with other values.
 """
 
@@ -69,30 +71,31 @@ _UNIT_HASHES = np.concatenate([_hashes(data, _places(data)) for data in map(byte
 _UNIT_ENDS = np.isin(np.arange(1 << 16), _UNIT_HASHES & np.uint64(0xFFFF))
 
 
-def template(text: str | None) -> tuple[np.ndarray, np.ndarray]:
-    """Where the words of a text start, and the hashes of its template.
+def template(text: str | None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Where the words of a text start, and the hashes of its template, with names as placeholders and as plain words.
 
     A word with a digit is a number.  A capitalised word is a name unless it starts a sentence.
     """
     data = bytes_of(text)
     places = _places(data)
     if not len(places):
-        return places, np.zeros(0, np.uint64)
+        return places, np.zeros(0, np.uint64), np.zeros(0, np.uint64)
     hashes = _hashes(data, places)
     kinds = np.bitwise_or.reduceat(_KINDS[data], places)
     units = np.flatnonzero(_UNIT_ENDS[hashes & np.uint64(0xFFFF)])
     hashes[units[np.isin(hashes[units], _UNIT_HASHES)]] = _UNIT
     capitals = np.flatnonzero(_KINDS[data[places]] == _CAPITAL)
     inside = (kinds[capitals - 1] & _END == 0) & (capitals > 0)
-    hashes[capitals[inside & (kinds[capitals] & _SMALL > 0)]] = _NAME
     hashes[kinds & _DIGIT > 0] = _NUMBER
-    return places, hashes
+    named = hashes.copy()
+    named[capitals[inside & (kinds[capitals] & (_SMALL | _DIGIT) == _SMALL)]] = _NAME
+    return places, named, hashes
 
 
 def template_windows(text: str | None) -> np.ndarray:
-    """Hashes of all windows of five template words; a shorter text has none."""
-    hashes = template(text)[1]
-    return ngram_hashes(hashes) if len(hashes) >= NGRAM else np.zeros(0, np.uint64)
+    """Hashes of all windows of five template words in both forms; a shorter text has none."""
+    _, *forms = template(text)
+    return np.unique([ngram_hashes(hashes) for hashes in forms]) if len(forms[0]) >= NGRAM else np.zeros(0, np.uint64)
 
 
 def _slots(data: bytes, places: np.ndarray, hashes: np.ndarray, at: int) -> tuple[str, ...]:
@@ -102,11 +105,12 @@ def _slots(data: bytes, places: np.ndarray, hashes: np.ndarray, at: int) -> tupl
 
 
 def _windows(texts: DataFrame, id_name: str, known=None) -> DataFrame:
-    """(id, window, place, slots) for each window of the texts, or only for those in a filter.
+    """(id, window, named, place, slots) for each window of the texts, or only for those in a filter.
 
-    Places grow by one from word to word; texts that share an id have places far apart.
+    A window with names has two rows, one for each form; `named` is its hash with names as
+    placeholders in both.  Places grow by one from word to word; texts that share an id have places far apart.
     """
-    schema = pa.schema([(id_name, pa.int64()), ("window", pa.int64()), ("place", pa.int64()), ("slots", pa.list_(pa.string()))])
+    schema = pa.schema([(id_name, pa.int64()), ("window", pa.int64()), ("named", pa.int64()), ("place", pa.int64()), ("slots", pa.list_(pa.string()))])
 
     def find(batches):
         wanted = BitFilter(FILTER_BITS, known.value) if known else None
@@ -114,18 +118,21 @@ def _windows(texts: DataFrame, id_name: str, known=None) -> DataFrame:
         def rows():
             for batch in batches:
                 for key, text in rows_of(batch):
-                    places, hashes = template(text)
+                    places, *forms = template(text)
                     if len(places) < NGRAM:
                         continue
-                    windows = ngram_hashes(hashes)
-                    hits = np.flatnonzero(wanted.holds(windows)) if wanted else np.arange(len(windows))
-                    data = text.encode() if len(hits) else b""
-                    base = zlib.crc32(data) >> 1 << 32
-                    yield from ((key, int(windows[k].view(np.int64)), base + int(k), _slots(data, places, hashes, k)) for k in hits)
+                    named, plain = (ngram_hashes(hashes) for hashes in forms)
+                    base = None
+                    for hashes, windows, new in ((forms[0], named, np.ones(len(named), bool)), (forms[1], plain, plain != named)):
+                        hits = np.flatnonzero(new & wanted.holds(windows) if wanted else new)
+                        if len(hits) and base is None:
+                            data = text.encode()
+                            base = zlib.crc32(data) >> 1 << 32
+                        yield from ((key, int(windows[k].view(np.int64)), int(named[k].view(np.int64)), base + int(k), _slots(data, places, hashes, k)) for k in hits)
 
         yield from batches_of(rows(), schema)
 
-    return texts.mapInArrow(find, f"{id_name} long, window long, place long, slots array<string>")
+    return texts.mapInArrow(find, f"{id_name} long, window long, named long, place long, slots array<string>")
 
 
 def _agreement(held: Iterable[tuple]) -> float:
@@ -193,19 +200,21 @@ def leaked_items(docs: DataFrame, items: DataFrame, id_column: str = "doc_id", t
     texts = docs.where(F.col(id_column).isNotNull()).select(F.col(id_column).cast("long").alias("doc_id"), F.col(text_column).alias("text"))
     hits = materialize(_windows(texts, "doc_id", known))
 
-    sizes = wanted.groupBy("item_id").agg(F.countDistinct("window").alias("n_windows"))
-    held = hits.select("doc_id", "window").distinct().join(wanted.select("item_id", "window").distinct(), "window")
-    held = held.groupBy("doc_id", "item_id").agg(F.count("*").alias("n_held")).join(sizes, "item_id")
+    sizes = wanted.groupBy("item_id").agg(F.countDistinct("named").alias("n_windows"))
+    held = hits.select("doc_id", "window").distinct().join(wanted.select("item_id", "window", "named").distinct(), "window")
+    held = held.groupBy("doc_id", "item_id").agg(F.countDistinct("named").alias("n_held")).join(sizes, "item_id")
     found = materialize(held.where(F.col("n_held") / F.col("n_windows") >= min_share).select("doc_id", "item_id", "n_windows"))
 
-    theirs = wanted.groupBy("item_id", "window").agg(F.collect_list(F.struct("place", "slots")).alias("choices"))
-    filled = hits.join(found, "doc_id").join(theirs, ["item_id", "window"]).select("doc_id", "item_id", "n_windows", "place", "window", "slots", "choices")
+    theirs = wanted.groupBy("item_id", "window").agg(F.collect_list(F.struct("place", "named", "slots")).alias("choices"))
+    filled = hits.join(found, "doc_id").join(theirs, ["item_id", "window"]).select("doc_id", "item_id", "n_windows", "place", "slots", "choices")
     schema = pa.schema([("doc_id", pa.int64()), ("item_id", pa.int64()), ("share", pa.float64()), ("agreement", pa.float64())])
 
     def judge(batches):
         def choices(rows):
             for place, same in groupby(rows, itemgetter(3)):
-                yield place, {c["place"]: (window, tuple(c["slots"]), tuple(slots)) for *_, window, slots, options in same for c in options}
+                # Of two forms the one with more slots, where names count too, stays.
+                forms = sorted(((slots, options) for *_, slots, options in same), key=lambda form: len(form[0]))
+                yield place, {c["place"]: (c["named"], tuple(c["slots"]), tuple(slots)) for slots, options in forms for c in options}
 
         def rows():
             for (doc_id, item_id, n_windows), group in sorted_groups(batches, 3):

@@ -23,11 +23,11 @@ def test_changed_questions_are_found_if_consistent(spark):
     )
     items = spark.createDataFrame([(10, QUESTION), (11, "too short"), (12, None), (None, QUESTION)], "item_id long, text string")
     found = {(r["doc_id"], r["item_id"]): r for r in decontamination.leaked_items(docs, items).collect()}
-    assert set(found) == {(1, 10), (2, 10), (8, 10)}
+    assert set(found) == {(1, 10), (2, 10), (7, 10), (8, 10)}
     assert found[1, 10]["share"] == found[1, 10]["agreement"] == 1
     assert decontamination.leaked_items(docs.where("false"), items).count() == decontamination.leaked_items(docs, items.where("false")).count() == 0
     kept = decontamination.without_leaks(docs.withColumnRenamed("text", "text").selectExpr("*", "1 AS leaking_id"), items)
-    assert {r["doc_id"] for r in kept.collect()} == {3, 4, 5, 6, 7, None} and kept.columns == ["doc_id", "text", "leaking_id"]
+    assert {r["doc_id"] for r in kept.collect()} == {3, 4, 5, 6, None} and kept.columns == ["doc_id", "text", "leaking_id"]
 
 
 def test_each_copy_of_a_question_is_judged_alone(spark):
@@ -38,6 +38,15 @@ def test_each_copy_of_a_question_is_judged_alone(spark):
     assert {(1, 10), (1, 11), (2, 10), (4, 10), (5, 10), (5, 11)} <= found and (3, 10) not in found
 
 
+def test_questions_are_found_in_any_case_and_after_any_words(spark):
+    short = "What is the capital of France?"
+    texts = [f"Question: {short}", short.upper(), f"A heading\n{short.lower()}", "Question: What is the capital city of France?", QUESTION.upper(), QUESTION.lower().replace("12 rolls", "13 rolls")]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    items = spark.createDataFrame([(10, short), (11, QUESTION)], "item_id long, text string")
+    found = {(r["doc_id"], r["item_id"]) for r in decontamination.leaked_items(docs, items).collect()}
+    assert found == {(0, 10), (1, 10), (2, 10), (4, 11), (5, 11)}
+
+
 def test_licences_come_from_the_file_or_the_nearest_directory(spark):
     files = [
         (1, "a/LICENSE", "Licensed under the Apache License, Version 2.0."),
