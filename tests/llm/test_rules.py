@@ -66,6 +66,25 @@ def test_licences_come_from_the_file_or_the_nearest_directory(spark):
     assert licenses.scan_licenses(spark.createDataFrame([], schema), "file_id").count() == 0
 
 
+def test_wrapped_headers_and_whole_licence_files_are_found(spark):
+    # Standard headers and licence texts around made-up code.
+    mpl = "/* This Source Code Form is subject to the terms of the Mozilla Public\n * License, v. 2.0. If a copy of the MPL was not distributed with this\n * file, You can obtain one at https://mozilla.org/MPL/2.0/. */\n"
+    gpl = """# Copyright (C) 2020 Some Body
+#
+# This program is free software: you can redistribute it and/or modify
+# it under the terms of the GNU General Public License as published by
+# the Free Software Foundation, either version {} of the License, or
+# (at your option) any later version.
+"""
+    code = "".join(f"value_{k} = compute_{k}(other_{k})\n" for k in range(200))
+    full = {path.stem: path.read_text() for path in licenses.TEXTS.glob("*.txt")}
+    files = [("MPL-2.0", "m.c", mpl + code), ("GPL-3.0", "g3.py", gpl.format(3) + code), ("GPL-2.0", "g2.py", gpl.format(2) + code), (None, "none.py", "# No permission is needed.\n" + code)]
+    files += [(name, f"{name}/LICENSE", text) for name, text in full.items()]
+    rows = [(k, path, text) for k, (_, path, text) in enumerate(files)]
+    got = {r["file_id"]: r["license"] for r in licenses.scan_licenses(spark.createDataFrame(rows, "file_id long, path string, text string"), "file_id").collect()}
+    assert [got[k] for k in range(len(files))] == [name for name, *_ in files]
+
+
 def least_cost(roles) -> int:
     """The cheapest repair by trying every new role for every turn and every way to join turns."""
     best = 10**9
