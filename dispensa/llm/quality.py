@@ -132,7 +132,8 @@ def train(docs: DataFrame, text_column: str = "text", training_docs: int = TRAIN
     """Scorer weights for this corpus.
 
     The trust in the heuristics comes from the votes on all documents; the scorer is fitted
-    on about `training_docs` of them, whatever the size of the corpus.
+    on about `training_docs` of them, whatever the size of the corpus.  All columns of `docs`
+    count in the draw: with an id among them, copies of a text are drawn one by one.
     """
 
     @F.pandas_udf("array<int>")
@@ -168,15 +169,15 @@ def quality(text: Column, weights: np.ndarray) -> Column:
     return score(text)
 
 
-def good_documents(docs: DataFrame, text_column: str = "text", least: float = 0.5) -> DataFrame:
+def good_documents(docs: DataFrame, text_column: str = "text", least: float = 0.5, id_column: str = "doc_id") -> DataFrame:
     """The documents that the classifier keeps, unchanged."""
     name = unused_name(docs, "quality")
-    scored = docs.withColumn(name, quality(F.col(text_column), train(docs.select(text_column), text_column)))
+    scored = docs.withColumn(name, quality(F.col(text_column), train(docs.select(id_column, text_column), text_column)))
     return scored.where(F.col(name) >= least).drop(name)
 
 
 def judged_documents(spark: SparkSession, folder: str, least: float = 0.5) -> DataFrame:
     """Every corpus document's quality and whether it is kept."""
     docs = spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "text")
-    scored = docs.select("doc_id", quality(F.col("text"), train(docs.select("text"))).alias("quality"))
+    scored = docs.select("doc_id", quality(F.col("text"), train(docs)).alias("quality"))
     return scored.withColumn("keep", F.col("quality") >= least)

@@ -144,3 +144,12 @@ def test_few_vectors_have_few_matches(spark):
     vectors = spark.createDataFrame([(0, [1.0]), (1, [2.0])], "vec_id long, embedding array<float>")
     assert [tuple(r) for r in top_k.top_k(vectors, F.col("vec_id") == 0).collect()] == [(0, 1, 1, 256 * 512)]
     assert top_k.top_k(vectors.where("false"), F.col("vec_id") == 0).count() == 0
+
+
+def test_copies_of_a_text_are_drawn_one_by_one(spark, monkeypatch, tmp_path):
+    drawn = []
+    monkeypatch.setattr(quality, "fit_scorer", lambda rows, good: drawn.append(len(rows)) or np.zeros(quality.FEATURES + 1, np.float32))
+    spark.range(20_000).selectExpr("id AS doc_id", "'The same few words in every document.' AS text").write.parquet(f"{tmp_path}/documents.parquet")
+    quality.good_documents(spark.read.parquet(f"{tmp_path}/documents.parquet"))
+    quality.judged_documents(spark, str(tmp_path))
+    assert len(drawn) == 2 and all(abs(n - quality.TRAINING_DOCS) < 500 for n in drawn)
