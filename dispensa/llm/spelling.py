@@ -29,10 +29,12 @@ RATIO = 10
 #: Words that the coarse trees are drawn from, and words that each of their leaves is meant to hold.
 SAMPLE = 20_000
 LEAF_WORDS = 20_000
-_FINE_LEAF = 48
+_FINE_LEAF = 32
 _PAIRED = 4096
-_HELD = 200_000
+_HELD = 100_000
 _LETTERS = 32
+_MOST = 100
+_EVERYWHERE = np.zeros(_LETTERS, np.int8), np.full(_LETTERS, _MOST, np.int8)
 
 #: Where each letter is counted: a to z apart, letters with accents in six groups.
 _PLACES = np.arange(256) % 6 + 26
@@ -52,8 +54,8 @@ class Box:
     def reached(self, counts: np.ndarray, rows: np.ndarray, reach: int) -> Iterator[tuple[Box, np.ndarray]]:
         """The leaves within `reach` of any of the `rows` of `counts`, each with the rows that reach it."""
         asked = counts[rows]
-        apart = np.maximum(self.low - asked, 0) + np.maximum(asked - self.high, 0)
-        rows = rows[apart.sum(1) <= reach]
+        apart = np.abs(asked - np.clip(asked, self.low, self.high))
+        rows = rows[apart.sum(1, dtype=np.int16) <= reach]
         if len(rows) and not self.halves:
             yield self, rows
         elif len(rows):
@@ -85,14 +87,15 @@ def tree(counts: np.ndarray, leaf_size: int, whole_space: bool = False) -> Box:
         leaves += 1
         return Box(low, high, members, leaf=leaves - 1)
 
-    return grow(np.arange(len(counts)), np.zeros(_LETTERS, np.int64), np.full(_LETTERS, 2**31))
+    return grow(np.arange(len(counts)), *_EVERYWHERE)
 
 
 def letter_counts(words: list[bytes]) -> np.ndarray:
-    """How often each word has each letter; words are in Latin-1."""
+    """How often each word, in Latin-1, has each letter; up to 100 times, which brings no two words further apart."""
     letters = np.frombuffer(b"".join(words), np.uint8)
     of_word = np.repeat(np.arange(len(words)), [len(word) for word in words])
-    return np.bincount(of_word * _LETTERS + _PLACES[letters], minlength=len(words) * _LETTERS).reshape(-1, _LETTERS)
+    counts = np.bincount(of_word * _LETTERS + _PLACES[letters], minlength=len(words) * _LETTERS)
+    return np.minimum(counts, _MOST).astype(np.int8).reshape(-1, _LETTERS)
 
 
 def one_edit(short: np.ndarray, long: np.ndarray) -> np.ndarray:
@@ -141,20 +144,20 @@ def word_counts(texts: DataFrame, min_length: int = MIN_LENGTH) -> DataFrame:
         def rows():
             seen: Counter[str] = Counter()
             for batch in batches:
-                for (text,) in rows_of(batch):
-                    seen.update(long_run.findall((text or "").encode().lower().decode()))
+                for text in batch.column(0):
+                    seen.update(long_run.findall((text.as_py() or "").encode().lower().decode()))
                     if len(seen) > _HELD:
                         yield from seen.items()
                         seen.clear()
             yield from seen.items()
 
-        yield from batches_of(rows(), schema, 50_000)
+        yield from batches_of(rows(), schema)
 
     return texts.mapInArrow(count, "word string, n long").groupBy("word").agg(F.sum("n").alias("n"))
 
 
 #: The tree of a length that the sample does not have.
-_EVERYTHING = Box(np.zeros(_LETTERS, np.int64), np.full(_LETTERS, 2**31), np.arange(0))
+_EVERYTHING = Box(*_EVERYWHERE, np.arange(0))
 
 
 def _coarse_trees(words: DataFrame) -> dict[int, Box]:
@@ -207,7 +210,7 @@ def nearest_forms(words: DataFrame, ratio: int = RATIO) -> DataFrame:
                             for k in near[(home[near] != box.leaf) | (other != length)]:
                                 yield other, box.leaf, True, *group[k]
 
-        yield from batches_of(rows(), dealt_schema, 50_000)
+        yield from batches_of(rows(), dealt_schema)
 
     found_schema = pa.schema([("word", pa.string()), ("n", pa.int64()), ("n_near", pa.int64()), ("form", pa.string()), ("form_n", pa.int64())])
 
