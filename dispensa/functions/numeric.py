@@ -24,8 +24,12 @@ def change_percent(current: Column, prior: Column) -> Column:
 
 
 def round_half_up(value: Column, places: int) -> Column:
-    """Round half away from zero; applied once, to the final unrounded value."""
-    return F.round(value, places)
+    """Round half away from zero; applied once, to the final unrounded value.
+
+    The binary noise of sums goes first.  It depends on the order in which rows were added, and
+    would send a value half-way between two steps now up and now down.
+    """
+    return F.round(F.round(value, places + 5), places)
 
 
 def row_total(columns) -> Column:

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from dispensa.functions.dates import month_full_name, weekday_name, weekday_number
-from dispensa.functions.numeric import percent, ratio, row_total
+from dispensa.functions.numeric import percent, ratio, row_total, round_half_up
 from dispensa.operators import analytics, reshape
 from dispensa.schema import MEASURES
 from dispensa.session import materialize
@@ -60,10 +60,10 @@ def trend_line_data(fact: DataFrame, window: int = 3, drop_partial: bool = True)
         avg = avg.where(~partial)
     return avg.select(
         "month",
-        F.round("units", 1).alias("units"),
-        F.round("_avg", 1).alias("moving_avg_3m"),
+        round_half_up(F.col("units"), 1).alias("units"),
+        round_half_up(F.col("_avg"), 1).alias("moving_avg_3m"),
         (F.col("month") == F.max("month").over(_every())).alias("is_last"),
-        F.max(F.round("units", 1)).over(_every()).alias("max_units"),
+        F.max(round_half_up(F.col("units"), 1)).over(_every()).alias("max_units"),
     )
 
 

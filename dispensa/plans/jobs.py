@@ -174,7 +174,7 @@ def rollup_daily_to_monthly(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _clean_job(spark: SparkSession, folder: str, grain: str) -> DataFrame:
-    root = output_folder(spark, "cleaned")
+    root = _run_folder(spark, "cleaned")
     return publish.clean_and_write(feed(spark, folder), grain, root)
 
 
@@ -209,7 +209,7 @@ def cleaning_report(spark: SparkSession, folder: str) -> DataFrame:
 def quarantine_bad_dates(spark: SparkSession, folder: str) -> DataFrame:
     f = feed(spark, folder)
     lines = _union([cleaning.quarantine(f.raw(g), GRAINS[g]) for g in GRAIN_ORDER])
-    return publish.write_parquet(lines, output_folder(spark, "quarantine"))
+    return publish.write_parquet(lines, _run_folder(spark, "quarantine"))
 
 
 def conflicting_versions_report(spark: SparkSession, folder: str) -> DataFrame:
@@ -373,16 +373,38 @@ def publish_tables(spark: SparkSession, folder: str) -> DataFrame:
     return publish.publish_tables(feed(spark, folder), output_folder(spark, "published"))
 
 
-def table_profile(spark: SparkSession, folder: str) -> DataFrame:
-    root = output_folder(spark, "published")
-    publish.publish_tables(feed(spark, folder), root)
-    return publish.table_profile(publish.read_published(spark, root))
+def _published(spark: SparkSession, folder: str, published: str | None) -> str:
+    """Where tables lie: `published` by an earlier job, or published now from the feed in `folder`."""
+    if published is None:
+        published = _run_folder(spark, "published")
+        publish.publish_tables(feed(spark, folder), published)
+    return published
 
 
-def run_named_query(spark: SparkSession, folder: str, name: str = "top_categories") -> DataFrame:
-    root = output_folder(spark, "published")
-    publish.publish_tables(feed(spark, folder), root)
-    return publish.run_named_query(publish.read_published(spark, root), name)
+def table_profile(spark: SparkSession, folder: str, published: str | None = None) -> DataFrame:
+    """Rows, columns and dates of the tables in `published`, or of those published now."""
+    return publish.table_profile(spark, _published(spark, folder, published))
+
+
+def run_named_query(spark: SparkSession, folder: str, name: str = "top_categories", published: str | None = None) -> DataFrame:
+    """One analysis by name over the tables in `published`, or over those published now."""
+    tables = publish.read_published(spark, _published(spark, folder, published))
+    return publish.run_named_query(publish.summarised(tables), name)
+
+
+def compare_published_versions(spark: SparkSession, folder: str, before: str = "2020-01-01") -> DataFrame:
+    """Publish the files received `before` a day, then all of them, and list what the second version adds.
+
+    Files without an arrival time count only the second time.  Both versions stay readable.
+    """
+    whole, root = feed(spark, folder), _run_folder(spark, "published")
+    early = whole.export_files.where(F.col("received_at") < F.lit(before).cast("timestamp_ntz")).select("source_file")
+    frames = {GRAINS[g].raw_table: whole.raw(g).join(early, "source_file", "left_semi") for g in GRAIN_ORDER}
+    publish.publish_tables(Feed(spark, folder, frames), root)
+    publish.publish_tables(whole, root)
+    publication = publish.Publication(spark, root)
+    latest = publication.latest()
+    return checks.added_facts(*(publication.tables(version)["sales_long"] for version in (latest - 1, latest)))
 
 
 def csv_export_cleaned(spark: SparkSession, folder: str) -> DataFrame:
@@ -411,7 +433,8 @@ def incremental_daily_ingest(spark: SparkSession, folder: str, batches: int = 4,
     incremental.DailyIngest(spark, root).run(raw, files, per_batch, max_batches=2)
     resumed = incremental.DailyIngest(spark, root)
     resumed.run(raw, files, per_batch)
-    return resumed.table()
+    table = resumed.table()
+    return cleaning.clean_exports(raw, files, "daily") if table is None else table  # no lines, no files
 
 
 def merge_exports_into_fact(spark: SparkSession, folder: str) -> DataFrame:
@@ -426,6 +449,8 @@ def merge_exports_into_fact(spark: SparkSession, folder: str) -> DataFrame:
     per_batch = max(1, -(-(n_files - (n_files * 2) // 5) // 2))
     merge.merge(raw, files, per_batch)
     ledger = merge.log.ledger()
+    if ledger is None:  # no lines, no files
+        return reshape.wide_to_long(cleaning.clean_exports(raw, files, "daily"))
     last = ledger.agg(F.max("batch_id")).first()[0]
     merge.merge_batch(raw, files, per_batch, only_files=ledger.where(F.col("batch_id") == last))
     return merge.fact()
@@ -437,8 +462,7 @@ def scheduled_refresh(spark: SparkSession, folder: str, state: str | None = None
     Without `state` the tables start anew in a folder of their own.
     """
     state = state or _run_folder(spark, "refreshed")
-    while refresh.PublishedFeed(spark, state).refresh(feed(spark, folder)):
-        pass
+    refresh.PublishedFeed(spark, state).catch_up(feed(spark, folder))
     return refresh.PublishedFeed(spark, state).history()
 
 
@@ -482,11 +506,9 @@ WHERE s.units > 0 GROUP BY d.drug_name, s.year
 """
 
 
-def query_published_tables(spark: SparkSession, folder: str, question: str = REACH_BY_YEAR) -> DataFrame:
-    """Publish the tables once, then answer SQL text or a named analysis from where they lie."""
-    root = _run_folder(spark, "published")
-    publish.publish_tables(feed(spark, folder), root)
-    return publish.ask(spark, root, question)
+def query_published_tables(spark: SparkSession, folder: str, question: str = REACH_BY_YEAR, published: str | None = None) -> DataFrame:
+    """Answer SQL text or a named analysis from the tables in `published`, or from those published now."""
+    return publish.ask(spark, _published(spark, folder, published), question)
 
 
 def publish_landed_exports(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,8 +1,9 @@
 """Publishing: write cleaned grains, the long fact and the lookup, then serve queries on them.
 
-Every writer replaces earlier output and returns what it wrote, read back from
-storage, so later steps start from the written table (cutting the lineage back to
-the raw lines) and survive the loss of the executors that computed it.
+Every writer returns what it wrote, read back from storage, so later steps start from the
+written table (cutting the lineage back to the raw lines) and survive the loss of the
+executors that computed it.  Published tables are kept in versions, so tables that someone
+reads are never overwritten.
 """
 
 from __future__ import annotations
@@ -16,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from dispensa.operators import analytics, cleaning, corrections, reports, reshape, star
+from dispensa.plans.versions import Publication
 from dispensa.schema import GRAIN_ORDER, GRAINS, MEASURES
 from dispensa.sources.csv import read_csv, write_csv
 from dispensa.sources.landing import read_collected_csv
@@ -34,15 +36,14 @@ def write_parquet(df: DataFrame, path: str, partition_by: tuple[str, ...] = ())
 
 
 def write_fact(fact: DataFrame, path: str) -> DataFrame:
-    """Write the long fact partitioned by year, each file sorted by date and code.
+    """Write the long fact partitioned by year, with each file covering a short span of days.
 
-    A REBALANCE by year lets adaptive execution cut the data into evenly sized
-    tasks (a busy year is split, small ones are merged) without the sampling pass
-    a range partitioning needs; each task writes one year's files, sorted so that
-    Parquet row-group statistics skip by date and code.
+    Tasks take ranges of date, code and outlet, so a busy day is split and a filter by date
+    opens few files.  Within a file rows lie by code, so a filter by code skips the pages of
+    other codes.
     """
-    laid_out = fact.hint("rebalance", "year").sortWithinPartitions("year", "date", "atc_code", "outlet_id")
-    return write_parquet(laid_out, path, ("year",)).select(*fact.columns)
+    ranged = fact.repartitionByRange("date", "atc_code", "outlet_id")
+    return write_parquet(ranged.sortWithinPartitions("year", "atc_code", "date", "outlet_id"), path, ("year",)).select(*fact.columns)
 
 
 def run_together(tasks: dict[str, Callable[[], DataFrame]]) -> dict[str, DataFrame]:
@@ -86,45 +87,66 @@ def clean_and_write(feed: Feed, grain: str, root: str) -> DataFrame:
 
 
 def build_sales_long(daily: DataFrame, root: str) -> DataFrame:
-    """Melt cleaned daily rows into the long fact and replace the published fact table."""
-    return write_fact(reshape.wide_to_long(daily), f"{root}/sales_long")
+    """Melt cleaned daily rows into the long fact and put it, with its summary, in force as the published one."""
+    publication = Publication(daily.sparkSession, root)
+    folder = publication.new_folder()
+    target = f"{publication.root}/{folder}"
+    tables = write_fact_and_summary(daily, f"{target}/sales_long", f"{target}/{SUMMARY}")
+    publication.commit(folder, tables)
+    return tables["sales_long"]
+
+
+def write_fact_and_summary(daily: DataFrame, fact_path: str, summary_path: str) -> dict[str, DataFrame]:
+    """Write the long fact of cleaned daily rows and its units by day."""
+    fact = write_fact(reshape.wide_to_long(daily), fact_path)
+    return {"sales_long": fact, SUMMARY: write_parquet(units_by_day(fact), summary_path)}
 
 
 def publish_category_dimension(dim: DataFrame, root: str) -> DataFrame:
-    """Check the lookup's codes, then replace the published dimension table."""
-    return write_parquet(star.checked_dimension(dim), f"{root}/dim_drug")
+    """Check the lookup's codes, then put it in force as the published dimension table."""
+    publication = Publication(dim.sparkSession, root)
+    folder = publication.new_folder()
+    table = write_parquet(star.checked_dimension(dim), f"{publication.root}/{folder}/dim_drug")
+    publication.commit(folder, {"dim_drug": table})
+    return table
 
 
 PUBLISHED = ("sales_hourly", "sales_daily", "sales_weekly", "sales_monthly", "sales_long", "dim_drug")
 
+#: Units per day and category, from which the named analyses are answered.
+SUMMARY = "units_by_day"
+
+
+def units_by_day(fact: DataFrame) -> DataFrame:
+    """The fact summed over all outlets: date, atc_code, units, year and month."""
+    return fact.groupBy("date", "atc_code", "year", "month").agg(F.sum("units").alias("units")).select("date", "atc_code", "units", "year", "month")
+
 
 def publish_tables(feed: Feed, root: str) -> DataFrame:
-    """Replace the six published tables and register each as a temporary view.
+    """Publish a new version of the six tables and register each as a temporary view.
 
-    Returns one row per table with its row count, counted on the written table.
+    The version comes into force once all tables are written.  Returns one row per table with
+    its row count.
     """
-    tasks = {GRAINS[g].cleaned_table: (lambda g=g: clean_and_write(feed, g, root)) for g in GRAIN_ORDER}
-    tasks["dim_drug"] = lambda: publish_category_dimension(feed.categories, root)
+    publication = Publication(feed.spark, root)
+    folder = publication.new_folder()
+    target = f"{publication.root}/{folder}"
+    tasks = {GRAINS[g].cleaned_table: (lambda g=g: clean_and_write(feed, g, target)) for g in GRAIN_ORDER}
+    tasks["dim_drug"] = lambda: write_parquet(star.checked_dimension(feed.categories), f"{target}/dim_drug")
     tables = run_together(tasks)
-    tables["sales_long"] = build_sales_long(tables["sales_daily"], root)
-    tables = {name: tables[name] for name in PUBLISHED}
-    for name, df in tables.items():
-        df.createOrReplaceTempView(name)
-    counted = [df.select(F.lit(name).alias("table_name"), F.count(F.lit(1)).alias("rows"))
-               for name, df in tables.items()]
-    out = counted[0]
-    for part in counted[1:]:
-        out = out.unionByName(part)
-    return out.select("table_name", F.col("rows").cast("bigint"))
+    tables |= write_fact_and_summary(tables["sales_daily"], f"{target}/sales_long", f"{target}/{SUMMARY}")
+    version = publication.commit(folder, tables)
+    for name in PUBLISHED:
+        tables[name].createOrReplaceTempView(name)
+    return publication.log(version).where(F.col("table_name").isin(*PUBLISHED)).select("table_name", F.col("row_count").alias("rows"))
 
 
 def read_published(spark: SparkSession, root: str) -> dict[str, DataFrame]:
-    """The published tables, read from `root`."""
-    out = {name: spark.read.parquet(f"{root}/{name}") for name in PUBLISHED}
-    out["sales_long"] = out["sales_long"].select(
-        "outlet_id", "date", "atc_code", "units", F.col("year").cast("int"), "month"
-    )
-    return out
+    """The tables of the latest complete version in `root`."""
+    tables = Publication(spark, root).tables()
+    if not tables:
+        raise FileNotFoundError(f"no published tables in {root}")
+    return tables
 
 
 def grain_totals(tables: dict[str, DataFrame], measures=MEASURES) -> DataFrame:
@@ -159,29 +181,10 @@ def publish_corrected_fact(raw: DataFrame, files: DataFrame, root: str) -> DataF
     return corrections.changed_figures(cleaning.clean_exports(raw, files, "daily"), corrected)
 
 
-def table_profile(tables: dict[str, DataFrame]) -> DataFrame:
-    """Rows, columns and date range of each published table (hourly dates cut to the day)."""
-    parts = []
-    for name, df in tables.items():
-        has_date = "date" in df.columns
-        day = F.to_date(F.col("date")) if has_date else F.lit(None).cast("date")
-        parts.append(
-            df.agg(
-                F.count(F.lit(1)).cast("bigint").alias("row_count"),
-                F.min(day).alias("first_date"),
-                F.max(day).alias("last_date"),
-            ).select(
-                F.lit(name).alias("table_name"),
-                "row_count",
-                F.lit(len(df.columns)).cast("int").alias("column_count"),
-                "first_date",
-                "last_date",
-            )
-        )
-    out = parts[0]
-    for part in parts[1:]:
-        out = out.unionByName(part)
-    return out
+def table_profile(spark: SparkSession, root: str) -> DataFrame:
+    """Rows, columns and date range of each published table, as noted when it was written."""
+    log = Publication(spark, root).log().where(F.col("table_name").isin(*PUBLISHED))
+    return log.select("table_name", "row_count", "column_count", "first_date", "last_date")
 
 
 def csv_export_cleaned(feed: Feed, root: str) -> DataFrame:
@@ -212,24 +215,21 @@ def star_schema_export(fact: DataFrame, dim: DataFrame, root: str, calendar: Dat
     return counts_frame(spark, counts)
 
 
-def _fact_and_dim(tables: dict[str, DataFrame]) -> tuple[DataFrame, DataFrame]:
-    return tables["sales_long"], tables["dim_drug"]
-
-
-# Analyses served by name over the published tables, for text and chart consumers.
-NAMED_QUERIES: dict[str, Callable[[dict[str, DataFrame]], DataFrame]] = {
-    "top_categories": lambda t: analytics.top_categories(*_fact_and_dim(t)),
-    "monthly_trend": lambda t: analytics.monthly_trend(t["sales_long"]),
-    "yoy_growth": lambda t: analytics.yoy_growth(*_fact_and_dim(t)),
-    "moving_average": lambda t: analytics.moving_average(t["sales_long"]),
-    "category_bar_data": lambda t: reports.category_bar_data(*_fact_and_dim(t)),
-    "trend_line_data": lambda t: reports.trend_line_data(t["sales_long"]),
-    "yoy_heatmap_data": lambda t: reports.yoy_heatmap_data(*_fact_and_dim(t), _years_after_first(t["sales_long"])),
+# Analyses served by name, for text and chart consumers.  All of them sum units over outlets,
+# so the fact's summary by day answers them as well as the fact itself.
+NAMED_QUERIES: dict[str, Callable[[DataFrame, DataFrame], DataFrame]] = {
+    "top_categories": analytics.top_categories,
+    "monthly_trend": lambda units, dim: analytics.monthly_trend(units),
+    "yoy_growth": analytics.yoy_growth,
+    "moving_average": lambda units, dim: analytics.moving_average(units),
+    "category_bar_data": reports.category_bar_data,
+    "trend_line_data": lambda units, dim: reports.trend_line_data(units),
+    "yoy_heatmap_data": lambda units, dim: reports.yoy_heatmap_data(units, dim, _years_after_first(units)),
 }
 
 
 def _years_after_first(fact: DataFrame) -> list[int]:
-    """The years that can have a year before; read from the table's year partitions."""
+    """The years that can have a year before."""
     first, last = fact.agg(F.min("year"), F.max("year")).first()
     return [] if first is None else list(range(first + 1, last + 1))
 
@@ -242,16 +242,21 @@ def ask(spark: SparkSession, root: str, question: str) -> DataFrame:
     """
     tables = read_published(spark, root)
     if question in NAMED_QUERIES:
-        return run_named_query(tables, question)
+        return run_named_query(summarised(tables), question)
     for name, table in tables.items():
         table.createOrReplaceTempView(name)
     return spark.sql(question)
 
 
 def run_named_query(tables: dict[str, DataFrame], name: str) -> DataFrame:
-    """Run one named analysis over the published tables."""
+    """Run one named analysis over the `sales_long` and `dim_drug` of `tables`."""
     try:
         build = NAMED_QUERIES[name]
     except KeyError:
         raise KeyError(f"unknown query {name!r}; known: {sorted(NAMED_QUERIES)}") from None
-    return build(tables)
+    return build(tables["sales_long"], tables["dim_drug"])
+
+
+def summarised(tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
+    """The tables with the fact's summary in its place, for named analyses."""
+    return {**tables, "sales_long": tables[SUMMARY]}

@@ -11,9 +11,8 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from dispensa.operators import reshape
 from dispensa.plans.incremental import DailyIngest, landed_files, read_or_none
-from dispensa.plans.publish import run_together, write_fact
+from dispensa.plans.publish import SUMMARY, run_together, units_by_day, write_fact_and_summary
 from dispensa.schema import FACT_COLUMNS, GRAIN_ORDER, GRAINS
 from dispensa.sources.tables import Feed
 
@@ -21,20 +20,25 @@ HISTORY = "run_year int, grain string, files long, lines long, quarantined long,
 
 
 class _DailyWithFact(DailyIngest):
-    """Daily lines whose new rows also go to the long fact, before their files count as taken."""
-
-    @property
-    def fact_path(self) -> str:
-        return f"{self.root}/sales_long"
+    """Daily lines whose new rows also go to the long fact and its summary, before their files count as taken."""
 
     def after_write(self, batch_id: int) -> None:
         rows = read_or_none(self.spark, f"{self.table_path}/batch_id={batch_id}")
         if rows is not None:
-            write_fact(reshape.wide_to_long(rows, self.measures), f"{self.fact_path}/batch_id={batch_id}")
+            write_fact_and_summary(rows, *(f"{self.root}/{name}/batch_id={batch_id}" for name in ("sales_long", SUMMARY)))
+
+    def _facts(self, name: str) -> DataFrame | None:
+        rows = read_or_none(self.spark, f"{self.root}/{name}")
+        return None if rows is None else self.log.committed(rows)
 
     def fact(self) -> DataFrame | None:
-        rows = read_or_none(self.spark, self.fact_path)
-        return None if rows is None else self.log.committed(rows).select(*FACT_COLUMNS)
+        rows = self._facts("sales_long")
+        return None if rows is None else rows.select(*FACT_COLUMNS)
+
+    def units_by_day(self) -> DataFrame | None:
+        """The fact's summary: every run adds its own units, whatever the size of the fact."""
+        rows = self._facts(SUMMARY)
+        return None if rows is None else units_by_day(rows)
 
 
 class PublishedFeed:
@@ -45,15 +49,16 @@ class PublishedFeed:
         self.daily = _DailyWithFact(spark, f"{root}/daily")
         self.grains = {g: self.daily if g == "daily" else DailyIngest(spark, f"{root}/{g}", g) for g in GRAIN_ORDER}
 
-    def refresh(self, feed: Feed) -> bool:
+    def refresh(self, feed: Feed, landed: dict[str, DataFrame] | None = None) -> bool:
         """Add the new files of the earliest year in which any came in; False if there are none.
 
         Files without an arrival time come last, in a run of their own.  Keys that are
-        published already keep their values.
+        published already keep their values.  `landed` lists each grain's files, if the caller
+        has them already.
         """
         pending = {}
         for grain, ingest in self.grains.items():
-            files = landed_files(feed.raw(grain), feed.export_files)
+            files = landed_files(feed.raw(grain), feed.export_files) if landed is None else landed[grain]
             pending[grain] = ingest.log.pending(files).select(F.year("received_at").alias("run_year"), "source_file", "lines").cache()
         years = reduce(DataFrame.union, (files.select("run_year") for files in pending.values())).distinct()
         first = years.orderBy(F.col("run_year").asc_nulls_last()).first()
@@ -64,9 +69,17 @@ class PublishedFeed:
             files.unpersist()
         return first is not None
 
+    def catch_up(self, feed: Feed) -> None:
+        """Refresh until no file is new, a run per year; the files are listed once."""
+        landed = {g: landed_files(feed.raw(g), feed.export_files).cache() for g in GRAIN_ORDER}
+        while self.refresh(feed, landed):
+            pass
+        for files in landed.values():
+            files.unpersist()
+
     def tables(self) -> dict[str, DataFrame]:
         """The published tables by name; a table that has no rows yet is left out."""
-        found = {GRAINS[g].cleaned_table: ingest.table() for g, ingest in self.grains.items()} | {"sales_long": self.daily.fact()}
+        found = {GRAINS[g].cleaned_table: ingest.table() for g, ingest in self.grains.items()} | {"sales_long": self.daily.fact(), SUMMARY: self.daily.units_by_day()}
         return {name: table for name, table in found.items() if table is not None}
 
     def history(self) -> DataFrame:

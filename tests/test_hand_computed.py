@@ -81,7 +81,7 @@ def test_returns_and_weekdays_per_category(spark):
 def test_published_tables_are_profiled_and_exported(spark, feed, scratch):
     publish.publish_tables(feed, f"{scratch}/tables")
     tables = publish.read_published(spark, f"{scratch}/tables")
-    profile = {r["table_name"]: tuple(r)[1:] for r in publish.table_profile(tables).collect()}
+    profile = {r["table_name"]: tuple(r)[1:] for r in publish.table_profile(spark, f"{scratch}/tables").collect()}
     assert profile["sales_hourly"] == (4, 18, DAY("2014-01-06"), DAY("2014-01-12"))
     assert profile["sales_daily"] == (3, 17, DAY("2014-01-06"), DAY("2014-01-08"))
     assert profile["sales_long"] == (30, 6, DAY("2014-01-06"), DAY("2014-01-08")) and profile["dim_drug"] == (2, 3, None, None)

@@ -38,6 +38,7 @@ WRITERS = {
     "publish_tables", "publish_category_dimension", "build_sales_long", "csv_export_cleaned",
     "star_schema_export", "incremental_daily_ingest", "merge_exports_into_fact", "quarantine_bad_dates",
     "table_profile", "run_named_query", "query_published_tables", "scheduled_refresh",
+    "publish_landed_exports", "publish_corrected_fact", "compare_published_versions",
 }
 
 

@@ -36,7 +36,7 @@ def test_checked_dimension_rejects_repeats_and_keeps_earlier_output(spark, scrat
         publish.publish_category_dimension(bad, scratch)
     with pytest.raises(ValueError):
         star.checked_dimension(b.dim(spark, [(None, "Nobody", "G1")]))
-    assert spark.read.parquet(f"{scratch}/dim_drug").count() == 2
+    assert publish.read_published(spark, scratch)["dim_drug"].count() == 2
 
 
 def test_fact_write_is_partitioned_by_year_and_exact(spark, scratch):
