@@ -217,3 +217,11 @@ def conflicting_versions(raw: DataFrame, files: DataFrame, grain: Grain | str, m
             F.col("n_lines").cast("bigint").alias("n_lines"),
         )
     )
+
+
+def kept_lines(raw: DataFrame, files: DataFrame, grain: Grain | str, measures=MEASURES) -> DataFrame:
+    """The line that cleaning keeps per (outlet_id, date), with its measures as they were sent."""
+    grain = GRAINS[grain] if isinstance(grain, str) else grain
+    lines = parse_lines(raw, grain).where(F.col("period").isNotNull()).join(arrivals(files), "source_file", "left")
+    kept = first_lines(lines.select("outlet_id", "period", *measures, "source_file", "line_no", "received_at"))
+    return kept.select("outlet_id", F.col("period").alias("date"), *measures)

@@ -24,15 +24,18 @@ from dispensa.operators import (
     feed_checks,
     forecast,
     measures,
+    monthly_models,
     outlets,
     reorder,
     reports,
     reshape,
     star,
+    stockouts,
 )
-from dispensa.plans import incremental, publish, refresh
-from dispensa.schema import GRAIN_ORDER, GRAINS
+from dispensa.plans import incremental, plain_ingest, publish, refresh, rollups
+from dispensa.schema import GRAIN_ORDER, GRAINS, MEASURES
 from dispensa.session import output_folder
+from dispensa.sources.plain import landed_plain_files
 from dispensa.sources.tables import Feed
 
 
@@ -542,3 +545,43 @@ def yoy_change_drivers(spark: SparkSession, folder: str) -> DataFrame:
 def forecast_backtest(spark: SparkSession, folder: str, months: int = 6) -> DataFrame:
     """The forecast of the latest known months, made without them, beside their sales."""
     return forecast.backtest(fact(spark, folder), months)
+
+
+def ingest_plain_files(spark: SparkSession, folder: str, landing: str | None = None) -> DataFrame:
+    """Clean plain CSV exports of all grains: from the `landing` folder, or from the table of files that the feed holds."""
+    f = feed(spark, folder)
+    files = f.table("plain_files") if landing is None else landed_plain_files(spark, landing, f.export_files)
+    return plain_ingest.publish_plain_files(files, _run_folder(spark, "plain"))
+
+
+def refresh_rollups(spark: SparkSession, folder: str, state: str | None = None) -> DataFrame:
+    """Bring the weekly and monthly tables in `state` up to date, a run per year in which files came in; list all changes.
+
+    Without `state` the tables start anew in a folder of their own.
+    """
+    f = feed(spark, folder)
+    return rollups.refresh_rollups(spark, state or _run_folder(spark, "rollups"), f.raw("daily"), f.export_files)
+
+
+def season_trend_split(spark: SparkSession, folder: str) -> DataFrame:
+    """Each category's monthly units as trend, season and rest."""
+    return monthly_models.season_trend_split(fact(spark, folder))
+
+
+def decline_onsets(spark: SparkSession, folder: str) -> DataFrame:
+    """Months from which each category grows or shrinks at a new yearly rate."""
+    return monthly_models.decline_onsets(fact(spark, folder))
+
+
+def late_month_estimates(spark: SparkSession, folder: str) -> DataFrame:
+    """Final units expected while a month's files still arrive, replayed for past months."""
+    f = feed(spark, folder)
+    days = cleaning.clean_with_provenance(f.raw("daily"), f.export_files, "daily")
+    facts = days.select("date", "received_at", *MEASURES).unpivot(["date", "received_at"], list(MEASURES), "atc_code", "units")
+    return monthly_models.late_month_estimates(facts)
+
+
+def suspected_stockouts(spark: SparkSession, folder: str) -> DataFrame:
+    """Days on which an outlet sold nothing of a category that it usually sells, and the units that this cost."""
+    f = feed(spark, folder)
+    return stockouts.suspected_stockouts(cleaning.kept_lines(f.raw("daily"), f.export_files, "daily"))

@@ -39,6 +39,7 @@ WRITERS = {
     "star_schema_export", "incremental_daily_ingest", "merge_exports_into_fact", "quarantine_bad_dates",
     "table_profile", "run_named_query", "query_published_tables", "scheduled_refresh",
     "publish_landed_exports", "publish_corrected_fact", "compare_published_versions",
+    "ingest_plain_files", "refresh_rollups",
 }
 
 
