@@ -9,6 +9,7 @@ form a small matrix, and the matrices of a conversation tell where each segment
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterable
 
 import numpy as np
@@ -26,6 +27,9 @@ MERGE, INSERT, RELABEL = 2, 3, 4
 #: Turn numbers in one segment.
 SEGMENT = 1024
 _NEVER = 10**9
+_MARK = re.compile(r"<(\\*)\|")
+#: States in the order in which they are preferred at equal cost: a single unknown turn is a user's.
+_PREFERRED = [0, 2, 3, 1]
 
 
 def _steps() -> dict[str | None, list[list[tuple[int, int, tuple[int, ...]]]]]:
@@ -81,7 +85,7 @@ def repair(roles: list[str | None], start: int = 0, end: int | None = None) -> l
                     after[new], came[new] = costs[state] + cost, (state, between, new == state and not between)
         costs = after
         back.append(came)
-    state = min(range(4), key=costs.__getitem__) if end is None else end
+    state = min(_PREFERRED, key=costs.__getitem__) if end is None else end
     out = []
     for came in reversed(back):
         before, between, merged = came[state]
@@ -90,12 +94,20 @@ def repair(roles: list[str | None], start: int = 0, end: int | None = None) -> l
     return out[::-1]
 
 
+def escaped(text: str | None) -> str:
+    """The text with a backslash in whatever looks like a mark, so that it can't end its turn or begin another.
+
+    Taking one backslash out of each `<\\|` gives the text back.
+    """
+    return _MARK.sub(r"<\\\1|", text or "")
+
+
 def render(text: str | None, role: int, merged: bool, inserted: tuple[int, ...], first: bool) -> str:
     """What one turn adds to the rendered chat; the next turn, or the end of the chat, closes it."""
     if merged:
-        return f"\n\n{text or ''}"
+        return f"\n\n{escaped(text)}"
     opened = "".join(f"<|{ROLES[r - 1]}|>\n<|end|>\n" for r in inserted)
-    return f"{'' if first else '<|end|>\n'}{opened}<|{ROLES[role - 1]}|>\n{text or ''}"
+    return f"{'' if first else '<|end|>\n'}{opened}<|{ROLES[role - 1]}|>\n{escaped(text)}"
 
 
 def repaired_chats(turns: DataFrame, id_column: str = "conv_id", turn_column: str = "turn", role_column: str = "role", text_column: str = "text") -> DataFrame:
@@ -105,7 +117,8 @@ def repaired_chats(turns: DataFrame, id_column: str = "conv_id", turn_column: st
     chats of a conversation's segments, joined in order, are the whole; only one of more than
     1,024 turn numbers has more than one.  Turns go by number, null first, and those of equal
     numbers by role and text.  A role other than system, user or assistant, or none, gets the
-    role that fits best.  A null text is empty.  Turns without a conversation are left out.
+    role that fits best.  A null text is empty, and
+    a text's own marks are escaped.  Turns without a conversation are left out.
     """
     sorted_turns = turns.where(F.col(id_column).isNotNull()).select(
         F.col(id_column).alias("conv_id"),
@@ -135,7 +148,7 @@ def repaired_chats(turns: DataFrame, id_column: str = "conv_id", turn_column: st
                     total = reach[:, None] + costs
                     back.append(total.argmin(0))
                     reach = total.min(0)
-                state = int(reach.argmin())
+                state = min(_PREFERRED, key=reach.__getitem__)
                 for (segment, _), came in zip(reversed(segments), reversed(back)):
                     yield conv_id, segment, int(came[state]), state
                     state = int(came[state])

@@ -27,6 +27,8 @@ STATEMENTS = (
     ("LGPL-3.0", "Licensed under the GNU Lesser General Public License, version 3"),
     ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, version 2.0"),
     ("BSD-3-Clause", "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met"),
+    ("BSD-3-Clause", "Released under the BSD 3-Clause License"),
+    ("BSD-2-Clause", "Released under the BSD 2-Clause License"),
     ("CC-BY-4.0", "Licensed under CC BY 4.0"),
     ("CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0"),
     ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0"),
@@ -67,6 +69,9 @@ _COMMENT = r"^\s*([#*;%]|//|--|$)"
 _GAP = r"\n[^\p{L}\p{N}]*\n"
 #: A passage tells more than a line, such as of licences that share a sentence; it comes later in the alphabet, so it wins.
 LINE, PASSAGE = "line", "passage"
+#: An SPDX tag names the licences outright, so it comes last in the alphabet.
+TAG = "tag"
+_TAG = r"SPDX-License-Identifier:[ \t]*([\w.+()-]+(?:[ \t]+(?:AND|OR|WITH)[ \t]+[\w.+()-]+)*)"
 
 
 def _terms(text):
@@ -123,20 +128,24 @@ def scan_licenses(files: DataFrame, id_column: str, path_column: str = "path", t
     """Each file's licence: adds `license`, `cosine` and `license_from` to its id and path.
 
     `license_from` is "file" for a statement in the file itself and otherwise the directory
-    whose licence file holds it; without either all three are null.  The best match of a
-    file or directory counts, passages before lines, then the last name in the alphabet.  Null and empty texts have
+    whose licence file holds it; without either all three are null.  An SPDX tag gives its whole
+    expression, such as `MIT OR Apache-2.0`, without `-only` and `-or-later`.  The best match of a
+    file or directory counts, SPDX tags before passages before lines, then the last name in the alphabet.  Null and empty texts have
     no statements; a file with a null path inherits nothing; rows that repeat an id are one file.
     """
     own = files.select(F.col(id_column).alias("file_id"), F.col(path_column).alias("path"), F.col(text_column).alias("text"))
     name, directory = F.regexp_extract("path", r"([^/]*)$", 1), F.regexp_replace("path", r"/?[^/]*$", "")
     speaking = own.where(F.col("text").rlike(SPEAKS_OF_LICENCE)).withColumn("text", F.regexp_replace("text", r"^\s+", ""))
+    named = F.regexp_replace(F.regexp_extract("text", _TAG, 1), r"-(only|or-later)\b|\+", "")
+    tagged = speaking.select("file_id", "path", F.lit(TAG).alias("kind"), F.lit(1.0).alias("cosine"), named.alias("license")).where("license <> ''")
     lines = F.transform(F.split("text", "\n"), lambda text: F.struct(F.lit(LINE).alias("kind"), F.trim(text).alias("text")))
     passages = F.transform(_passages(F.col("text"), F.coalesce(name, F.lit(""))), lambda text: F.struct(F.lit(PASSAGE).alias("kind"), F.trim(text).alias("text")))
     parts = F.concat(lines, passages)
     said = speaking.select("file_id", "path", F.explode(F.array_distinct(F.filter(parts, lambda part: part["text"].rlike(SPEAKS_OF_LICENCE)))).alias("part"))
     said = materialize(said.select("file_id", "path", "part.kind", F.md5("part.text").alias("key"), _terms(F.col("part.text")).alias("terms")))
     scores = statement_scores(materialize(said.groupBy("kind", "key", "terms").agg(F.count("*").alias("n_files")))).where(F.col("cosine") >= min_cosine)
-    stated = materialize(said.join(scores, ["kind", "key"]).groupBy("file_id", "path").agg(F.max(F.struct("kind", "cosine", "license")).alias("own")))
+    compared = said.join(scores, ["kind", "key"]).select("file_id", "path", "kind", "cosine", "license")
+    stated = materialize(compared.union(tagged).groupBy("file_id", "path").agg(F.max(F.struct("kind", "cosine", "license")).alias("own")))
 
     granted = stated.where(name.rlike(LICENCE_FILE)).groupBy(directory.alias("above")).agg(F.max("own").alias("passed_on"))
     directories = own.select(directory.alias("directory")).where("directory IS NOT NULL").distinct()

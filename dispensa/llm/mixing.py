@@ -19,6 +19,8 @@ from dispensa.session import materialize
 
 MAX_REPEATS = 3
 WEIGHTS = (1.0, 2.0, 3.0)
+#: Words that a knapsack fits at most when documents are given back.
+WIDEST = 4_000_000
 #: Slices of the seeded order within one length, so that no task ranks all documents of a common length.
 SLICES = 4096
 
@@ -49,30 +51,15 @@ def source_targets(sizes: DataFrame, weights: tuple[float, ...] = WEIGHTS, max_r
     return levels.withColumn("target", F.least("limit", F.col("weight") * reached)).select("source", "source_size", "weight", "target")
 
 
-def fit_lengths(lengths: np.ndarray, counts: np.ndarray, budget: int) -> np.ndarray:
-    """How many documents of each length to take so that their words come closest to `budget`.
-
-    `lengths` are distinct and positive.  Proportional shares are rounded so that each
-    length makes up for what the longer ones left; the remaining words are fitted exactly, as
-    far as the documents allow, by a bounded knapsack over the documents not yet taken.
-    """
-    take, taken, passed = np.zeros(len(lengths), np.int64), 0, 0
-    total = int(lengths @ counts)
-    if budget <= 0 or not total:
-        return take
-    if budget >= total:
-        return counts.astype(np.int64)
-    longest_first = [(int(k), int(lengths[k]), int(counts[k])) for k in np.argsort(-lengths)]
-    for k, length, count in longest_first:
-        passed += length * count
-        take[k] = min(count, max(0, (budget * passed // total - taken) // length))
-        taken += int(take[k]) * length
+def _closest(lengths: np.ndarray, counts: np.ndarray, gap: int) -> np.ndarray:
+    """How many of `counts` documents of each length to take so that their words come closest to `gap`."""
+    take = np.zeros(len(lengths), np.int64)
     # The reachable sums are the bits of one integer; each bundle keeps those that it was the first to reach.
-    gap = budget - taken
     width = (1 << (2 * gap + 1)) - 1
     reached, bundles = 1, []
-    for k, length, count in reversed(longest_first):
-        left, bundle = min(count - int(take[k]), 2 * gap // length), 1
+    for k in np.argsort(lengths).tolist():
+        length = int(lengths[k])
+        left, bundle = min(int(counts[k]), 2 * gap // length), 1
         while left > 0 and not reached >> gap & 1:
             bundle = min(bundle, left)
             new = (reached << bundle * length) & width & ~reached
@@ -87,6 +74,43 @@ def fit_lengths(lengths: np.ndarray, counts: np.ndarray, budget: int) -> np.ndar
     return take
 
 
+def fit_lengths(lengths: np.ndarray, counts: np.ndarray, budget: int) -> np.ndarray:
+    """How many documents of each length to take so that their words come closest to `budget`.
+
+    `lengths` are distinct and positive.  Proportional shares are rounded so that each
+    length makes up for what the longer ones left; a bounded knapsack over the documents not
+    taken fits the remaining words.  Where it can't fit them exactly, each length gives back a
+    few of its documents, then more of them, for the knapsack to choose anew.  In the end it
+    chooses freely, unless it would have to look at sums beyond `WIDEST`.
+    """
+    take, taken, passed = np.zeros(len(lengths), np.int64), 0, 0
+    total = int(lengths @ counts)
+    if budget <= 0 or not total:
+        return take
+    if budget >= total:
+        return counts.astype(np.int64)
+    for k in np.argsort(-lengths).tolist():
+        length, count = int(lengths[k]), int(counts[k])
+        passed += length * count
+        take[k] = min(count, max(0, (budget * passed // total - taken) // length))
+        taken += int(take[k]) * length
+    # All sums are multiples of this, so nothing comes closer than the nearest multiple.
+    step = int(np.gcd.reduce(lengths))
+    least = min(budget % step, -budget % step)
+    best, off, given_back = take, budget + 1, 0
+    while True:
+        kept = np.maximum(take - given_back, 0)
+        gap = budget - int(kept @ lengths)
+        if given_back and gap > WIDEST:
+            return best
+        fitted = kept + _closest(lengths, counts - kept, gap)
+        if (now := abs(int(fitted @ lengths) - budget)) < off:
+            best, off = fitted, now
+        if off <= least or not kept.any():
+            return best
+        given_back = max(1, 4 * given_back)
+
+
 def _fit_source(histogram: pd.DataFrame) -> pd.DataFrame:
     take = fit_lengths(histogram["size"].to_numpy(), histogram["n_docs"].to_numpy(), int(histogram["budget"].iloc[0]))
     return histogram[["source_no", "size"]].assign(n_extra=take)

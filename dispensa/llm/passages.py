@@ -12,7 +12,7 @@ from __future__ import annotations
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from dispensa.llm.frames import rows_of, stored, unused_name
@@ -31,8 +31,8 @@ FILTER_BITS = 1 << 28
 CUT_MASK = np.uint64(3)
 
 
-def chunks(text: str | None) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Start, end (bytes of the UTF-8 text), number of words and digest of each chunk.
+def chunks(text: str | None) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Start, end (bytes of the UTF-8 text), number of words, words since the last cut by content, and digest of each chunk.
 
     The gear hash doubles with each word and adds the word's own hash.  A chunk ends where
     the last two bits are zero, after four words on average; these bits depend on two words
@@ -42,33 +42,38 @@ def chunks(text: str | None) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.nda
     data = bytes_of(text)
     starts, words = word_starts(data), word_hashes(text)
     if not len(starts):
-        return starts, starts, starts, words
+        return starts, starts, starts, starts, words
     gear = words + (np.r_[np.uint64(0), words[:-1]] << np.uint64(1))
     first = np.flatnonzero(np.r_[True, (gear[:-1] & CUT_MASK) == 0])
+    cuts = first
     pieces = -(-np.diff(first, append=len(starts)) // MAX_CHUNK)
     first = np.repeat(first, pieces) + MAX_CHUNK * (np.arange(pieces.sum()) - np.repeat(np.cumsum(pieces) - pieces, pieces))
     ends = np.flatnonzero(~BLANK[data] & np.r_[BLANK[data[1:]], True]) + 1
     after = np.r_[first[1:], len(starts)]
-    return starts[first], ends[after - 1], after - first, polynomial_hashes(words, first)
+    return starts[first], ends[after - 1], after - first, after - np.repeat(cuts, pieces), polynomial_hashes(words, first)
 
 
 def spans(text: str | None) -> dict[str, np.ndarray]:
     """Every `SPAN` chunks in a row: where they start and end, the places of the first and last word, and the digest.
 
-    `before` and `after` are the words by which a passage may go on in the next chunks
-    without covering them; at either end of the text there are none.
+    `before` and `after` are the words by which a passage may go on in the next chunks, though
+    those differ between documents; at either end of the text there are none.  The cut after
+    a passage's first word depends on the word before, so all words since the last cut, and one
+    more, may belong to it.
     """
-    starts, ends, words, digests = chunks(text)
+    starts, ends, words, since_cut, digests = chunks(text)
     n = max(0, len(starts) - SPAN + 1)
     past = np.cumsum(words)
-    rest = np.concatenate(([0], words - 1, [0]))
+    further = words - 1
+    further[-1:] += 1  # the text ends here, and so may the passage
+    further = np.append(further, 0)
     return {
         "start": starts[:n],
         "end": ends[len(ends) - n :],
         "word": (past - words)[:n],
         "last_word": past[len(past) - n :],
-        "before": rest[:n],
-        "after": rest[len(rest) - n :],
+        "before": np.minimum(np.concatenate(([0], since_cut + 1))[:n], (past - words)[:n]),
+        "after": further[len(further) - n :],
         "digest": ngram_hashes(digests, SPAN) if n else digests[:0],
     }
 
@@ -84,34 +89,56 @@ def _in_long_runs(held: np.ndarray, found: dict[str, np.ndarray], min_covered: i
     return at[np.repeat(covered >= min_covered, last - first + 1)]
 
 
+def _edges(words: np.ndarray, at: np.ndarray, found: dict[str, np.ndarray]) -> tuple[pa.Array, pa.Array]:
+    """Hashes of the words around each run of spans, nearest first: those before its first span and after its last; null elsewhere."""
+    apart = np.diff(at) > 1
+    sides = []
+    for edge, start, step, room in ((np.r_[True, apart], found["word"] - 1, -1, found["before"]), (np.r_[apart, True], found["last_word"], 1, found["after"])):
+        near = [words[np.arange(n) * step + first] if on else None for on, first, n in zip(edge, start[at], room[at])]
+        sides.append(pa.array(near, pa.list_(pa.int32())))
+    return tuple(sides)
+
+
+def _alike(own: str, other: str) -> Column:
+    """How many words the two lists share from their start; null if either is null."""
+    apart = F.array_position(F.zip_with(own, other, lambda a, b: a.eqNullSafe(b)), False)
+    return F.when(apart == 0, F.size(own)).otherwise(apart - 1)
+
+
 def repeated_passages(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", min_words: int = MIN_WORDS, filter_bits: int = FILTER_BITS) -> DataFrame:
     """Passages that a document of a smaller id holds too: (doc_id, start, end, n_words, first_id).
 
     `start` and `end` are places in the UTF-8 text.  A passage is reported as far as whole
     chunks cover it, so a few words at either end may be missing, and `n_words` counts the
-    covered ones.  Shared passages of `min_words` words or more are found; those that can't
-    be that long, given the chunks around them, are not reported.  `first_id` is the first
+    covered ones.  Shared passages of `min_words` words or more are found, but for about one in a
+    thousand of 50 words and three in a hundred of 30, which lack three whole chunks.  Shorter ones aren't reported where two places share them; where
+    more do, the chunks around them only bound their length, so a few may be.  `first_id` is the first
     document that holds the passage's beginning.  Empty and null texts and rows without an id
     have no passages; rows that repeat an id are one document.
     """
+    min_covered = MIN_COVERED * min_words // MIN_WORDS
     texts = docs.where(F.col(id_column).isNotNull()).select(F.col(id_column).alias("doc_id"), F.col(text_column).alias("text"))
     _, twice = seen_filters(texts.select("text"), lambda text: np.unique(spans(text)["digest"]), filter_bits)
     places = ("start", "end", "word", "last_word", "before", "after")
-    schema = pa.schema([("doc_id", pa.int64()), ("span", pa.int32()), *((name, pa.int32()) for name in places), ("digest", pa.int64())])
+    schema = pa.schema([("doc_id", pa.int64()), ("span", pa.int32()), *((name, pa.int32()) for name in places), ("digest", pa.int64()), ("words_before", pa.list_(pa.int32())), ("words_after", pa.list_(pa.int32()))])
 
     def suspects(batches):
         seen = BitFilter(filter_bits, twice.value)
         for batch in batches:
             for doc_id, text in rows_of(batch):
                 found = spans(text)
-                at = _in_long_runs(seen.holds(found["digest"]), found, MIN_COVERED)
+                at = _in_long_runs(seen.holds(found["digest"]), found, min_covered)
                 if len(at):
-                    columns = (np.full(len(at), doc_id), at, *(found[name][at] for name in places), found["digest"][at].view(np.int64))
-                    yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(columns, schema)], schema=schema)
+                    columns = (np.full(len(at), doc_id), at, *(found[name][at] for name in places), found["digest"][at].view(np.int64), *_edges(word_hashes(text).astype(np.uint32).view(np.int32), at, found))
+                    yield pa.RecordBatch.from_arrays([c if isinstance(c, pa.Array) else pa.array(c, f.type) for c, f in zip(columns, schema)], schema=schema)
 
-    suspected = stored(texts.mapInArrow(suspects, "doc_id long, span int, " + ", ".join(f"{name} int" for name in places) + ", digest long"))
-    first = suspected.groupBy("digest").agg(F.min("doc_id").alias("first_id"), F.max("doc_id").alias("last_id")).where("first_id < last_id")
+    suspected = stored(texts.mapInArrow(suspects, "doc_id long, span int, " + ", ".join(f"{name} int" for name in places) + ", digest long, words_before array<int>, words_after array<int>"))
+    # Where just two places hold a digest, their words tell how far the passage goes on.
+    room = [F.when(F.count("*") == 2, F.min_by(f"words_{side}", "doc_id")).alias(f"first_{side}") for side in ("before", "after")]
+    first = suspected.groupBy("digest").agg(F.min("doc_id").alias("first_id"), F.max("doc_id").alias("last_id"), *room).where("first_id < last_id")
     repeated = suspected.join(stored(first.drop("last_id")), "digest").where("doc_id <> first_id").dropDuplicates(["doc_id", "span"])
+    for side in ("before", "after"):
+        repeated = repeated.withColumn(side, F.coalesce(_alike(f"words_{side}", f"first_{side}"), side))
     run = F.col("span") - F.row_number().over(Window.partitionBy("doc_id").orderBy("span"))
     passages = repeated.withColumn("run", run).groupBy("doc_id", "run").agg(
         F.min("start").alias("start"),
@@ -120,7 +147,7 @@ def repeated_passages(docs: DataFrame, id_column: str = "doc_id", text_column: s
         (F.min_by("before", "span") + F.max_by("after", "span")).alias("around"),
         F.min_by("first_id", "span").alias("first_id"),
     )
-    long_enough = (F.col("n_words") >= MIN_COVERED) & (F.col("n_words") + F.col("around") >= min_words)
+    long_enough = (F.col("n_words") >= min_covered) & (F.col("n_words") + F.col("around") >= min_words)
     return passages.where(long_enough).select("doc_id", "start", "end", "n_words", "first_id")
 
 

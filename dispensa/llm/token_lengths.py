@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import base64
 import os
+import re
 from collections import Counter
 from functools import lru_cache
 
@@ -21,16 +22,33 @@ from dispensa.session import materialize
 
 #: How the byte-pair vocabularies split a text before they merge bytes.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+ONE_PIECE = r"(?s).+"
+LONG_BLANK = re.compile(r"[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]{10000,}")
 VOCABULARY = "byte_bpe_50k.tiktoken"
 #: Lengths that are summed in one window partition.
 SPAN = 4096
 
 
-@lru_cache(maxsize=2)
-def encoder(vocabulary: bytes) -> tiktoken.Encoding:
+@lru_cache(maxsize=4)
+def encoder(vocabulary: bytes, split: str = SPLIT) -> tiktoken.Encoding:
     """The tokenizer of a vocabulary file: a base64 token and its rank per line."""
     ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, vocabulary.splitlines())}
-    return tiktoken.Encoding("corpus", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
+    return tiktoken.Encoding("corpus", pat_str=split, mergeable_ranks=ranks, special_tokens={})
+
+
+def n_tokens(text: str, vocabulary: bytes) -> int:
+    """The text's number of tokens.
+
+    `SPLIT` makes one piece of a run of white space, less its last character if a word follows.
+    The tokenizer fails on a very long run, so such runs are encoded as that piece alone.
+    """
+    tokens, at = 0, 0
+    for run in LONG_BLANK.finditer(text):
+        end = run.end() - (run.end() < len(text))
+        tokens += len(encoder(vocabulary).encode_ordinary(text[at : run.start()]))
+        tokens += len(encoder(vocabulary, ONE_PIECE).encode_ordinary(text[run.start() : end]))
+        at = end
+    return tokens + len(encoder(vocabulary).encode_ordinary(text[at:]))
 
 
 def length_histogram(docs: DataFrame, vocabulary: bytes, text_column: str = "text") -> DataFrame:
@@ -39,9 +57,9 @@ def length_histogram(docs: DataFrame, vocabulary: bytes, text_column: str = "tex
     schema = pa.schema([("n_tokens", pa.int64()), ("n_docs", pa.int64())])
 
     def count(batches):
-        encode, lengths = encoder(shared.value).encode_ordinary, Counter()
+        lengths: Counter[int] = Counter()
         for batch in batches:
-            lengths.update(len(encode(text.as_py() or "")) for text in batch.column(0))
+            lengths.update(n_tokens(text.as_py() or "", shared.value) for text in batch.column(0))
         yield from batches_of(lengths.items(), schema)
 
     counted = docs.select(text_column).mapInArrow(count, "n_tokens long, n_docs long")
