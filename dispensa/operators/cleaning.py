@@ -186,18 +186,62 @@ def cleaning_report(raw: DataFrame, files: DataFrame, grain: Grain | str, measur
     rows_in = rows_out + rows_quarantined + dupe_rows + dupe_dates always holds.
     """
     grain = GRAINS[grain] if isinstance(grain, str) else grain
-    per_key = versions(raw, grain, measures)
+    figures = versions(raw, grain, measures).agg(*report_figures())
+    return figures.select(F.lit(grain.name).alias("grain"), "*")
+
+
+def report_figures() -> list[Column]:
+    """The cleaning report's counts, over one row per key (or unreadable line) with its lines, versions and missing cells."""
     readable = F.col("period").isNotNull()
-    return per_key.agg(
-        F.coalesce(F.sum("n_lines"), F.lit(0)).cast("bigint").alias("rows_in"),
-        F.coalesce(F.sum(F.when(~readable, F.col("n_lines"))), F.lit(0)).cast("bigint").alias("rows_quarantined"),
-        F.coalesce(F.sum(F.when(readable, F.col("missing"))), F.lit(0)).cast("bigint").alias("cells_filled"),
-        F.coalesce(F.sum(F.when(readable, F.col("n_lines") - F.col("n_versions"))), F.lit(0))
-        .cast("bigint")
-        .alias("dupe_rows"),
-        F.coalesce(F.sum(F.when(readable, F.col("n_versions") - 1)), F.lit(0)).cast("bigint").alias("dupe_dates"),
-        F.count_if(readable).cast("bigint").alias("rows_out"),
-    ).select(F.lit(grain.name).alias("grain"), "*")
+    figures = {
+        "rows_in": F.sum("n_lines"),
+        "rows_quarantined": F.sum(F.when(~readable, F.col("n_lines"))),
+        "cells_filled": F.sum(F.when(readable, F.col("missing"))),
+        "dupe_rows": F.sum(F.when(readable, F.col("n_lines") - F.col("n_versions"))),
+        "dupe_dates": F.sum(F.when(readable, F.col("n_versions") - 1)),
+        "rows_out": F.count_if(readable),
+    }
+    return [F.coalesce(figure, F.lit(0)).cast("bigint").alias(name) for name, figure in figures.items()]
+
+
+def sorted_lines(raw: DataFrame, files: DataFrame, grain: Grain | str, measures=MEASURES) -> DataFrame:
+    """Cleaned rows and unreadable lines from one reading of the raw lines.
+
+    `period` is NULL for an unreadable line, which keeps its source_file, line_no and datum.
+    `n_lines`, `n_versions` and `missing` count what each row stands for, so that
+    `report_figures` over the result gives the cleaning report.
+
+    Copies of a line within a file are counted before the shuffle, so a line repeated many
+    times arrives as one row for each map task.
+    """
+    grain = GRAINS[grain] if isinstance(grain, str) else grain
+    unreadable = F.col("period").isNull()
+    values = _version_values(grain, measures)
+    lines = parse_lines(raw, grain).join(arrivals(files), "source_file", "left").select(
+        "outlet_id", "period", *values, "source_file", "received_at", "line_no",
+        F.when(unreadable, F.col("datum")).alias("datum"),
+        F.when(unreadable, F.col("line_no")).alias("unread_line"),
+        missing_cells(measures).alias("cells"),
+    )
+    copies = lines.groupBy(*(c for c in lines.columns if c not in ("line_no", "cells"))).agg(
+        F.min("line_no").alias("line_no"), F.count("*").alias("lines"), F.sum("cells").alias("cells")
+    )
+    # Unreadable lines have no period, so each is a key of its own.
+    unread_file = F.when(unreadable, F.col("source_file"))
+    in_order = Window.partitionBy("outlet_id", "period", unread_file, "unread_line").orderBy(*file_order())
+    whole = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    names = lines.columns[2 : 2 + len(values)]
+    counted = copies.select(
+        "*",
+        F.row_number().over(in_order).alias("_n"),
+        F.sum("lines").over(whole).alias("n_lines"),
+        F.size(F.collect_set(F.xxhash64(*names)).over(whole)).alias("n_versions"),
+        F.sum("cells").over(whole).alias("missing"),
+    )
+    provenance = [F.when(unreadable, F.col(c)).alias(c) for c in ("source_file", "line_no")]
+    return counted.where("_n = 1").select(
+        "outlet_id", "period", *names, *provenance, "datum", "n_lines", "n_versions", "missing"
+    )
 
 
 def conflicting_versions(raw: DataFrame, files: DataFrame, grain: Grain | str, measures=MEASURES) -> DataFrame:

@@ -12,18 +12,20 @@ from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from dispensa.operators import analytics, cleaning, corrections, reports, reshape, star
-from dispensa.plans.versions import Publication
-from dispensa.schema import GRAIN_ORDER, GRAINS, MEASURES
+from dispensa.plans.versions import KEPT, Publication, cleaned_table
+from dispensa.schema import GRAIN_ORDER, GRAINS, MEASURES, cleaned_columns
 from dispensa.sources.csv import read_csv, write_csv
 from dispensa.sources.landing import read_collected_csv
 from dispensa.sources.tables import Feed
 
 WRITE_COUNTS = StructType([StructField("table_name", StringType()), StructField("rows", LongType())])
+REPORT_COUNTS = ("rows_in", "rows_quarantined", "cells_filled", "dupe_rows", "dupe_dates", "rows_out")
+REPORT = "grain string, " + ", ".join(f"{name} bigint" for name in REPORT_COUNTS)
 
 
 def write_parquet(df: DataFrame, path: str, partition_by: tuple[str, ...] = ()) -> DataFrame:
@@ -62,28 +64,20 @@ def counts_frame(spark: SparkSession, counts: list[tuple[str, int]]) -> DataFram
     return spark.createDataFrame(counts, WRITE_COUNTS)
 
 
-def clean_grain_tables(feed: Feed, grain: str) -> dict[str, DataFrame]:
-    """Lazy plans of one grain's cleaned rows, quarantined lines and cleaning report."""
-    raw, files = feed.raw(grain), feed.export_files
-    return {
-        "cleaned": cleaning.clean_exports(raw, files, grain),
-        "quarantine": cleaning.quarantine(raw, GRAINS[grain]),
-        "report": cleaning.cleaning_report(raw, files, grain),
-    }
-
-
 def clean_and_write(feed: Feed, grain: str, root: str) -> DataFrame:
-    """Clean one grain: write its table, its quarantined lines and its report; return the table."""
-    plans = clean_grain_tables(feed, grain)
-    table = GRAINS[grain].cleaned_table
-    written = run_together({
-        "quarantine": lambda: write_parquet(plans["quarantine"], f"{root}/quarantine_{grain}"),
-        "report": lambda: write_parquet(plans["report"], f"{root}/cleaning_report_{grain}"),
-        "cleaned": lambda: write_parquet(
-            plans["cleaned"].sortWithinPartitions("outlet_id", "date"), f"{root}/{table}"
-        ),
-    })
-    return written["cleaned"]
+    """Clean one grain in a single pass over its raw lines; return the cleaned table.
+
+    The pass writes the cleaned rows and, apart from them, the lines that it set aside
+    (`versions.set_aside` reads them), and counts the cleaning report on the way.
+    """
+    seen, path = Observation(), f"{root}/{GRAINS[grain].cleaned_table}"
+    lines = cleaning.sorted_lines(feed.raw(grain), feed.export_files, grain).observe(seen, *cleaning.report_figures())
+    rows = cleaning.with_date_parts(lines.withColumnRenamed("period", "date")).withColumn(KEPT, F.col("date").isNotNull())
+    stored = rows.select(*cleaned_columns(GRAINS[grain]), "source_file", "line_no", "datum", KEPT)
+    stored.sortWithinPartitions(KEPT, "outlet_id", "date").write.mode("overwrite").partitionBy(KEPT).parquet(path)
+    report = feed.spark.createDataFrame([(grain, *(seen.get[name] for name in REPORT_COUNTS))], REPORT)
+    report.write.mode("overwrite").parquet(f"{root}/cleaning_report_{grain}")
+    return cleaned_table(feed.spark, path, grain)
 
 
 def build_sales_long(daily: DataFrame, root: str) -> DataFrame:

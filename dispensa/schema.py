@@ -61,3 +61,10 @@ def raw_types(grain: Grain, measures: tuple[str, ...] = MEASURES) -> dict[str, s
     if grain.keeps_weekday:
         types |= {"sent_year": "int", "sent_month": "int", "sent_hour": "int", "weekday_name": "string"}
     return types
+
+
+def cleaned_schema(grain: Grain, measures: tuple[str, ...] = MEASURES) -> str:
+    """Columns and types of a cleaned grain table."""
+    types = {"outlet_id": "bigint", "date": "timestamp_ntz" if grain.timestamped else "date", **dict.fromkeys(measures, "double")}
+    types |= {"Hour": "int", "weekday": "string", "year": "int", "month": "int", "month_name": "string", "quarter": "int"}
+    return ", ".join(f"{name} {types[name]}" for name in cleaned_columns(grain, measures))
