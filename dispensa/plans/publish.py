@@ -172,7 +172,7 @@ def publish_corrected_fact(raw: DataFrame, files: DataFrame, root: str) -> DataF
     """
     corrected = write_parquet(corrections.latest_lines(raw, files), f"{root}/corrected_days")
     write_fact(reshape.wide_to_long(corrected), f"{root}/sales_long_corrected")
-    return corrections.changed_figures(cleaning.clean_exports(raw, files, "daily"), corrected)
+    return corrections.changed_figures(corrected)
 
 
 def table_profile(spark: SparkSession, root: str) -> DataFrame:
