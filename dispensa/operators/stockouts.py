@@ -17,18 +17,19 @@ def suspected_stockouts(lines: DataFrame, min_days: int = 2, min_units: float =
     which point to the sender rather than the shelf.  Runs are left out that are shorter than
     `min_days`, that cost fewer than `min_units`, or outside which the outlet has no figures.
     """
-    cells = lines.unpivot(["outlet_id", "date"], list(measures), "atc_code", "sent").withColumn("units", filled("sent"))
-    empty = F.col("units") == 0
-    in_order = Window.partitionBy("outlet_id", "atc_code").orderBy("date")
+    # Days are counted while an outlet's day is still one row: a window over single cells would sort ten times as many.
+    in_order = Window.partitionBy("outlet_id").orderBy("date")
+    whole = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     # Every day with units starts a new stretch, which ends before the next such day.
-    stretches = cells.withColumn("stretch", F.sum((~empty).cast("int")).over(in_order))
-    per_stretch = stretches.groupBy("outlet_id", "atc_code", "stretch").agg(
-        F.min(F.when(empty, F.col("date"))).alias("first_date"), F.max(F.when(empty, F.col("date"))).alias("last_date"),
-        F.count_if(empty).cast("int").alias("days"), F.count_if(F.col("sent").isNull() | F.isnan("sent")).cast("int").alias("missing_days"),
-        F.count("*").alias("facts"), F.sum("units").alias("units"),
+    cells = {m: F.struct(F.col(m).alias("sent"), F.count_if(filled(m) != 0).over(in_order).alias("stretch"), F.sum(filled(m)).over(whole).alias("units")) for m in measures}
+    days = lines.select("outlet_id", "date", F.count("*").over(whole).alias("facts"), *(cell.alias(m) for m, cell in cells.items()))
+    empty = days.unpivot(["outlet_id", "date", "facts"], list(measures), "atc_code", "cell").where(filled("cell.sent") == 0)
+    runs = empty.groupBy("outlet_id", "atc_code", "cell.stretch").agg(
+        F.min("date").alias("first_date"), F.max("date").alias("last_date"), F.count("*").cast("int").alias("days"),
+        F.count_if(F.col("cell.sent").isNull() | F.isnan("cell.sent")).cast("int").alias("missing_days"),
+        F.max("facts").alias("facts"), F.max("cell.units").alias("units"),
     )
-    whole = Window.partitionBy("outlet_id", "atc_code")
-    usual = F.try_divide(F.sum("units").over(whole), F.sum("facts").over(whole) - F.col("days"))
-    runs = per_stretch.withColumn("expected_units", F.col("days") * usual)
+    usual = F.try_divide("units", F.col("facts") - F.col("days"))
+    runs = runs.withColumn("expected_units", F.col("days") * usual)
     found = runs.where((F.col("days") >= min_days) & (F.col("expected_units") >= min_units))
     return found.select("outlet_id", "atc_code", "first_date", "last_date", "days", "missing_days", "expected_units")

@@ -33,6 +33,11 @@ def test_dedup_limits_each_key_before_the_shuffle(spark, sf001):
     assert "WindowGroupLimit" in plan
 
 
+def test_stockouts_window_days_and_not_cells(spark, sf0001):
+    plan = _plan(jobs.suspected_stockouts(spark, sf0001))
+    assert plan.index("Expand") < plan.index("Window [")  # plans print from the result down
+
+
 WRITERS = {
     "clean_hourly_exports", "clean_daily_exports", "clean_weekly_exports", "clean_monthly_exports",
     "publish_tables", "publish_category_dimension", "build_sales_long", "csv_export_cleaned",
