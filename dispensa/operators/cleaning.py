@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from dispensa.functions.dates import date_parts, parse_period
-from dispensa.schema import GRAINS, MEASURES, Grain, cleaned_columns
+from dispensa.schema import DATE_PARTS, GRAINS, MEASURES, Grain, cleaned_columns
 
 
 def arrivals(files: DataFrame) -> DataFrame:
@@ -207,36 +207,30 @@ def sorted_lines(raw: DataFrame, files: DataFrame, grain: Grain | str, measures=
     `n_lines`, `n_versions` and `missing` count what each row stands for, so that
     `report_figures` over the result gives the cleaning report.
 
-    Copies of a line within a file are counted before the shuffle, so a line repeated many
-    times arrives as one row for each map task.
+    Lines of a key are merged before the shuffle, so a line repeated many times arrives as
+    one row for each map task, and every line is sent once at most.
     """
     grain = GRAINS[grain] if isinstance(grain, str) else grain
     unreadable = F.col("period").isNull()
     values = _version_values(grain, measures)
+    names = [c for c in cleaned_columns(grain, tuple(measures)) if c not in ("outlet_id", "date", *DATE_PARTS)]
     lines = parse_lines(raw, grain).join(arrivals(files), "source_file", "left").select(
-        "outlet_id", "period", *values, "source_file", "received_at", "line_no",
-        F.when(unreadable, F.col("datum")).alias("datum"),
-        F.when(unreadable, F.col("line_no")).alias("unread_line"),
+        "outlet_id",
+        "period",
+        # Unreadable lines have no period, so each is a key of its own.
+        F.when(unreadable, F.struct("source_file", "line_no")).alias("unread"),
+        F.struct(file_order_struct().alias("place"), *values, F.when(unreadable, F.col("datum")).alias("datum")).alias("line"),
+        F.xxhash64(*values).alias("version"),
         missing_cells(measures).alias("cells"),
     )
-    copies = lines.groupBy(*(c for c in lines.columns if c not in ("line_no", "cells"))).agg(
-        F.min("line_no").alias("line_no"), F.count("*").alias("lines"), F.sum("cells").alias("cells")
-    )
-    # Unreadable lines have no period, so each is a key of its own.
-    unread_file = F.when(unreadable, F.col("source_file"))
-    in_order = Window.partitionBy("outlet_id", "period", unread_file, "unread_line").orderBy(*file_order())
-    whole = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    names = lines.columns[2 : 2 + len(values)]
-    counted = copies.select(
-        "*",
-        F.row_number().over(in_order).alias("_n"),
-        F.sum("lines").over(whole).alias("n_lines"),
-        F.size(F.collect_set(F.xxhash64(*names)).over(whole)).alias("n_versions"),
-        F.sum("cells").over(whole).alias("missing"),
+    merged = lines.groupBy("outlet_id", "period", "unread").agg(
+        F.min("line").alias("line"),
+        F.count("*").alias("n_lines"),
+        F.size(F.collect_set("version")).alias("n_versions"),
+        F.sum("cells").alias("missing"),
     )
-    provenance = [F.when(unreadable, F.col(c)).alias(c) for c in ("source_file", "line_no")]
-    return counted.where("_n = 1").select(
-        "outlet_id", "period", *names, *provenance, "datum", "n_lines", "n_versions", "missing"
+    return merged.select(
+        "outlet_id", "period", *(f"line.{name}" for name in names), "unread.source_file", "unread.line_no", "line.datum", "n_lines", "n_versions", "missing"
     )
 
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import pytest
 
+from dispensa.operators import cleaning
 from dispensa.plans import jobs
 
 
@@ -47,6 +48,12 @@ def test_versions_are_counted_without_their_values(spark, sf0001, name):
     assert grouped and not any("A02BC" in line.split("functions=")[0] for line in grouped)
 
 
+def test_cleaning_in_one_pass_sends_each_line_once(spark, sf0001):
+    feed = jobs.feed(spark, sf0001)
+    plan = _plan(cleaning.sorted_lines(feed.raw("daily"), feed.export_files, "daily"))
+    assert plan.count("Exchange hashpartitioning(outlet_id") == 1
+
+
 WRITERS = {
     "clean_hourly_exports", "clean_daily_exports", "clean_weekly_exports", "clean_monthly_exports",
     "publish_tables", "publish_category_dimension", "build_sales_long", "csv_export_cleaned",
