@@ -29,11 +29,15 @@ _WRITE_OPTIONS = {**_CSV_OPTIONS, "emptyValue": '""'}
 _READ_OPTIONS = {**_CSV_OPTIONS, "emptyValue": _EMPTY_MARK, "multiLine": "true"}
 
 
-def write_csv(df: DataFrame, path: str) -> int:
+#: Rows of a part at most, about 70 MB of export lines, however many a writing task holds.
+ROWS_PER_FILE = 500_000
+
+
+def write_csv(df: DataFrame, path: str, rows_per_file: int = ROWS_PER_FILE) -> int:
     """Overwrite `path` with `df` as a folder of headed CSV parts; return rows written."""
     seen = Observation()
     observed = df.observe(seen, F.count(F.lit(1)).alias("rows"))
-    observed.write.mode("overwrite").options(**_WRITE_OPTIONS).csv(path)
+    observed.write.mode("overwrite").options(**_WRITE_OPTIONS, maxRecordsPerFile=rows_per_file).csv(path)
     return int(seen.get["rows"])
 
 

@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 import datetime as dt
+from pathlib import Path
 
 import pytest
 
 from dispensa.operators import change_drivers, corrections, feed_checks, forecast, reorder
 from dispensa.plans import publish
 from dispensa.schema import GRAIN_ORDER, GRAINS
-from dispensa.sources.csv import write_csv
+from dispensa.sources.csv import read_csv, write_csv
 from dispensa.sources.landing import EXTRA_COLUMNS, read_collected_csv
 from tests import builders as b
 
@@ -98,3 +99,10 @@ def test_collected_csv_keeps_every_value(spark, scratch, grain):
     write_csv(lines.drop("D07AC"), f"{scratch}/short")
     with pytest.raises(Exception, match="(?i)header"):
         read_collected_csv(spark, f"{scratch}/short", grain).collect()
+
+
+def test_csv_parts_stay_small(spark, scratch):
+    days = spark.range(0, 10, 1, 1)
+    assert write_csv(days, f"{scratch}/days", rows_per_file=4) == 10
+    assert len(list(Path(f"{scratch}/days").glob("part-*"))) == 3
+    assert read_csv(spark, f"{scratch}/days", days.schema).exceptAll(days).count() == 0
