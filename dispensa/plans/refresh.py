@@ -6,12 +6,13 @@ it took; a run that stopped midway is repeated for the grains that had not finis
 
 from __future__ import annotations
 
+import uuid
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from dispensa.plans.incremental import DailyIngest, landed_files, read_or_none
+from dispensa.plans.incremental import DailyIngest, landed_files, lines_laid_out, read_or_none
 from dispensa.plans.publish import SUMMARY, run_together, units_by_day, write_fact_and_summary
 from dispensa.schema import FACT_COLUMNS, GRAIN_ORDER, GRAINS
 from dispensa.sources.tables import Feed
@@ -45,16 +46,16 @@ class PublishedFeed:
     """The cleaned tables of all grains and the long fact, kept up to date in one folder."""
 
     def __init__(self, spark: SparkSession, root: str):
-        self.spark = spark
+        self.spark, self.root = spark, root
         self.daily = _DailyWithFact(spark, f"{root}/daily")
         self.grains = {g: self.daily if g == "daily" else DailyIngest(spark, f"{root}/{g}", g) for g in GRAIN_ORDER}
 
-    def refresh(self, feed: Feed, landed: dict[str, DataFrame] | None = None) -> bool:
+    def refresh(self, feed: Feed, landed: dict[str, DataFrame] | None = None, backlog: dict[str, DataFrame] | None = None) -> bool:
         """Add the new files of the earliest year in which any came in; False if there are none.
 
         Files without an arrival time come last, in a run of their own.  Keys that are
         published already keep their values.  `landed` lists each grain's files, if the caller
-        has them already.
+        has them already; `backlog` holds their lines with the `run_year` in which they came in.
         """
         pending = {}
         for grain, ingest in self.grains.items():
@@ -64,15 +65,25 @@ class PublishedFeed:
         first = years.orderBy(F.col("run_year").asc_nulls_last()).first()
         if first is not None:
             now = F.col("run_year").eqNullSafe(F.lit(first["run_year"]))
-            run_together({g: lambda g=g: self.grains[g].take(feed.raw(g), feed.export_files, pending[g].where(now)) for g in GRAIN_ORDER})
+            lines = {g: feed.raw(g) if backlog is None else backlog[g].where(now).drop("run_year") for g in GRAIN_ORDER}
+            run_together({g: lambda g=g: self.grains[g].take(lines[g], feed.export_files, pending[g].where(now)) for g in GRAIN_ORDER})
         for files in pending.values():
             files.unpersist()
         return first is not None
 
     def catch_up(self, feed: Feed) -> None:
-        """Refresh until no file is new, a run per year; the files are listed once."""
+        """Refresh until no file is new, a run per year; the files are listed once.
+
+        If files of several years wait, their lines are first laid out by year in `backlog`, so
+        that each run reads its own only.  That copy stays until an operator deletes it.
+        """
         landed = {g: landed_files(feed.raw(g), feed.export_files).cache() for g in GRAIN_ORDER}
-        while self.refresh(feed, landed):
+        waiting = {g: self.grains[g].log.pending(landed[g]).withColumn("run_year", F.year("received_at")) for g in GRAIN_ORDER}
+        backlog = None
+        if reduce(DataFrame.union, (files.select("run_year") for files in waiting.values())).distinct().count() > 1:
+            target = f"{self.root}/backlog/{uuid.uuid4().hex}"
+            backlog = run_together({g: lambda g=g: lines_laid_out(feed.raw(g), waiting[g], "run_year", f"{target}/{g}") for g in GRAIN_ORDER})
+        while self.refresh(feed, landed, backlog):
             pass
         for files in landed.values():
             files.unpersist()

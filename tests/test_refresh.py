@@ -6,7 +6,8 @@ import pytest
 
 from dispensa.operators import cleaning, reshape
 from dispensa.plans import refresh
-from dispensa.schema import GRAINS
+from dispensa.plans.incremental import DailyIngest
+from dispensa.schema import GRAIN_ORDER, GRAINS
 from dispensa.sources.tables import Feed
 from tests import builders as b
 
@@ -54,3 +55,21 @@ def test_runs_add_new_keys_only_and_are_listed(spark, scratch, monkeypatch):
     assert refresh.PublishedFeed(spark, scratch).refresh(more) and not refresh.PublishedFeed(spark, scratch).refresh(more)
     added = {tuple(r) for r in refresh.PublishedFeed(spark, scratch).history().collect()} - history
     assert added == {(None, "daily", 1, 2, 0, 1, 3)}
+
+
+def test_each_run_reads_its_own_year_of_a_backlog(spark, scratch, monkeypatch):
+    # Made-up lines of files that came in over two years.
+    lines = [(f"f{year}", 1, 7, f"3/7/{year}", {"A02BC": 1.0}) for year in (2018, 2019)]
+    frames = {GRAINS[g].raw_table: b.raw_lines(spark, g, lines if g == "daily" else []) for g in GRAIN_ORDER}
+    manifest = b.files(spark, [(f"f{year}", 7, "daily", "M/d/yyyy", f"{year}-04-01 08:00") for year in (2018, 2019)])
+    given, take = [], DailyIngest.take
+
+    def watched(self, raw, files, chosen):
+        if self.grain.name == "daily":
+            given.append([row["source_file"] for row in raw.collect()])
+        return take(self, raw, files, chosen)
+
+    monkeypatch.setattr(DailyIngest, "take", watched)
+    state = refresh.PublishedFeed(spark, scratch)
+    state.catch_up(Feed(spark, frames={**frames, "export_files": manifest}))
+    assert given == [["f2018"], ["f2019"]] and state.daily.table().count() == 2
