@@ -10,9 +10,9 @@ A raw line is kept, repaired or set aside as follows:
   line number.  Repeated lines, resent files and later corrections never replace it.
 
 File order needs the manifest's arrival time, so lines are joined to the manifest by
-file name.  The survivor per key is picked with `row_number() == 1`, which Spark
-plans as a partial per-key limit before the shuffle and a final one after it, so a
-key repeated many times costs one row per map task in the exchange, not all copies.
+file name.  Lines are then dealt to tasks by outlet and month (`dealt_by_month`) and only
+there compared with each other, so a task that reads the export files holds none of
+their lines, however large its share of the files is.
 """
 
 from __future__ import annotations
@@ -98,13 +98,26 @@ def ordered_lines(raw: DataFrame, files: DataFrame, grain: Grain, measures=MEASU
     )
 
 
-def first_lines(lines: DataFrame) -> DataFrame:
-    """Keep the first line in file order per (outlet_id, period).
+#: Keys that `dealt_by_month` deals by; whatever groups its rows by these and more needs no further shuffle.
+DEALT_BY = ("outlet_id", "_month")
+
 
-    `_n == 1` lets Spark keep one row per key in each map task before the shuffle.
+def dealt_by_month(lines: DataFrame) -> DataFrame:
+    """Deal lines to tasks by outlet and month of their period, added as `_month`.
+
+    Lines of an outlet's month mostly come from one file and look alike, so they compress well
+    on the way.  Unreadable lines have no month and are spread by their `line_no`.  The number
+    of tasks is the session's, as well-compressed parts would be merged into too large ones.
     """
-    first = Window.partitionBy("outlet_id", "period").orderBy(*file_order())
-    return lines.withColumn("_n", F.row_number().over(first)).where(F.col("_n") == 1).drop("_n")
+    month = F.coalesce(F.year("period") * 12 + F.month("period"), F.col("line_no"))
+    tasks = int(lines.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return lines.withColumn("_month", month).repartition(tasks, *DEALT_BY)
+
+
+def first_lines(lines: DataFrame) -> DataFrame:
+    """Keep the first line in file order per (outlet_id, period)."""
+    first = Window.partitionBy(*DEALT_BY, "period").orderBy(*file_order())
+    return dealt_by_month(lines).withColumn("_n", F.row_number().over(first)).where(F.col("_n") == 1).drop("_n", "_month")
 
 
 def with_date_parts(df: DataFrame, column: str = "date") -> DataFrame:
@@ -142,12 +155,12 @@ def file_order_struct() -> Column:
 def versions(raw: DataFrame, grain: Grain, measures=MEASURES, files: DataFrame | None = None) -> DataFrame:
     """Per (outlet_id, period): distinct versions, lines and filled cells.
 
-    Unreadable lines are kept as period NULL.  Lines are first reduced to distinct
-    versions (partial aggregation collapses repeated copies before the shuffle), then
-    versions are counted per key.  A 64-bit hash stands for a version's values, so tasks
-    hold and send one number for a line instead of all its columns.  Without `files` only
-    counts are kept and both steps are hash aggregations; with it, each key also carries
-    its first line in file order (`first`), found in the same pass.
+    Unreadable lines are kept as period NULL, in several rows for an outlet.  Lines are
+    dealt by month once, then reduced to distinct versions, then counted per key.  A 64-bit
+    hash stands for a version's values, so tasks hold and send one number for a line instead
+    of all its columns.  Without `files` only counts are kept and both steps are hash
+    aggregations; with it, each key also carries its first line in file order (`first`),
+    found in the same pass.
     """
     lines = parse_lines(raw, grain)
     extra = []
@@ -159,21 +172,23 @@ def versions(raw: DataFrame, grain: Grain, measures=MEASURES, files: DataFrame |
         "period",
         F.xxhash64(*_version_values(grain, measures)).alias("_version"),
         missing_cells(measures).alias("_missing"),
+        "line_no",
         *extra,
     )
     first = [F.min("_order").alias("first")] if files is not None else []
-    per_version = lines.groupBy("outlet_id", "period", "_version").agg(
+    per_version = dealt_by_month(lines).groupBy(*DEALT_BY, "period", "_version").agg(
         F.count(F.lit(1)).alias("lines"),
         F.sum("_missing").alias("missing"),
         *first,
     )
     first = [F.min("first").alias("first")] if files is not None else []
-    return per_version.groupBy("outlet_id", "period").agg(
+    per_key = per_version.groupBy(*DEALT_BY, "period").agg(
         F.count(F.lit(1)).alias("n_versions"),
         F.sum("lines").alias("n_lines"),
         F.sum("missing").alias("missing"),
         *first,
     )
+    return per_key.drop("_month")
 
 
 def cleaning_report(raw: DataFrame, files: DataFrame, grain: Grain | str, measures=MEASURES) -> DataFrame:
@@ -207,31 +222,33 @@ def sorted_lines(raw: DataFrame, files: DataFrame, grain: Grain | str, measures=
     `n_lines`, `n_versions` and `missing` count what each row stands for, so that
     `report_figures` over the result gives the cleaning report.
 
-    Lines of a key are merged before the shuffle, so a line repeated many times arrives as
-    one row for each map task, and every line is sent once at most.
+    Every line is sent once, and lines of a key are compared where they meet.
     """
     grain = GRAINS[grain] if isinstance(grain, str) else grain
     unreadable = F.col("period").isNull()
-    values = _version_values(grain, measures)
     names = [c for c in cleaned_columns(grain, tuple(measures)) if c not in ("outlet_id", "date", *DATE_PARTS)]
     lines = parse_lines(raw, grain).join(arrivals(files), "source_file", "left").select(
         "outlet_id",
         "period",
-        # Unreadable lines have no period, so each is a key of its own.
-        F.when(unreadable, F.struct("source_file", "line_no")).alias("unread"),
-        F.struct(file_order_struct().alias("place"), *values, F.when(unreadable, F.col("datum")).alias("datum")).alias("line"),
-        F.xxhash64(*values).alias("version"),
+        *_version_values(grain, measures),
+        "source_file",
+        "line_no",
+        "received_at",
+        F.when(unreadable, F.col("datum")).alias("datum"),
         missing_cells(measures).alias("cells"),
     )
-    merged = lines.groupBy("outlet_id", "period", "unread").agg(
-        F.min("line").alias("line"),
-        F.count("*").alias("n_lines"),
-        F.size(F.collect_set("version")).alias("n_versions"),
-        F.sum("cells").alias("missing"),
-    )
-    return merged.select(
-        "outlet_id", "period", *(f"line.{name}" for name in names), "unread.source_file", "unread.line_no", "line.datum", "n_lines", "n_versions", "missing"
-    )
+    # Unreadable lines have no period, so each is a key of its own.
+    unread = {name: F.when(unreadable, F.col(name)) for name in ("source_file", "line_no")}
+    in_order = Window.partitionBy(*DEALT_BY, "period", *unread.values()).orderBy(*file_order())
+    of_key = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    counted = dealt_by_month(lines).withColumns({
+        "_n": F.row_number().over(in_order),
+        "n_lines": F.count("*").over(of_key),
+        "n_versions": F.size(F.collect_set(F.xxhash64(*names)).over(of_key)),
+        "missing": F.sum("cells").over(of_key),
+    })
+    kept = counted.where(F.col("_n") == 1).withColumns(unread)
+    return kept.select("outlet_id", "period", *names, "source_file", "line_no", "datum", "n_lines", "n_versions", "missing")
 
 
 def conflicting_versions(raw: DataFrame, files: DataFrame, grain: Grain | str, measures=MEASURES) -> DataFrame:

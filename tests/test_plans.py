@@ -54,6 +54,19 @@ def test_cleaning_in_one_pass_sends_each_line_once(spark, sf0001):
     assert plan.count("Exchange hashpartitioning(outlet_id") == 1
 
 
+def _reading_tasks(df) -> list[str]:
+    """The steps of the tasks that read raw lines and deal them by outlet."""
+    plan = _plan(df)
+    assert "Exchange hashpartitioning(outlet_id" in plan
+    return plan[plan.rindex("Exchange hashpartitioning(outlet_id"):].splitlines()[1:]
+
+
+@pytest.mark.parametrize("name", ["hourly_category_peak"])
+def test_tasks_that_read_lines_do_not_hold_them(spark, sf0001, name):
+    steps = _reading_tasks(getattr(jobs, name)(spark, sf0001))
+    assert not any(held in step for step in steps for held in ("Sort [", "WindowGroupLimit", "Aggregate(keys=[outlet_id"))
+
+
 WRITERS = {
     "clean_hourly_exports", "clean_daily_exports", "clean_weekly_exports", "clean_monthly_exports",
     "publish_tables", "publish_category_dimension", "build_sales_long", "csv_export_cleaned",
