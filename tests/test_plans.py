@@ -61,7 +61,7 @@ def _reading_tasks(df) -> list[str]:
     return plan[plan.rindex("Exchange hashpartitioning(outlet_id"):].splitlines()[1:]
 
 
-@pytest.mark.parametrize("name", ["hourly_category_peak", "hourly_daily_check", "rollup_hourly_to_daily", "weekday_hour_profile"])
+@pytest.mark.parametrize("name", ["hourly_category_peak", "hourly_daily_check", "rollup_hourly_to_daily", "weekday_hour_profile", "cleaning_report"])
 def test_tasks_that_read_lines_do_not_hold_them(spark, sf0001, name):
     steps = _reading_tasks(getattr(jobs, name)(spark, sf0001))
     assert not any(held in step for step in steps for held in ("Sort [", "WindowGroupLimit", "Aggregate(keys=[outlet_id", "Aggregate(key=[outlet_id"))
