@@ -67,6 +67,12 @@ def test_tasks_that_read_lines_do_not_hold_them(spark, sf0001, name):
     assert not any(held in step for step in steps for held in ("Sort [", "WindowGroupLimit", "Aggregate(keys=[outlet_id", "Aggregate(key=[outlet_id"))
 
 
+def test_one_pass_cleaning_holds_no_lines_where_it_reads_them(spark, sf0001):
+    feed = jobs.feed(spark, sf0001)
+    steps = _reading_tasks(cleaning.sorted_lines(feed.raw("hourly"), feed.export_files, "hourly"))
+    assert not any(held in step for step in steps for held in ("Sort [", "Aggregate(keys=[outlet_id", "Aggregate(key=[outlet_id"))
+
+
 WRITERS = {
     "clean_hourly_exports", "clean_daily_exports", "clean_weekly_exports", "clean_monthly_exports",
     "publish_tables", "publish_category_dimension", "build_sales_long", "csv_export_cleaned",
