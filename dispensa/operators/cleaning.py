@@ -102,22 +102,39 @@ def ordered_lines(raw: DataFrame, files: DataFrame, grain: Grain, measures=MEASU
 DEALT_BY = ("outlet_id", "_month")
 
 
-def dealt_by_month(lines: DataFrame) -> DataFrame:
+#: Export files whose lines one task compares, on average; a file mostly holds a month of an outlet.
+FILES_PER_TASK = 1000
+
+
+def comparing_tasks(files: DataFrame, grain: Grain) -> int:
+    """Number of tasks that compare a grain's lines: the session's, or more if the manifest lists many files.
+
+    A task holds the lines that it compares, so their number must not grow with the feed.
+    """
+    listed = files.where(F.col("grain") == grain.name).count()
+    return max(_session_tasks(files), -(-listed // FILES_PER_TASK))
+
+
+def _session_tasks(df: DataFrame) -> int:
+    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
+def dealt_by_month(lines: DataFrame, tasks: int | None = None) -> DataFrame:
     """Deal lines to tasks by outlet and month of their period, added as `_month`.
 
     Lines of an outlet's month mostly come from one file and look alike, so they compress well
     on the way.  Unreadable lines have no month and are spread by their `line_no`.  The number
-    of tasks is the session's, as well-compressed parts would be merged into too large ones.
+    of tasks is given (by default the session's), as well-compressed parts would be merged into
+    too large ones.
     """
     month = F.coalesce(F.year("period") * 12 + F.month("period"), F.col("line_no"))
-    tasks = int(lines.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return lines.withColumn("_month", month).repartition(tasks, *DEALT_BY)
+    return lines.withColumn("_month", month).repartition(tasks or _session_tasks(lines), *DEALT_BY)
 
 
-def first_lines(lines: DataFrame) -> DataFrame:
+def first_lines(lines: DataFrame, tasks: int | None = None) -> DataFrame:
     """Keep the first line in file order per (outlet_id, period)."""
     first = Window.partitionBy(*DEALT_BY, "period").orderBy(*file_order())
-    return dealt_by_month(lines).withColumn("_n", F.row_number().over(first)).where(F.col("_n") == 1).drop("_n", "_month")
+    return dealt_by_month(lines, tasks).withColumn("_n", F.row_number().over(first)).where(F.col("_n") == 1).drop("_n", "_month")
 
 
 def with_date_parts(df: DataFrame, column: str = "date") -> DataFrame:
@@ -129,7 +146,8 @@ def clean_with_provenance(
 ) -> DataFrame:
     """Cleaned rows plus the source_file, line_no and received_at they were kept from."""
     grain = GRAINS[grain] if isinstance(grain, str) else grain
-    kept = first_lines(ordered_lines(raw, files, grain, measures)).withColumnRenamed("period", "date")
+    lines = ordered_lines(raw, files, grain, measures)
+    kept = first_lines(lines, comparing_tasks(files, grain)).withColumnRenamed("period", "date")
     kept = with_date_parts(kept)
     return kept.select(*cleaned_columns(grain, tuple(measures)), "source_file", "line_no", "received_at")
 
@@ -241,7 +259,7 @@ def sorted_lines(raw: DataFrame, files: DataFrame, grain: Grain | str, measures=
     unread = {name: F.when(unreadable, F.col(name)) for name in ("source_file", "line_no")}
     in_order = Window.partitionBy(*DEALT_BY, "period", *unread.values()).orderBy(*file_order())
     of_key = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    counted = dealt_by_month(lines).withColumns({
+    counted = dealt_by_month(lines, comparing_tasks(files, grain)).withColumns({
         "_n": F.row_number().over(in_order),
         "n_lines": F.count("*").over(of_key),
         "n_versions": F.size(F.collect_set(F.xxhash64(*names)).over(of_key)),
@@ -274,5 +292,6 @@ def kept_lines(raw: DataFrame, files: DataFrame, grain: Grain | str, measures=ME
     """The line that cleaning keeps per (outlet_id, date), with its measures as they were sent."""
     grain = GRAINS[grain] if isinstance(grain, str) else grain
     lines = parse_lines(raw, grain).where(F.col("period").isNotNull()).join(arrivals(files), "source_file", "left")
-    kept = first_lines(lines.select("outlet_id", "period", *measures, "source_file", "line_no", "received_at"))
+    lines = lines.select("outlet_id", "period", *measures, "source_file", "line_no", "received_at")
+    kept = first_lines(lines, comparing_tasks(files, grain))
     return kept.select("outlet_id", F.col("period").alias("date"), *measures)

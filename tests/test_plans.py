@@ -73,6 +73,14 @@ def test_one_pass_cleaning_holds_no_lines_where_it_reads_them(spark, sf0001):
     assert not any(held in step for step in steps for held in ("Sort [", "Aggregate(keys=[outlet_id", "Aggregate(key=[outlet_id"))
 
 
+@pytest.mark.parametrize("name", ["hourly_daily_check"])
+def test_more_files_are_compared_by_more_tasks(spark, sf0001, monkeypatch, name):
+    files = jobs.feed(spark, sf0001).export_files.where("grain = 'hourly'").count()
+    monkeypatch.setattr(cleaning, "FILES_PER_TASK", 1)
+    assert files > int(spark.conf.get("spark.sql.shuffle.partitions"))
+    assert f", {files}), REPARTITION_BY_NUM" in _plan(getattr(jobs, name)(spark, sf0001))
+
+
 WRITERS = {
     "clean_hourly_exports", "clean_daily_exports", "clean_weekly_exports", "clean_monthly_exports",
     "publish_tables", "publish_category_dimension", "build_sales_long", "csv_export_cleaned",
