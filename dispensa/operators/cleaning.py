@@ -170,19 +170,19 @@ def file_order_struct() -> Column:
     )
 
 
-def versions(raw: DataFrame, grain: Grain, measures=MEASURES, files: DataFrame | None = None) -> DataFrame:
+def versions(raw: DataFrame, files: DataFrame, grain: Grain, measures=MEASURES, with_first: bool = False) -> DataFrame:
     """Per (outlet_id, period): distinct versions, lines and filled cells.
 
     Unreadable lines are kept as period NULL, in several rows for an outlet.  Lines are
     dealt by month once, then reduced to distinct versions, then counted per key.  A 64-bit
     hash stands for a version's values, so tasks hold and send one number for a line instead
-    of all its columns.  Without `files` only counts are kept and both steps are hash
-    aggregations; with it, each key also carries its first line in file order (`first`),
-    found in the same pass.
+    of all its columns.  Usually only counts are kept and both steps are hash aggregations;
+    `with_first`, each key also carries its first line in file order (`first`), found in the
+    same pass.
     """
     lines = parse_lines(raw, grain)
     extra = []
-    if files is not None:
+    if with_first:
         lines = lines.join(arrivals(files), "source_file", "left")
         extra = [file_order_struct().alias("_order")]
     lines = lines.select(
@@ -193,13 +193,13 @@ def versions(raw: DataFrame, grain: Grain, measures=MEASURES, files: DataFrame |
         "line_no",
         *extra,
     )
-    first = [F.min("_order").alias("first")] if files is not None else []
-    per_version = dealt_by_month(lines).groupBy(*DEALT_BY, "period", "_version").agg(
+    first = [F.min("_order").alias("first")] if with_first else []
+    per_version = dealt_by_month(lines, comparing_tasks(files, grain)).groupBy(*DEALT_BY, "period", "_version").agg(
         F.count(F.lit(1)).alias("lines"),
         F.sum("_missing").alias("missing"),
         *first,
     )
-    first = [F.min("first").alias("first")] if files is not None else []
+    first = [F.min("first").alias("first")] if with_first else []
     per_key = per_version.groupBy(*DEALT_BY, "period").agg(
         F.count(F.lit(1)).alias("n_versions"),
         F.sum("lines").alias("n_lines"),
@@ -215,7 +215,7 @@ def cleaning_report(raw: DataFrame, files: DataFrame, grain: Grain | str, measur
     rows_in = rows_out + rows_quarantined + dupe_rows + dupe_dates always holds.
     """
     grain = GRAINS[grain] if isinstance(grain, str) else grain
-    figures = versions(raw, grain, measures).agg(*report_figures())
+    figures = versions(raw, files, grain, measures).agg(*report_figures())
     return figures.select(F.lit(grain.name).alias("grain"), "*")
 
 
@@ -274,7 +274,7 @@ def conflicting_versions(raw: DataFrame, files: DataFrame, grain: Grain | str, m
     with the line cleaning kept (the first in file order)."""
     grain = GRAINS[grain] if isinstance(grain, str) else grain
     return (
-        versions(raw, grain, measures, files)
+        versions(raw, files, grain, measures, with_first=True)
         .where(F.col("period").isNotNull() & (F.col("n_versions") >= 2))
         .select(
             F.lit(grain.name).alias("grain"),

@@ -73,7 +73,7 @@ def test_one_pass_cleaning_holds_no_lines_where_it_reads_them(spark, sf0001):
     assert not any(held in step for step in steps for held in ("Sort [", "Aggregate(keys=[outlet_id", "Aggregate(key=[outlet_id"))
 
 
-@pytest.mark.parametrize("name", ["hourly_daily_check", "rollup_hourly_to_daily", "weekday_hour_profile"])
+@pytest.mark.parametrize("name", ["hourly_daily_check", "rollup_hourly_to_daily", "weekday_hour_profile", "cleaning_report"])
 def test_more_files_are_compared_by_more_tasks(spark, sf0001, monkeypatch, name):
     files = jobs.feed(spark, sf0001).export_files.where("grain = 'hourly'").count()
     monkeypatch.setattr(cleaning, "FILES_PER_TASK", 1)
