@@ -9,10 +9,10 @@ A raw line is kept, repaired or set aside as follows:
   the file's arrival time (files without one last), then the file name, then the
   line number.  Repeated lines, resent files and later corrections never replace it.
 
-File order needs the manifest's arrival time, so lines are joined to the manifest by
-file name.  Lines are then dealt to tasks by outlet and month (`dealt_by_month`) and only
-there compared with each other, so a task that reads the export files holds none of
-their lines, however large its share of the files is.
+Lines are dealt to tasks by outlet and month (`dealt_by_month`) and only there compared
+with each other, so a task that reads the export files holds none of their lines, however
+large its share of the files is.  File order needs the manifest's arrival time.  It is
+brought to where the lines are (`dealt_with_arrivals`), so that lines move only once.
 """
 
 from __future__ import annotations
@@ -82,29 +82,24 @@ def _version_values(grain: Grain, measures) -> list[Column]:
 
 
 def ordered_lines(raw: DataFrame, files: DataFrame, grain: Grain, measures=MEASURES) -> DataFrame:
-    """Readable lines with their parsed period, arrival time and filled values."""
-    return (
-        parse_lines(raw, grain)
-        .where(F.col("period").isNotNull())
-        .join(arrivals(files), "source_file", "left")
-        .select(
-            "outlet_id",
-            "period",
-            *_version_values(grain, measures),
-            "source_file",
-            "line_no",
-            "received_at",
-        )
-    )
+    """Readable lines with their parsed period, arrival time and filled values, dealt by month."""
+    lines = parse_lines(raw, grain).select("outlet_id", "period", *_version_values(grain, measures), "source_file", "line_no")
+    return dealt_with_arrivals(lines, files, grain).where(F.col("period").isNotNull())
+
 
+#: Column that `dealt_by_month` deals by, a hash of outlet and month.
+DEALT_BY = "outlet_id_month"
 
-#: Keys that `dealt_by_month` deals by; whatever groups its rows by these and more needs no further shuffle.
-DEALT_BY = ("outlet_id", "_month")
+#: Key of a cleaned row; whatever groups dealt lines by it and more needs no further shuffle.
+LINE_KEY = (DEALT_BY, "outlet_id", "period")
 
 
 #: Export files whose lines one task compares, on average; a file mostly holds a month of an outlet.
 FILES_PER_TASK = 1000
 
+#: Listed files up to which every task gets the whole manifest, about 10 MB.
+FILES_SENT_WHOLE = 100_000
+
 
 def comparing_tasks(files: DataFrame, grain: Grain) -> int:
     """Number of tasks that compare a grain's lines: the session's, or more if the manifest lists many files.
@@ -119,22 +114,44 @@ def _session_tasks(df: DataFrame) -> int:
     return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
+def _with_month(lines: DataFrame) -> DataFrame:
+    month = F.coalesce(F.year("period") * 12 + F.month("period"), F.col("line_no"))
+    return lines.withColumn(DEALT_BY, F.hash("outlet_id", month))
+
+
 def dealt_by_month(lines: DataFrame, tasks: int | None = None) -> DataFrame:
-    """Deal lines to tasks by outlet and month of their period, added as `_month`.
+    """Deal lines to tasks by outlet and month of their period, hashed in the added column `DEALT_BY`.
 
     Lines of an outlet's month mostly come from one file and look alike, so they compress well
     on the way.  Unreadable lines have no month and are spread by their `line_no`.  The number
     of tasks is given (by default the session's), as well-compressed parts would be merged into
     too large ones.
     """
-    month = F.coalesce(F.year("period") * 12 + F.month("period"), F.col("line_no"))
-    return lines.withColumn("_month", month).repartition(tasks or _session_tasks(lines), *DEALT_BY)
+    return _with_month(lines).repartition(tasks or _session_tasks(lines), DEALT_BY)
+
+
+def dealt_with_arrivals(lines: DataFrame, files: DataFrame, grain: Grain) -> DataFrame:
+    """Deal lines by month and add their file's arrival time, `received_at`.
+
+    A short manifest goes to every task that reads lines.  Of a longer one, each task gets the
+    files that its outlets' months are in.  To find these, periods and file names are read once
+    more, which moves far less than sending all lines to their file's arrival time.
+    """
+    tasks = comparing_tasks(files, grain)
+    if files.count() <= FILES_SENT_WHOLE:
+        return dealt_by_month(lines.join(F.broadcast(arrivals(files)), "source_file", "left"), tasks)
+    holding = _with_month(lines).select(DEALT_BY, "source_file").distinct().join(arrivals(files), "source_file")
+    by_file = F.map_from_entries(F.collect_list(F.struct("source_file", "received_at")))
+    received = holding.repartition(tasks, DEALT_BY).groupBy(DEALT_BY).agg(by_file.alias("_received"))
+    # Both sides are dealt alike, so the join moves nothing; hashing the months spares sorting the lines.
+    joined = dealt_by_month(lines, tasks).join(received.hint("shuffle_hash"), DEALT_BY, "left")
+    return joined.withColumn("received_at", F.try_element_at("_received", F.col("source_file"))).drop("_received")
 
 
-def first_lines(lines: DataFrame, tasks: int | None = None) -> DataFrame:
-    """Keep the first line in file order per (outlet_id, period)."""
-    first = Window.partitionBy(*DEALT_BY, "period").orderBy(*file_order())
-    return dealt_by_month(lines, tasks).withColumn("_n", F.row_number().over(first)).where(F.col("_n") == 1).drop("_n", "_month")
+def first_lines(dealt: DataFrame) -> DataFrame:
+    """Keep the first line in file order per (outlet_id, period) of lines dealt by month."""
+    first = Window.partitionBy(*LINE_KEY).orderBy(*file_order())
+    return dealt.withColumn("_n", F.row_number().over(first)).where(F.col("_n") == 1).drop("_n", DEALT_BY)
 
 
 def with_date_parts(df: DataFrame, column: str = "date") -> DataFrame:
@@ -146,8 +163,7 @@ def clean_with_provenance(
 ) -> DataFrame:
     """Cleaned rows plus the source_file, line_no and received_at they were kept from."""
     grain = GRAINS[grain] if isinstance(grain, str) else grain
-    lines = ordered_lines(raw, files, grain, measures)
-    kept = first_lines(lines, comparing_tasks(files, grain)).withColumnRenamed("period", "date")
+    kept = first_lines(ordered_lines(raw, files, grain, measures)).withColumnRenamed("period", "date")
     kept = with_date_parts(kept)
     return kept.select(*cleaned_columns(grain, tuple(measures)), "source_file", "line_no", "received_at")
 
@@ -180,33 +196,29 @@ def versions(raw: DataFrame, files: DataFrame, grain: Grain, measures=MEASURES,
     `with_first`, each key also carries its first line in file order (`first`), found in the
     same pass.
     """
-    lines = parse_lines(raw, grain)
-    extra = []
-    if with_first:
-        lines = lines.join(arrivals(files), "source_file", "left")
-        extra = [file_order_struct().alias("_order")]
-    lines = lines.select(
+    lines = parse_lines(raw, grain).select(
         "outlet_id",
         "period",
         F.xxhash64(*_version_values(grain, measures)).alias("_version"),
         missing_cells(measures).alias("_missing"),
         "line_no",
-        *extra,
+        *(["source_file"] if with_first else []),
     )
-    first = [F.min("_order").alias("first")] if with_first else []
-    per_version = dealt_by_month(lines, comparing_tasks(files, grain)).groupBy(*DEALT_BY, "period", "_version").agg(
+    dealt = dealt_with_arrivals(lines, files, grain) if with_first else dealt_by_month(lines, comparing_tasks(files, grain))
+    first = [F.min(file_order_struct()).alias("first")] if with_first else []
+    per_version = dealt.groupBy(*LINE_KEY, "_version").agg(
         F.count(F.lit(1)).alias("lines"),
         F.sum("_missing").alias("missing"),
         *first,
     )
     first = [F.min("first").alias("first")] if with_first else []
-    per_key = per_version.groupBy(*DEALT_BY, "period").agg(
+    per_key = per_version.groupBy(*LINE_KEY).agg(
         F.count(F.lit(1)).alias("n_versions"),
         F.sum("lines").alias("n_lines"),
         F.sum("missing").alias("missing"),
         *first,
     )
-    return per_key.drop("_month")
+    return per_key.drop(DEALT_BY)
 
 
 def cleaning_report(raw: DataFrame, files: DataFrame, grain: Grain | str, measures=MEASURES) -> DataFrame:
@@ -245,21 +257,20 @@ def sorted_lines(raw: DataFrame, files: DataFrame, grain: Grain | str, measures=
     grain = GRAINS[grain] if isinstance(grain, str) else grain
     unreadable = F.col("period").isNull()
     names = [c for c in cleaned_columns(grain, tuple(measures)) if c not in ("outlet_id", "date", *DATE_PARTS)]
-    lines = parse_lines(raw, grain).join(arrivals(files), "source_file", "left").select(
+    lines = parse_lines(raw, grain).select(
         "outlet_id",
         "period",
         *_version_values(grain, measures),
         "source_file",
         "line_no",
-        "received_at",
         F.when(unreadable, F.col("datum")).alias("datum"),
         missing_cells(measures).alias("cells"),
     )
     # Unreadable lines have no period, so each is a key of its own.
     unread = {name: F.when(unreadable, F.col(name)) for name in ("source_file", "line_no")}
-    in_order = Window.partitionBy(*DEALT_BY, "period", *unread.values()).orderBy(*file_order())
+    in_order = Window.partitionBy(*LINE_KEY, *unread.values()).orderBy(*file_order())
     of_key = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    counted = dealt_by_month(lines, comparing_tasks(files, grain)).withColumns({
+    counted = dealt_with_arrivals(lines, files, grain).withColumns({
         "_n": F.row_number().over(in_order),
         "n_lines": F.count("*").over(of_key),
         "n_versions": F.size(F.collect_set(F.xxhash64(*names)).over(of_key)),
@@ -291,7 +302,6 @@ def conflicting_versions(raw: DataFrame, files: DataFrame, grain: Grain | str, m
 def kept_lines(raw: DataFrame, files: DataFrame, grain: Grain | str, measures=MEASURES) -> DataFrame:
     """The line that cleaning keeps per (outlet_id, date), with its measures as they were sent."""
     grain = GRAINS[grain] if isinstance(grain, str) else grain
-    lines = parse_lines(raw, grain).where(F.col("period").isNotNull()).join(arrivals(files), "source_file", "left")
-    lines = lines.select("outlet_id", "period", *measures, "source_file", "line_no", "received_at")
-    kept = first_lines(lines, comparing_tasks(files, grain))
+    lines = parse_lines(raw, grain).select("outlet_id", "period", *measures, "source_file", "line_no")
+    kept = first_lines(dealt_with_arrivals(lines, files, grain).where(F.col("period").isNotNull()))
     return kept.select("outlet_id", F.col("period").alias("date"), *measures)

@@ -24,10 +24,10 @@ def latest_lines(raw: DataFrame, files: DataFrame, grain: str = "daily", measure
     reading.  Files without an arrival time are older than all others; ties go to the greatest name.
     """
     lines = cleaning.ordered_lines(raw, files, GRAINS[grain], measures)
-    # Either line is the first of its key in its file, so repeats within a file go before the shuffle.
-    in_file = Window.partitionBy("outlet_id", "period", "source_file").orderBy("line_no")
+    # Either line is the first of its key in its file, so repeats within a file go first.
+    in_file = Window.partitionBy(*cleaning.LINE_KEY, "source_file").orderBy("line_no")
     lines = lines.withColumn("_n", F.row_number().over(in_file)).where("_n = 1")
-    key = Window.partitionBy("outlet_id", "period")
+    key = Window.partitionBy(*cleaning.LINE_KEY)
     latest = key.orderBy(F.col("received_at").desc_nulls_last(), F.col("source_file").desc())
     both = lines.select(
         "outlet_id", F.col("period").alias("date"), *measures, "source_file",

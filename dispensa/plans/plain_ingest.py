@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dispensa.functions.dates import parse_period
-from dispensa.operators.cleaning import first_lines
+from dispensa.operators.cleaning import dealt_by_month, first_lines
 from dispensa.plans.publish import run_together, write_parquet
 from dispensa.schema import GRAIN_ORDER, GRAINS, MEASURES
 from dispensa.sources.plain import plain_lines
@@ -42,7 +42,7 @@ def publish_plain_files(files: DataFrame, root: str, measures: tuple[str, ...] =
     judged = {grain: judged_lines(lines.where(F.col("grain") == grain), grain, measures) for grain in GRAIN_ORDER}
 
     def clean(grain: str) -> DataFrame:
-        kept = first_lines(judged[grain].where("fault IS NULL")).select("outlet_id", F.col("period").alias("date"), *measures)
+        kept = first_lines(dealt_by_month(judged[grain].where("fault IS NULL"))).select("outlet_id", F.col("period").alias("date"), *measures)
         return write_parquet(kept, f"{root}/{GRAINS[grain].cleaned_table}")
 
     faulty = [judged[grain].where("fault IS NOT NULL").select("grain", "source_file", "line_no", "outlet_id", "line", "fault") for grain in GRAIN_ORDER]

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
 from dispensa.operators import cleaning
 from dispensa.plans import jobs
@@ -100,3 +101,37 @@ def test_no_cross_joins_or_python_rows_in_any_analysis(spark, sf0001):
         plan = _plan(getattr(jobs, name)(spark, sf0001))
         for banned in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython", "ArrowEvalPython"):
             assert banned not in plan, (name, banned)
+
+
+@pytest.fixture
+def long_manifest(spark, monkeypatch):
+    """As if the manifest were too long to be sent to every task."""
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    monkeypatch.setattr(cleaning, "FILES_SENT_WHOLE", 0, raising=False)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    yield
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+
+
+@pytest.mark.parametrize("clean", [cleaning.clean_exports, cleaning.sorted_lines, cleaning.kept_lines])
+def test_lines_move_once_even_if_the_manifest_is_long(spark, sf0001, long_manifest, clean):
+    feed = jobs.feed(spark, sf0001)
+    steps = _plan(clean(feed.raw("hourly"), feed.export_files, "hourly")).splitlines()
+    assert sum("Exchange" in step and "A02BC" in below for step, below in zip(steps, steps[1:])) == 1
+
+
+@pytest.mark.parametrize("grain", ["daily", "monthly"])
+def test_a_long_manifest_changes_no_row(spark, sf0001, monkeypatch, grain):
+    feed = jobs.feed(spark, sf0001)
+    # Made-up lines without an outlet, in files that arrived in the opposite order of their names.
+    names = [r[0] for r in feed.export_files.where(f"grain = '{grain}'").orderBy(F.desc("received_at")).select("source_file").take(2)]
+    nameless = feed.raw(grain).where(F.col("source_file").isin(names)).withColumns({"outlet_id": F.lit(None).cast("long"), "datum": F.lit("2019-03-07" if grain == "monthly" else "3/7/2019")})
+    raw = feed.raw(grain).unionByName(nameless)
+
+    def results():
+        frames = [f(raw, feed.export_files, grain) for f in (cleaning.clean_with_provenance, cleaning.sorted_lines, cleaning.conflicting_versions, cleaning.kept_lines)]
+        return [sorted(map(repr, frame.collect())) for frame in frames]
+
+    short = results()
+    monkeypatch.setattr(cleaning, "FILES_SENT_WHOLE", 0)
+    assert results() == short and len(short[0]) > 1
