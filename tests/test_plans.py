@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from dispensa.operators import cleaning
-from dispensa.plans import jobs
+from dispensa.plans import incremental, jobs
 
 
 def _plan(df) -> str:
@@ -135,3 +135,11 @@ def test_a_long_manifest_changes_no_row(spark, sf0001, monkeypatch, grain):
     short = results()
     monkeypatch.setattr(cleaning, "FILES_SENT_WHOLE", 0)
     assert results() == short and len(short[0]) > 1
+
+
+def test_lines_are_not_sorted_to_be_laid_out(spark, sf0001, long_manifest, scratch):
+    feed = jobs.feed(spark, sf0001)
+    raw, by_year = feed.raw("daily"), feed.export_files.select("source_file", F.year("received_at").alias("arrived"))
+    laid = incremental.lines_laid_out(raw, by_year, "arrived", f"{scratch}/lines")
+    assert laid.count() == raw.join(by_year, "source_file").count()
+    assert "Sort [" not in _plan(incremental.lines_with(raw, by_year, "arrived"))
